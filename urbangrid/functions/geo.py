@@ -147,3 +147,62 @@ def is_located(lat="latitude", lon="longitude") -> Column:
 def coord_missing(c) -> Column:
     c = _c(c)
     return c.isNull() | F.isnan(c)
+
+
+def with_utm(df, lon: str, lat: str, out_x: str, out_y: str, zone: int = 34, south: bool = True):
+    """Add UTM easting and northing columns, computed in stages.
+
+    Each stage's intermediate values are separate columns referenced several times by
+    the next stage, so the optimizer keeps them apart and generated code stays small.
+    """
+    n, big_a, alpha, _, _ = _series()
+    k = 2 * math.sqrt(n) / (1 + n)
+    t = "__utm"
+    phi = F.radians(F.col(lat))
+    df = df.withColumns({
+        f"{t}_t": F.sinh(F.atanh(F.sin(phi)) - F.lit(k) * F.atanh(F.lit(k) * F.sin(phi))),
+        f"{t}_lam": F.radians(F.col(lon) - F.lit(utm_central_meridian(zone))),
+    })
+    tt, lam = F.col(f"{t}_t"), F.col(f"{t}_lam")
+    df = df.withColumns({
+        f"{t}_xp": F.atan(tt / F.cos(lam)),
+        f"{t}_ep": F.atanh(F.sin(lam) / F.sqrt(F.lit(1.0) + tt * tt)),
+    })
+    xi_p, eta_p = F.col(f"{t}_xp"), F.col(f"{t}_ep")
+    xi, eta = xi_p, eta_p
+    for j, a in enumerate(alpha, start=1):
+        xi = xi + F.lit(a) * F.sin(F.lit(2.0 * j) * xi_p) * F.cosh(F.lit(2.0 * j) * eta_p)
+        eta = eta + F.lit(a) * F.cos(F.lit(2.0 * j) * xi_p) * F.sinh(F.lit(2.0 * j) * eta_p)
+    northing = F.lit(UTM_K0 * big_a) * xi
+    if south:
+        northing = northing + F.lit(UTM_FALSE_NORTHING_SOUTH)
+    df = df.withColumns({out_x: F.lit(UTM_FALSE_EASTING) + F.lit(UTM_K0 * big_a) * eta, out_y: northing})
+    return df.drop(f"{t}_t", f"{t}_lam", f"{t}_xp", f"{t}_ep")
+
+
+def with_utm_inverse(df, easting: str, northing: str, out_lon: str, out_lat: str, zone: int = 34,
+                     south: bool = True):
+    """Add longitude and latitude columns from UTM easting and northing, computed in stages."""
+    n, big_a, _, beta, delta = _series()
+    t = "__iutm"
+    nn = F.col(northing) - F.lit(UTM_FALSE_NORTHING_SOUTH) if south else F.col(northing)
+    df = df.withColumns({
+        f"{t}_xi": nn / F.lit(UTM_K0 * big_a),
+        f"{t}_eta": (F.col(easting) - F.lit(UTM_FALSE_EASTING)) / F.lit(UTM_K0 * big_a),
+    })
+    xi, eta = F.col(f"{t}_xi"), F.col(f"{t}_eta")
+    xi_p, eta_p = xi, eta
+    for j, b in enumerate(beta, start=1):
+        xi_p = xi_p - F.lit(b) * F.sin(F.lit(2.0 * j) * xi) * F.cosh(F.lit(2.0 * j) * eta)
+        eta_p = eta_p - F.lit(b) * F.cos(F.lit(2.0 * j) * xi) * F.sinh(F.lit(2.0 * j) * eta)
+    df = df.withColumns({f"{t}_xp": xi_p, f"{t}_ep": eta_p})
+    xp, ep = F.col(f"{t}_xp"), F.col(f"{t}_ep")
+    df = df.withColumns({f"{t}_chi": F.asin(F.sin(xp) / F.cosh(ep)),
+                         f"{t}_lam": F.atan2(F.sinh(ep), F.cos(xp))})
+    chi = F.col(f"{t}_chi")
+    phi = chi
+    for j, d in enumerate(delta, start=1):
+        phi = phi + F.lit(d) * F.sin(F.lit(2.0 * j) * chi)
+    df = df.withColumns({out_lon: F.degrees(F.col(f"{t}_lam")) + F.lit(utm_central_meridian(zone)),
+                         out_lat: F.degrees(phi)})
+    return df.drop(f"{t}_xi", f"{t}_eta", f"{t}_xp", f"{t}_ep", f"{t}_chi", f"{t}_lam")
