@@ -1,4 +1,4 @@
-"""H3 cell indexing as staged Spark column expressions.
+"""H3 cell indexing over whole Arrow batches.
 
 An H3 cell is a hexagon of an aperture-7 grid laid on the gnomonic projection of
 each face of an icosahedron (Sahr, White and Kimerling 2003). Within one face the
@@ -11,7 +11,7 @@ division is one of the seven child offsets and gives that level's digit.
 Supported: the icosahedron face and base cell that cover the service area
 (face 9, base cell 86, which holds the whole study region). Points elsewhere get NULL
 rather than a wrong cell. The computation is pure double and integer arithmetic,
-one projection per level, so it runs inside code generation with no Python.
+applied to whole Arrow batches with numpy.
 """
 
 from __future__ import annotations
@@ -19,8 +19,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 # Icosahedron face 9 as unit vectors of its three corners.
 FACE9_VERTICES = (
@@ -74,106 +76,94 @@ def _scale_constant(res: int) -> complex:
     return z
 
 
-def _let(value: Column, body) -> Column:
-    """Bind ``value`` to a lambda variable so later expressions reference it, not copy it."""
-    return F.transform(F.array(value), body)[0]
+def cells_numpy(lat: np.ndarray, lon: np.ndarray, res: int = 8) -> np.ndarray:
+    """Vectorised H3 cells as int64 (0 where there is no supported cell) for degree arrays."""
+    lat = np.asarray(lat, dtype="float64")
+    lon = np.asarray(lon, dtype="float64")
+    out = np.zeros(lat.shape, dtype="int64")
+    with np.errstate(invalid="ignore"):
+        valid = np.isfinite(lat) & np.isfinite(lon) & (np.abs(lat) <= 90) & (np.abs(lon) <= 180)
+    if not valid.any():
+        return out
+    centre, ex, ey, edges = _face_frame()
+    phi, lam = np.radians(lat[valid]), np.radians(lon[valid])
+    p = np.stack([np.cos(phi) * np.cos(lam), np.cos(phi) * np.sin(lam), np.sin(phi)], axis=1)
+    orient = np.sign(centre @ edges[0])
+    on_face = np.all(np.stack([orient * (p @ e) > 0 for e in edges], axis=1), axis=1)
+    d = p @ centre
+    z = (p @ ex + 1j * (p @ ey)) / d / RES0_GNOMONIC_UNIT * _scale_constant(res)
+    # Nearest lattice point among the four corners of the enclosing rhombus.
+    bf = z.imag / _SQRT3_2
+    af = z.real + bf / 2
+    a0, b0 = np.floor(af), np.floor(bf)
+    best = None
+    a = np.zeros_like(a0)
+    b = np.zeros_like(b0)
+    for da, db in ((0, 0), (1, 0), (0, 1), (1, 1)):
+        ca, cb = a0 + da, b0 + db
+        dist = (z.real - (ca - cb / 2)) ** 2 + (z.imag - cb * _SQRT3_2) ** 2
+        take = np.ones(dist.shape, dtype=bool) if best is None else dist < best
+        best = dist if best is None else np.where(take, dist, best)
+        a = np.where(take, ca, a)
+        b = np.where(take, cb, b)
+    a = a.astype("int64")
+    b = b.astype("int64")
+    lookup = np.full(9, -1, dtype="int64")
+    for (oa, ob), dg in DIGIT_OF_OFFSET.items():
+        lookup[(oa + 1) * 3 + (ob + 1)] = dg
+    word = np.zeros(a.shape, dtype="int64")
+    for r in range(res, 0, -1):
+        gen = _generator(r)
+        ca, cb = _conj(gen)
+        na, nb = _lattice_mul(a, b, ca, cb)
+        pa = np.rint(na / 7.0).astype("int64")
+        pb = np.rint(nb / 7.0).astype("int64")
+        qa, qb = _lattice_mul(pa, pb, gen[0], gen[1])
+        key = (a - qa + 1) * 3 + (b - qb + 1)
+        word |= lookup[np.clip(key, 0, 8)] << (3 * (15 - r))
+        a, b = pa, pb
+    head = (1 << 59) | (res << 52) | (BASE_CELL << 45)
+    for r in range(res + 1, 16):
+        head |= 7 << (3 * (15 - r))
+    home = (a == BASE_CELL_LATTICE[0]) & (b == BASE_CELL_LATTICE[1]) & on_face
+    out[np.flatnonzero(valid)[home]] = word[home] | head
+    return out
 
 
-def h3_cell(lat, lon, res: int = 8, only_when: Column | None = None) -> Column:
-    """H3 cell (15 lower-case hex characters) of (lat, lon) in degrees, as one expression.
+def _cell_udf(res: int):
+    # Ship this module's code with the function so executors need not have the package installed.
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+    @pandas_udf("long")
+    def cell_word(lat: pd.Series, lon: pd.Series) -> pd.Series:
+        w = cells_numpy(lat.to_numpy(dtype="float64", na_value=np.nan),
+                        lon.to_numpy(dtype="float64", na_value=np.nan), res)
+        return pd.Series(pd.arrays.IntegerArray(w, w == 0))
+
+    return cell_word
 
-    ``only_when`` limits the work to rows where it is true (others get NULL), so a
-    fallback can be computed for the remainder only. Coordinates outside the valid
-    range, NaN, or outside the supported face and base cell give NULL.
 
-    Intermediate values are bound through lambda variables and the per-level digit
-    extraction is a single ``aggregate`` over the levels, so the expression stays
-    linear in size whatever the optimizer inlines.
+def h3_cell(lat, lon, res: int = 8, only_when: Column | None = None) -> Column:
+    """H3 cell (15 lower-case hex characters) of (lat, lon) in degrees.
+
+    The lattice arithmetic runs in an Arrow-batched vectorised UDF (numpy over whole
+    batches, never per row); the hex formatting is a Spark expression. ``only_when``
+    limits the work to rows where it is true (others get NULL), so a fallback is
+    computed for the remainder only. Coordinates outside the valid range, NaN, or
+    outside the supported face and base cell give NULL.
     """
     if not 0 <= res <= 15:
         raise ValueError("resolution must be in 0..15")
-    centre, ex, ey, edges = _face_frame()
     latc = lat if isinstance(lat, Column) else F.col(lat)
     lonc = lon if isinstance(lon, Column) else F.col(lon)
-    valid = (latc.between(-90.0, 90.0) & lonc.between(-180.0, 180.0)
-             & ~F.isnan(latc) & ~F.isnan(lonc))
     if only_when is not None:
-        valid = valid & only_when
-    phi, lam = F.radians(latc), F.radians(lonc)
-    unit = F.struct((F.cos(phi) * F.cos(lam)).alias("x"), (F.cos(phi) * F.sin(lam)).alias("y"),
-                    F.sin(phi).alias("z"))
-    g = _scale_constant(res)
-    orient = float(np.sign(centre @ edges[0]))
-
-    def dot(p, v):
-        return p["x"] * F.lit(float(v[0])) + p["y"] * F.lit(float(v[1])) + p["z"] * F.lit(float(v[2]))
-
-    def gnomonic(p):
-        d = dot(p, centre)
-        u = dot(p, ex) / d / F.lit(RES0_GNOMONIC_UNIT)
-        v = dot(p, ey) / d / F.lit(RES0_GNOMONIC_UNIT)
-        ok = (F.lit(orient) * dot(p, edges[0]) > 0) & (F.lit(orient) * dot(p, edges[1]) > 0) & (
-            F.lit(orient) * dot(p, edges[2]) > 0)
-        return F.struct(ok.alias("ok"), (u * F.lit(g.real) - v * F.lit(g.imag)).alias("u"),
-                        (u * F.lit(g.imag) + v * F.lit(g.real)).alias("v"))
-
-    def nearest(s):
-        # Nearest lattice point: the four corners of the enclosing rhombus are candidates.
-        bf = s["v"] / F.lit(_SQRT3_2)
-        af = s["u"] + bf / 2
-        a0, b0 = F.floor(af), F.floor(bf)
-        dists = []
-        for da, db in ((0, 0), (1, 0), (0, 1), (1, 1)):
-            ca, cb = a0 + da, b0 + db
-            dx = s["u"] - (ca - cb / 2)
-            dy = s["v"] - cb * F.lit(_SQRT3_2)
-            dists.append(dx * dx + dy * dy)
-        d = F.struct(*[x.alias(f"d{i}") for i, x in enumerate(dists)])
-
-        def choose(dd):
-            best = F.least(dd["d0"], dd["d1"], dd["d2"], dd["d3"])
-            pa = F.when(best == dd["d0"], 0).when(best == dd["d1"], 1).when(best == dd["d2"], 0).otherwise(1)
-            pb = F.when(best == dd["d0"], 0).when(best == dd["d1"], 0).when(best == dd["d2"], 1).otherwise(1)
-            return F.struct(s["ok"].alias("ok"), (a0 + pa).cast("long").alias("a"),
-                            (b0 + pb).cast("long").alias("b"), F.lit(0).cast("long").alias("word"))
-
-        return _let(d, choose)
-
-    head = (1 << 59) | (res << 52) | (BASE_CELL << 45)
-    for r in range(res + 1, 16):
-        head |= 7 << (3 * (15 - r))
-
-    def level(acc, r):
-        odd = F.pmod(r, 2) == 1
-        ga = F.when(odd, F.lit(2)).otherwise(F.lit(3)).cast("long")
-        gb = F.when(odd, F.lit(-1)).otherwise(F.lit(1)).cast("long")
-        a, b = acc["a"], acc["b"]
-        na, nb = _lattice_mul(a, b, ga - gb, -gb)
-        pa = F.round(na / F.lit(7.0)).cast("long")
-        pb = F.round(nb / F.lit(7.0)).cast("long")
-
-        def step(p):
-            qa, qb = _lattice_mul(p["a"], p["b"], ga, gb)
-            ra, rb = a - qa, b - qb
-            digit = None
-            for (oa, ob), dg in DIGIT_OF_OFFSET.items():
-                cond = (ra == oa) & (rb == ob)
-                digit = F.when(cond, F.lit(dg)) if digit is None else digit.when(cond, F.lit(dg))
-            shifted = digit.cast("long") * F.pow(F.lit(2.0), (F.lit(15) - r) * 3).cast("long")
-            return F.struct(acc["ok"].alias("ok"), p["a"].alias("a"), p["b"].alias("b"),
-                            acc["word"].bitwiseOR(shifted).alias("word"))
-
-        return _let(F.struct(pa.alias("a"), pb.alias("b")), step)
-
-    def finish(s):
-        levels = F.sequence(F.lit(res), F.lit(1), F.lit(-1)) if res > 0 else F.array().cast("array<int>")
-        done = F.aggregate(levels, s, level)
-        return _let(done, lambda t: F.when(
-            t["ok"] & (t["a"] == BASE_CELL_LATTICE[0]) & (t["b"] == BASE_CELL_LATTICE[1]),
-            F.lower(F.lpad(F.hex(t["word"].bitwiseOR(F.lit(head).cast("long"))), 15, "0"))))
-
-    expr = _let(_let(_let(unit, gnomonic), nearest), finish)
-    return F.when(valid, expr)
+        latc, lonc = F.when(only_when, latc), F.when(only_when, lonc)
+    word = _cell_udf(res)(latc.cast("double"), lonc.cast("double"))
+    return F.when(word.isNotNull(), F.lower(F.lpad(F.hex(word), 15, "0")))
 
 
 def with_h3_cell(df: DataFrame, lat: str, lon: str, out: str, res: int = 8,

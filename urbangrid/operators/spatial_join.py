@@ -23,13 +23,23 @@ from urbangrid.operators.sizing import DEFAULT_BROADCAST_BYTES, broadcast_if_sma
 Predicate = Callable[[Column, Column, Column], Column]
 
 
-def median_width(polys: DataFrame, bbox: str = "bbox") -> float:
-    """Median bounding-box width of a polygon table: the default grid cell size."""
-    w, h = measure(polys,
-                   F.percentile_approx(F.col(bbox)["maxx"] - F.col(bbox)["minx"], 0.5, 1000),
-                   F.percentile_approx(F.col(bbox)["maxy"] - F.col(bbox)["miny"], 0.5, 1000))
-    size = max(w or 0.0, h or 0.0)
-    return size if size > 0 else 1.0
+def plan_index(shapes: DataFrame, shape_size: Callable[[Column], Column], bbox: str = "bbox",
+               cell: float | None = None) -> tuple[float, int]:
+    """Grid cell size and estimated index bytes from one aggregate over the polygon table.
+
+    The default cell is the median bounding-box side, so a typical polygon covers a few
+    cells; the byte estimate counts every copy of a polygon's edges per covered cell.
+    """
+    b = F.col(bbox)
+    w, h = b["maxx"] - b["minx"], b["maxy"] - b["miny"]
+    mw, mh, n, units, aw, ah = measure(
+        shapes, F.percentile_approx(w, 0.5, 1000), F.percentile_approx(h, 0.5, 1000), F.count("*"),
+        F.sum(shape_size(F.col("shape"))), F.avg(w), F.avg(h))
+    if cell is None:
+        cell = max(mw or 0.0, mh or 0.0) or 1.0
+    per_poly = ((aw or 0.0) / cell + 2) * ((ah or 0.0) / cell + 2)
+    nbytes = int(per_poly * ((units or 0) * 40 + (n or 0) * 96))
+    return cell, nbytes
 
 
 def grid_index(polys: DataFrame, id_col: str, shape_col: str, bbox: str, cell: float,
@@ -52,21 +62,6 @@ def grid_index(polys: DataFrame, id_col: str, shape_col: str, bbox: str, cell: f
     return keyed.groupBy("gx", "gy").agg(F.collect_list("cand").alias("cands"))
 
 
-def index_bytes(index: DataFrame, shape_size: Column) -> int:
-    """Estimated in-memory size of a grid index, from candidate counts and shape sizes."""
-    entries, units = measure(
-        index,
-        F.sum(F.size("cands")),
-        F.sum(F.aggregate(F.col("cands"), F.lit(0).cast("long"),
-                          lambda acc, c: acc + shape_size_of(c, shape_size))),
-    )
-    return int((entries or 0) * 96 + (units or 0) * 40)
-
-
-def shape_size_of(cand: Column, shape_size) -> Column:
-    return shape_size(cand["shape"]).cast("long")
-
-
 def locate(points: DataFrame, index: DataFrame, x: Column, y: Column, cell: float,
            predicate: Predicate, out: str, broadcast_bytes: int | None = None,
            limit: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:

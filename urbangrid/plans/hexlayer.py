@@ -35,9 +35,9 @@ def resolution_cells(features: DataFrame, resolution: int = 8) -> DataFrame:
     The filter on the nested resolution field reaches the Parquet scan.
     """
     flat = flatten_features(features.where(F.col("properties.resolution") == resolution))
-    best = F.min_by(F.struct("centroid_lat", "centroid_lon", "geometry"), F.col("feature_id"))
-    return (flat.groupBy("index").agg(best.alias("f"))
-            .select("index", "f.centroid_lat", "f.centroid_lon", "f.geometry"))
+    first = flat.groupBy("index").agg(F.min("feature_id").alias("feature_id"))
+    return flat.join(first, ["index", "feature_id"], "left_semi").select(
+        "index", "centroid_lat", "centroid_lon", "geometry")
 
 
 def cell_shapes(cells: DataFrame) -> DataFrame:

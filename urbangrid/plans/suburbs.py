@@ -129,9 +129,8 @@ def locate_in_suburbs(points: DataFrame, subs: DataFrame, out: str,
     """Add ``out``: array of struct<suburb_id, suburb_name> of the records containing the point,
     sorted by suburb_id. Points are tested in spherical Web Mercator metres."""
     shapes = suburb_shapes(subs)
-    size = sj.median_width(shapes)
+    size, nbytes = sj.plan_index(shapes, _shape_size)
     index = sj.grid_index(shapes, "id", "shape", "bbox", size)
-    nbytes = sj.index_bytes(index, _shape_size)
     located = geo.is_located(lat, lon)
     x = F.when(located, geo.mercator_x(lon))
     y = F.when(located, geo.mercator_y(lat))
