@@ -134,3 +134,13 @@ def hex_layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("lo0").alias("min_lon"), F.max("lo1").alias("max_lon"),
         F.min("la0").alias("min_lat"), F.max("la1").alias("max_lat"),
     )
+
+
+def hex_jsonl_roundtrip(spark: SparkSession, data_dir: str, files: int = 4) -> DataFrame:
+    """Write every feature as line-delimited GeoJSON into a scratch folder and scan it back."""
+    from urbangrid.session import scratch_path
+    from urbangrid.sources.geojson import read_features_jsonl, write_features_jsonl
+
+    out = scratch_path(spark, "hex-jsonl")
+    write_features_jsonl(tables.hex_features(spark, data_dir), out, files)
+    return read_features_jsonl(spark, out)
