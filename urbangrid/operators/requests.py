@@ -102,3 +102,27 @@ def shard_of(key: str = "notification_number", shards: int = 10) -> Column:
     if shards == 10:
         return F.when(digits, F.substring(c, -1, 1).cast("int"))
     return F.when(digits, F.pmod(c.cast("decimal(38,0)"), F.lit(shards)).cast("int"))
+
+
+def row_differences(actual: DataFrame, expected: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Whole-row, null-safe, multiset comparison of two tables over shared columns.
+
+    Each distinct row is counted on both sides (nulls equal to nulls, NaN to NaN) and
+    rows whose counts differ are reported with both counts and the side in excess, so
+    neither extra copies nor missing copies go unnoticed. One aggregation per side and one
+    full join on the row itself.
+    """
+    cols = columns or [c for c in actual.columns if c in expected.columns]
+    a = actual.groupBy(*cols).agg(F.count("*").alias("actual_rows"))
+    e = expected.groupBy(*cols).agg(F.count("*").alias("expected_rows"))
+    e = e.select(*[F.col(c).alias(f"__e_{c}") for c in cols], "expected_rows")
+    cond = None
+    for c in cols:
+        t = a[c].eqNullSafe(e[f"__e_{c}"])
+        cond = t if cond is None else cond & t
+    j = a.join(e, cond, "full")
+    both = [F.when(F.col("actual_rows").isNotNull(), F.col(c)).otherwise(F.col(f"__e_{c}")).alias(c) for c in cols]
+    n_a = F.coalesce(F.col("actual_rows"), F.lit(0))
+    n_e = F.coalesce(F.col("expected_rows"), F.lit(0))
+    side = F.when(n_a > n_e, F.lit("only_in_actual")).otherwise(F.lit("only_in_expected"))
+    return j.where(n_a != n_e).select(*both, n_a.alias("actual_rows"), n_e.alias("expected_rows"), side.alias("side"))
