@@ -15,6 +15,17 @@ from urbangrid.sources import tables
 
 log = logging.getLogger(__name__)
 
+# Reference SQL (DuckDB) of the layer summary over a table named hex_features.
+HEX_LAYER_SUMMARY_SQL = """
+select properties.resolution as resolution, count(*) as features,
+  count(distinct properties.index) as distinct_indexes,
+  min(list_min(list_transform(flatten(geometry.coordinates), lambda p: p[1]))) as min_lon,
+  max(list_max(list_transform(flatten(geometry.coordinates), lambda p: p[1]))) as max_lon,
+  min(list_min(list_transform(flatten(geometry.coordinates), lambda p: p[2]))) as min_lat,
+  max(list_max(list_transform(flatten(geometry.coordinates), lambda p: p[2]))) as max_lat
+from hex_features group by properties.resolution
+"""
+
 
 def flatten_features(features: DataFrame) -> DataFrame:
     """feature_id, index, centroid_lat, centroid_lon, resolution, geometry (rings of pairs)."""

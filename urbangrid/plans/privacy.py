@@ -18,6 +18,21 @@ from urbangrid.sources import tables
 
 log = logging.getLogger(__name__)
 
+# Reference SQL (DuckDB) over a table named service_requests.
+COMPLETION_HOURS_SQL = """
+select notification_number,
+  (epoch(completion_timestamp) - epoch(creation_timestamp))::bigint as duration_seconds,
+  round_even((epoch(completion_timestamp) - epoch(creation_timestamp)) / 3600.0, 0)::bigint as duration_hours
+from service_requests
+"""
+
+REQUEST_TIME_BUCKETS_SQL = """
+select notification_number, creation_timestamp,
+  to_timestamp(floor(epoch(creation_timestamp) / 3600) * 3600) as creation_hour,
+  to_timestamp(floor(epoch(creation_timestamp) / 21600) * 21600) as creation_6h
+from service_requests
+"""
+
 
 def station_bucket_wind(spark: SparkSession, data_dir: str, station: str = DEFAULT_STATION,
                         hours: int = 6) -> DataFrame:

@@ -15,6 +15,47 @@ from urbangrid.sources import tables
 
 log = logging.getLogger(__name__)
 
+# Reference SQL (DuckDB) over a table named service_requests, one constant per query.
+REQUEST_QUALITY_PROFILE_SQL = """
+select directorate,
+  count(*) as "rows",
+  count(*) filter (where latitude is not null and not isnan(latitude)
+                     and longitude is not null and not isnan(longitude)) as located,
+  count(*) filter (where (latitude is null or isnan(latitude))
+                     and (longitude is null or isnan(longitude))) as unlocated,
+  count(*) filter (where ((latitude is null or isnan(latitude)) <> (longitude is null or isnan(longitude))))
+    as half_located,
+  count(*) filter (where completion_timestamp is null) as open_requests,
+  count(*) filter (where completion_timestamp < creation_timestamp) as negative_durations,
+  count(*) filter (where official_suburb is null or trim(official_suburb) = '') as null_suburb
+from service_requests group by directorate
+"""
+
+DEDUPE_REQUEST_ROWS_SQL = "select distinct * from service_requests"
+
+REQUEST_DUPLICATE_REPORT_SQL = """
+with v as (select *, count(*) as c from service_requests group by all)
+select notification_number, sum(c)::bigint as copies, count(*) as distinct_versions,
+  bool_or(completion_timestamp is null) as has_open, bool_or(completion_timestamp is not null) as has_closed
+from v group by notification_number having sum(c) >= 2
+"""
+
+SHARD_REQUESTS_SQL = """
+select notification_number,
+  case when regexp_full_match(notification_number, '[0-9]+')
+       then cast(right(notification_number, 1) as integer) end as shard
+from service_requests
+"""
+
+INGEST_SERVICE_REQUESTS_SQL = """
+select notification_number, reference_number, creation_timestamp, completion_timestamp, directorate,
+  department, branch, section, code_group, code, cause_code_group, cause_code, official_suburb,
+  case when isnan(latitude) then null else latitude end as latitude,
+  case when isnan(longitude) then null else longitude end as longitude
+from service_requests
+where regexp_full_match(notification_number, '[0-9]{12}') and creation_timestamp is not null
+"""
+
 # Cut-off instant of the open-requests report (UTC).
 DEFAULT_AS_OF = dt.datetime(2021, 1, 1, 0, 0, 0)
 

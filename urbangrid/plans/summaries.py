@@ -12,6 +12,15 @@ from urbangrid.plans.cells import assign_cells
 from urbangrid.plans.hexlayer import resolution_cells
 from urbangrid.sources import tables
 
+# Reference SQL (DuckDB) over a table named service_requests.
+SUBURB_DOMINANT_DIRECTORATE_SQL = """
+with c as (select official_suburb, directorate, count(*) as n from service_requests group by all),
+r as (select *, sum(n) over (partition by official_suburb) as total,
+        row_number() over (partition by official_suburb order by n desc, directorate asc nulls last) as rk from c)
+select official_suburb, total::bigint as total_requests, directorate as dominant_directorate, n as dominant_count
+from r where rk = 1
+"""
+
 # A dominant directorate winning fewer cells than this is shown as "Other".
 RARE_WINNER_CELLS = 40
 # Quantiles reported by the approximate summary, and its relative rank accuracy.
