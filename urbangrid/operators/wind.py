@@ -93,6 +93,7 @@ def coverage(readings: DataFrame, year: int) -> DataFrame:
     end = F.make_timestamp(F.lit(year + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
     hours_in_year = int(round((366 if (year % 4 == 0 and year % 100 != 0) or year % 400 == 0 else 365) * 24))
     inyear = (F.col("date_time") >= start) & (F.col("date_time") < end)
+    whole_hour = F.pmod(F.unix_micros("date_time"), F.lit(3600 * 1000 * 1000)) == 0
     per_hour = readings.groupBy("workbook", "station", "date_time").agg(
         F.count("*").alias("n"),
         F.count_if(F.col("wind_dir_deg").isNull()).alias("bad_dir"),
@@ -100,11 +101,12 @@ def coverage(readings: DataFrame, year: int) -> DataFrame:
     agg = per_hour.groupBy("workbook", "station").agg(
         F.sum("n").cast("long").alias("data_rows"),
         F.count_if(inyear).cast("long").alias("distinct_hours"),
-        F.count_if(inyear & (F.col("n") >= 2)).cast("long").alias("repeated_hours"),
+        F.count_if(inyear & whole_hour).cast("long").alias("__filled"),
+        F.count_if(inyear & whole_hour & (F.col("n") >= 2)).cast("long").alias("repeated_hours"),
         F.sum(F.when(inyear, F.col("bad_dir")).otherwise(0)).cast("long").alias("invalid_dir"),
         F.sum(F.when(inyear, F.col("bad_speed")).otherwise(0)).cast("long").alias("invalid_speed"))
     return agg.select("workbook", "station", "data_rows", "distinct_hours",
-                      (F.lit(hours_in_year) - F.col("distinct_hours")).cast("long").alias("missing_hours"),
+                      (F.lit(hours_in_year) - F.col("__filled")).cast("long").alias("missing_hours"),
                       "repeated_hours", "invalid_dir", "invalid_speed")
 
 
