@@ -256,3 +256,31 @@ def test_region_centroid_with_hole(spark):
     cx = (100 * 5 - 25 * 2.5) / 75
     assert math.isclose(got[1].centroid_lon, math.degrees(cx / 6378137.0), rel_tol=1e-9)
     assert got[2].area_m2 == 0 and got[2].centroid_lon is None
+
+
+def test_relational_null_semantics(spark):
+    from urbangrid.operators.relational import (anti_join_on, natural_left_join, semi_join_on, snake_case_names,
+                                                union_all_by_name, whole_row_anti_join)
+    a = spark.createDataFrame([(1, None, "x"), (2, "b", "y"), (3, "c", "z"), (3, "c", "z")], "k int, t string, v string")
+    b = spark.createDataFrame([(None, 1, 10), ("b", 2, 20), ("b", 2, 21)], "t string, k int, w int")
+    j = natural_left_join(a, b).collect()
+    assert sorted((r.k, r.w) for r in j) == [(1, 10), (2, 20), (2, 21), (3, None), (3, None)]
+    assert sorted(r.k for r in semi_join_on(a, b, ["k", "t"]).collect()) == [1, 2]
+    assert sorted(r.k for r in anti_join_on(a, b, ["k", "t"]).collect()) == [3, 3]
+    assert sorted(r.k for r in whole_row_anti_join(a, a.where("k = 1")).collect()) == [2, 3, 3]
+    u = union_all_by_name(a.select("v", "k"), b.select("k", "w"))
+    assert u.columns == ["v", "k", "w"] and u.count() == 7
+    assert snake_case_names(["Date & Time", "Riverlea South Wind Dir V", "date_time", "2020 x", ""]) == [
+        "date_time", "riverlea_south_wind_dir_v", "date_time_2", "x2020_x", "x"]
+
+
+def test_within_region_filter(spark):
+    pdf = spark.createDataFrame([("a", [_hexagon(1, 1, 1)]), ("b", [_hexagon(1.5, 1, 1)])],
+                                "id string, rings array<array<array<double>>>")
+    rings = poly.pairs_rings_to_part(F.col("rings"))
+    shapes = pdf.select("id", poly.rings_bbox(rings).alias("bbox"),
+                        F.flatten(F.transform(rings, poly.ring_edges)).alias("shape"))
+    index = sj.grid_index(shapes, "id", "shape", "bbox", 0.5)
+    pts = spark.createDataFrame([(1, 1.2, 1.0), (2, 5.0, 5.0), (3, None, 1.0), (1, 1.2, 1.0)], "k int, x double, y double")
+    got = sj.within(pts, index, F.col("x"), F.col("y"), 0.5, poly.inside_edges).collect()
+    assert sorted(r.k for r in got) == [1, 1] and got[0].__fields__ == ["k", "x", "y"]

@@ -130,3 +130,22 @@ def test_latest_state_prefers_closed_then_later(spark, tmp_path):
     assert got["000000000001"].completion_timestamp is not None
     assert got["000000000002"].latitude is None
     assert not math.isnan(got["000000000001"].latitude)
+
+
+def test_mixed_polygon_and_multipolygon_collection(spark, tmp_path):
+    from urbangrid.sources.geojson import read_mixed_features
+    folder = _fresh(tmp_path, "mixed")
+    os.makedirs(folder)
+    # Made-up features for the test: one Polygon, one MultiPolygon, one Point.
+    doc = ('{"type":"FeatureCollection","features":['
+           '{"type":"Feature","id":1,"properties":{"a":1},"geometry":{"type":"Polygon",'
+           '"coordinates":[[[0,0],[1,0],[1,1],[0,0]]]}},'
+           '{"type":"Feature","id":2,"properties":{"a":2},"geometry":{"type":"MultiPolygon",'
+           '"coordinates":[[[[0,0],[2,0],[2,2],[0,0]]],[[[5,5],[6,5],[6,6],[5,5]]]]}},'
+           '{"type":"Feature","id":3,"properties":{},"geometry":{"type":"Point","coordinates":[1,2]}}]}')
+    with open(os.path.join(folder, "layer.geojson"), "w") as fh:
+        fh.write(doc)
+    got = {r.id: r.region for r in read_mixed_features(spark, folder).collect()}
+    assert len(got[1]) == 1 and got[1][0][0][1] == [1.0, 0.0]
+    assert len(got[2]) == 2 and got[2][1][0][2] == [6.0, 6.0]
+    assert got[3] is None

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from urbangrid.operators.sizing import DEFAULT_BROADCAST_BYTES, broadcast_if_small, measure
 
 # Growth of the cell size from one level to the next.
-LEVEL_FACTOR = 8.0
+LEVEL_FACTOR = 16.0
 
 
 def _neighbourhood_index(ref: DataFrame, cell: float, gx_range=None, gy_range=None) -> DataFrame:

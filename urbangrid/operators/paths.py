@@ -34,11 +34,14 @@ def bounded_travel_times(sources: DataFrame, edges: DataFrame, limit: int,
              .join(ids.withColumnRenamed("__n", "dst"), "dst", "left_semi"))
     # Parallel segments: only the cheapest matters.
     e = e.groupBy("src", "dst").agg(F.min("w").alias("w")).checkpoint(eager=True)
-    best = sources.select("source", "node", F.lit(0).cast("long").alias("cost")).distinct()
+    start = sources.select("source", "node", F.lit(0).cast("long").alias("cost")).distinct()
     if nodes is not None:
-        best = best.join(nodes.select("node"), "node", "left_semi").select("source", "node", "cost")
-    best = best.checkpoint(eager=True)
-    frontier = best
+        start = start.join(nodes.select("node"), "node", "left_semi").select("source", "node", "cost")
+    start = start.checkpoint(eager=True)
+    # The state is the union of checkpointed pieces (each round's improvements); the best
+    # cost per (source, node) is their minimum, so no round rewrites the whole state.
+    pieces = [start]
+    frontier = start
     rounds = 0
     cap = max_rounds if max_rounds is not None else limit + 1
     while rounds < cap:
@@ -47,13 +50,19 @@ def bounded_travel_times(sources: DataFrame, edges: DataFrame, limit: int,
                 .select("source", F.col("dst").alias("node"), (F.col("cost") + F.col("w")).alias("cost"))
                 .where(F.col("cost") <= limit)
                 .groupBy("source", "node").agg(F.min("cost").alias("cost")))
-        old = best.select("source", "node", F.col("cost").alias("old"))
-        improved = (cand.join(old, ["source", "node"], "left")
+        known = _union(pieces).groupBy("source", "node").agg(F.min("cost").alias("old"))
+        improved = (cand.join(known, ["source", "node"], "left")
                     .where(F.col("old").isNull() | (F.col("cost") < F.col("old")))
                     .select("source", "node", "cost")).checkpoint(eager=True)
         if improved.isEmpty():
             break
-        best = (best.unionByName(improved).groupBy("source", "node").agg(F.min("cost").alias("cost"))
-                .checkpoint(eager=True))
+        pieces.append(improved)
         frontier = improved
-    return best
+    return _union(pieces).groupBy("source", "node").agg(F.min("cost").alias("cost"))
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

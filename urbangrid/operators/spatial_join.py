@@ -92,3 +92,14 @@ def locate(points: DataFrame, index: DataFrame, x: Column, y: Column, cell: floa
                                      lambda c: c["id"]))
     res = joined.withColumn(out, found)
     return res.drop(f"{tmp}_x", f"{tmp}_y", f"{tmp}_gx", f"{tmp}_gy", f"{tmp}_cands")
+
+
+def within(points: DataFrame, index: DataFrame, x: Column, y: Column, cell: float, predicate: Predicate,
+           broadcast_bytes: int | None = None, limit: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Spatial filter: the points inside any indexed polygon, with their own columns only.
+
+    Each point row appears at most once however many polygons contain it.
+    """
+    cols = points.columns
+    found = locate(points, index, x, y, cell, predicate, "__within", broadcast_bytes, limit)
+    return found.where(F.size("__within") > 0).select(*cols)

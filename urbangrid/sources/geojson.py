@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from urbangrid.schemas import GEOJSON_COLLECTION, GEOJSON_FEATURE
 
@@ -47,3 +48,29 @@ def write_features_jsonl(features: DataFrame, path: str, files: int | None = Non
     if files:
         lines = lines.repartition(files)
     lines.write.mode("overwrite").text(path)
+
+
+def read_mixed_features(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Features whose geometry may be Polygon or MultiPolygon, as one region column.
+
+    Coordinates are declared as text, so the scan keeps each geometry's raw JSON; it is
+    then parsed by geometry type into parts of rings of [x, y] pairs (a Polygon is one part).
+    Other geometry types give a NULL region. Columns: id, properties (as JSON text), region.
+    """
+    schema = T.StructType([
+        T.StructField("id", T.LongType()),
+        T.StructField("properties", T.StringType()),
+        T.StructField("geometry", T.StructType([T.StructField("type", T.StringType()),
+                                                T.StructField("coordinates", T.StringType())])),
+    ])
+    if multi_line:
+        doc = spark.read.schema(T.StructType([T.StructField("features", T.ArrayType(schema))])).option(
+            "multiLine", True).json(path)
+        feats = doc.select(F.inline("features"))
+    else:
+        feats = spark.read.schema(schema).json(path)
+    rings = "array<array<array<double>>>"
+    gtype, coords = F.col("geometry.type"), F.col("geometry.coordinates")
+    region = (F.when(gtype == "Polygon", F.array(F.from_json(coords, rings)))
+              .when(gtype == "MultiPolygon", F.from_json(coords, f"array<{rings}>")))
+    return feats.select("id", "properties", region.alias("region"))
