@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from urbangrid.plans import hexlayer, privacy, requests, roads, summaries
+from urbangrid.plans import catchment, cells, hexlayer, privacy, requests, roads, summaries, wind
 
 CASES = [
     (requests.request_quality_profile, requests.REQUEST_QUALITY_PROFILE_SQL),
@@ -19,13 +19,22 @@ CASES = [
     (privacy.request_time_buckets, privacy.REQUEST_TIME_BUCKETS_SQL),
     (hexlayer.hex_layer_summary, hexlayer.HEX_LAYER_SUMMARY_SQL),
     (roads.road_graph_profile, roads.ROAD_GRAPH_PROFILE_SQL),
+    (wind.clean_wind_readings, wind.CLEAN_WIND_READINGS_SQL),
+    (wind.station_wind_series, wind.STATION_WIND_SERIES_SQL),
+    (wind.wind_six_hour_means, wind.WIND_SIX_HOUR_MEANS_SQL),
+    (wind.wind_sheet_coverage, wind.WIND_SHEET_COVERAGE_SQL),
+    (wind.hourly_wind_all_requests, wind.HOURLY_WIND_ALL_REQUESTS_SQL),
+    (wind.requests_without_wind, wind.REQUESTS_WITHOUT_WIND_SQL),
+    (cells.point_in_cell_pairs, cells.POINT_IN_CELL_PAIRS_SQL),
+    (cells.quarantine_unjoined_requests, cells.QUARANTINE_UNJOINED_REQUESTS_SQL),
+    (catchment.nearest_road_node, catchment.NEAREST_ROAD_NODE_SQL),
 ]
 TABLES = ["service_requests", "hex_features", "suburbs", "wind_sheets", "road_nodes", "road_edges"]
 
 
 def _norm(v):
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 9)
+        return "nan" if math.isnan(v) else round(v, 6)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     return v

@@ -26,6 +26,21 @@ from urbangrid.sources import tables
 
 log = logging.getLogger(__name__)
 
+# Reference SQL (DuckDB): nearest road node of every located request by brute force.
+NEAREST_ROAD_NODE_SQL = """
+with pts as (
+  select row_number() over () as rid, notification_number,
+    radians(longitude) * 6378137 as x, ln(tan(pi() / 4 + radians(latitude) / 2)) * 6378137 as y
+  from service_requests
+  where latitude is not null and longitude is not null and not isnan(latitude) and not isnan(longitude)),
+nodes as (
+  select node_id, radians(lon) * 6378137 as x, ln(tan(pi() / 4 + radians(lat) / 2)) * 6378137 as y from road_nodes),
+d as (select rid, notification_number, node_id, (pts.x - nodes.x) ^ 2 + (pts.y - nodes.y) ^ 2 as d2
+      from pts cross join nodes)
+select notification_number, arg_min(node_id, (d2, node_id)) as node_id, sqrt(min(d2)) as distance_m
+from d group by rid, notification_number
+"""
+
 # Area whose catchment the enrichment jobs use, and the travel-time limit in seconds.
 DEFAULT_SUBURB = "RIVERLEA SOUTH"
 DEFAULT_LIMIT_SECONDS = 60

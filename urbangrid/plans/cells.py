@@ -19,6 +19,37 @@ from urbangrid.sources import tables
 
 log = logging.getLogger(__name__)
 
+# Reference SQL (DuckDB): brute-force ray crossing of every located request against every
+# edge of every resolution-8 cell (one geometry per index, smallest feature_id).
+POINT_IN_CELL_PAIRS_SQL = """
+with cells as (
+  select properties.index as idx, arg_min(geometry.coordinates, feature_id) as rings
+  from hex_features where properties.resolution = 8 group by 1),
+rings as (select idx, unnest(rings) as ring from cells),
+edges as (
+  select idx, ring[i] as p1, ring[(i % len(ring)) + 1] as p2
+  from (select idx, ring, unnest(range(1, len(ring) + 1)) as i from rings)),
+pts as (
+  select row_number() over () as rid, notification_number, latitude, longitude from service_requests
+  where latitude is not null and longitude is not null and not isnan(latitude) and not isnan(longitude)),
+hits as (
+  select rid, idx, count(*) as n from pts join edges
+    on (edges.p1[2] > pts.latitude) <> (edges.p2[2] > pts.latitude)
+   and pts.longitude < (edges.p2[1] - edges.p1[1]) * (pts.latitude - edges.p1[2]) / (edges.p2[2] - edges.p1[2])
+                       + edges.p1[1]
+  group by rid, idx)
+select pts.notification_number, pts.latitude, pts.longitude, hits.idx as index
+from hits join pts using (rid) where hits.n % 2 = 1
+"""
+
+QUARANTINE_UNJOINED_REQUESTS_SQL = f"""
+with pairs as ({POINT_IN_CELL_PAIRS_SQL.replace("select pts.notification_number, pts.latitude, pts.longitude, hits.idx as index", "select distinct hits.rid")}),
+pts as (
+  select row_number() over () as rid, notification_number, latitude, longitude from service_requests
+  where latitude is not null and longitude is not null and not isnan(latitude) and not isnan(longitude))
+select notification_number, latitude, longitude from pts where rid not in (select rid from pairs)
+"""
+
 # Largest accepted share of located requests that fall in no layer cell.
 FAILURE_THRESHOLD = 0.001
 

@@ -11,6 +11,96 @@ from urbangrid.plans.catchment import DEFAULT_LIMIT_SECONDS, DEFAULT_SUBURB, cat
 from urbangrid.schemas import REQUEST_COLUMNS
 from urbangrid.sources import tables
 
+# Reference SQL (DuckDB) of the cleaned readings over a table named wind_sheets; the
+# other wind queries below build on it.
+CLEAN_WIND_READINGS_SQL = r"""
+with hdr as (
+  select workbook, sheet, cells from wind_sheets
+  where row_number = 3 and starts_with(trim(cells[1]), 'Date & Time')),
+cols as (select workbook, sheet, unnest(range(1, len(cells) + 1)) as pos, unnest(cells) as text from hdr),
+st as (
+  select workbook, sheet,
+    trim(case when suffix(text, ' Wind Dir V') then text[1:len(text) - 11] else text[1:len(text) - 13] end) as station,
+    case when suffix(text, ' Wind Dir V') then pos end as dpos,
+    case when suffix(text, ' Wind Speed V') then pos end as spos
+  from cols where suffix(text, ' Wind Dir V') or suffix(text, ' Wind Speed V')),
+stations as (select workbook, sheet, station, min(dpos) as dpos, min(spos) as spos from st group by all),
+data as (
+  select w.workbook, w.sheet, w.row_number, w.cells, trim(w.cells[1]) as t
+  from wind_sheets w where w.row_number > 3 and (w.workbook, w.sheet) in (select (workbook, sheet) from hdr)),
+parsed as (
+  select *, regexp_extract(t, '^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$', ['d', 'mo', 'y', 'h', 'mi']) as p
+  from data where regexp_full_match(t, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}')),
+ts as (
+  select workbook, sheet, row_number, cells,
+    case when p.h::int = 24 and p.mi::int = 0
+           then try(make_timestamp(p.y::bigint, p.mo::bigint, p.d::bigint, 0, 0, 0)) + interval 1 day
+         when p.h::int < 24 and p.mi::int < 60
+           then try(make_timestamp(p.y::bigint, p.mo::bigint, p.d::bigint, p.h::bigint, p.mi::bigint, 0)) end
+      as date_time
+  from parsed)
+select ts.workbook, ts.sheet, ts.row_number, s.station, ts.date_time,
+  case when regexp_full_match(trim(ts.cells[s.dpos]), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+       then trim(ts.cells[s.dpos])::double end as wind_dir_deg,
+  case when regexp_full_match(trim(ts.cells[s.spos]), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+       then trim(ts.cells[s.spos])::double end as wind_speed_m_sec
+from ts join stations s on ts.workbook = s.workbook and ts.sheet = s.sheet
+where ts.date_time is not null
+"""
+
+STATION_WIND_SERIES_SQL = f"""
+with r as ({CLEAN_WIND_READINGS_SQL})
+select date_time, wind_dir_deg, wind_speed_m_sec from r where lower(trim(station)) = 'riverlea south'
+"""
+
+WIND_SIX_HOUR_MEANS_SQL = f"""
+with r as ({CLEAN_WIND_READINGS_SQL})
+select station, to_timestamp(floor(epoch(date_time) / 21600) * 21600)::timestamp as bucket_start,
+  count(*) as readings, avg(wind_dir_deg) as wind_dir_deg, avg(wind_speed_m_sec) as wind_speed_m_sec
+from r group by all
+"""
+
+WIND_SHEET_COVERAGE_SQL = f"""
+with r as ({CLEAN_WIND_READINGS_SQL}),
+h as (
+  select workbook, station, date_time, count(*) as n,
+    count(*) filter (where wind_dir_deg is null) as bad_dir,
+    count(*) filter (where wind_speed_m_sec is null) as bad_speed,
+    date_time >= timestamp '2020-01-01' and date_time < timestamp '2021-01-01' as inyear,
+    epoch(date_time) % 3600 = 0 as whole
+  from r group by workbook, station, date_time)
+select workbook, station, sum(n)::bigint as data_rows,
+  count(*) filter (where inyear) as distinct_hours,
+  8784 - count(*) filter (where inyear and whole) as missing_hours,
+  count(*) filter (where inyear and whole and n >= 2) as repeated_hours,
+  coalesce(sum(bad_dir) filter (where inyear), 0)::bigint as invalid_dir,
+  coalesce(sum(bad_speed) filter (where inyear), 0)::bigint as invalid_speed
+from h group by workbook, station
+"""
+
+HOURLY_WIND_ALL_REQUESTS_SQL = f"""
+with s as ({STATION_WIND_SERIES_SQL}),
+q as (select notification_number, creation_timestamp,
+        to_timestamp(floor(epoch(creation_timestamp) / 3600) * 3600) as creation_hour, latitude, longitude
+      from service_requests)
+select q.notification_number, q.creation_timestamp, q.creation_hour, q.latitude, q.longitude,
+  s.wind_dir_deg, s.wind_speed_m_sec
+from q left join s on q.creation_hour = s.date_time::timestamptz
+"""
+
+REQUESTS_WITHOUT_WIND_SQL = f"""
+with s as ({STATION_WIND_SERIES_SQL}),
+h as (select date_time::timestamptz as h,
+        count(*) filter (where wind_dir_deg is not null or wind_speed_m_sec is not null) as usable
+      from s group by 1),
+q as (select notification_number, to_timestamp(floor(epoch(creation_timestamp) / 3600) * 3600) as creation_hour
+      from service_requests)
+select q.notification_number, q.creation_hour,
+  case when h.h is null then 'no reading' else 'invalid reading' end as reason
+from q left join h on q.creation_hour = h.h
+where h.h is null or h.usable = 0
+"""
+
 # Station whose readings enrich the requests, and the year the coverage report checks.
 DEFAULT_STATION = "Riverlea South"
 COVERAGE_YEAR = 2020
