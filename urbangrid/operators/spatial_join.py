@@ -24,11 +24,12 @@ Predicate = Callable[[Column, Column, Column], Column]
 
 
 def plan_index(shapes: DataFrame, shape_size: Callable[[Column], Column], bbox: str = "bbox",
-               cell: float | None = None) -> tuple[float, int]:
+               cell: float | None = None, per_width: float = 1.0) -> tuple[float, int]:
     """Grid cell size and estimated index bytes from one aggregate over the polygon table.
 
-    The default cell is the median bounding-box side, so a typical polygon covers a few
-    cells; the byte estimate counts every copy of a polygon's edges per covered cell.
+    The default cell is the median bounding-box side divided by ``per_width``, so a
+    typical polygon covers a few cells (more with clipped edges, which then get shorter
+    edge lists); the byte estimate counts every copy of a polygon's shape per covered cell.
     """
     b = F.col(bbox)
     w, h = b["maxx"] - b["minx"], b["maxy"] - b["miny"]
@@ -36,30 +37,46 @@ def plan_index(shapes: DataFrame, shape_size: Callable[[Column], Column], bbox:
         shapes, F.percentile_approx(w, 0.5, 1000), F.percentile_approx(h, 0.5, 1000), F.count("*"),
         F.sum(shape_size(F.col("shape"))), F.avg(w), F.avg(h))
     if cell is None:
-        cell = max(mw or 0.0, mh or 0.0) or 1.0
+        cell = (max(mw or 0.0, mh or 0.0) or 1.0) / per_width
     per_poly = ((aw or 0.0) / cell + 2) * ((ah or 0.0) / cell + 2)
     nbytes = int(per_poly * ((units or 0) * 40 + (n or 0) * 96))
     return cell, nbytes
 
 
+Clip = Callable[[Column, Column, Column, Column], Column]
+
+
+def clip_edges(edges: Column, x0: Column, y0: Column, y1: Column) -> Column:
+    """Edges that a +x ray from a point of the grid cell [x0, ...) x [y0, y1) can cross."""
+    return F.filter(edges, lambda e: (F.greatest(e["y1"], e["y2"]) >= y0) & (F.least(e["y1"], e["y2"]) <= y1)
+                    & (F.greatest(e["x1"], e["x2"]) >= x0))
+
+
 def grid_index(polys: DataFrame, id_col: str, shape_col: str, bbox: str, cell: float,
-               extra: list[str] | None = None) -> DataFrame:
+               extra: list[str] | None = None, clip: Clip | None = None) -> DataFrame:
     """One row per grid cell (gx, gy) with the array of candidate polygons covering it.
 
     ``polys`` has an id, a shape (whatever the predicate reads) and a bounding box
-    struct<minx, miny, maxx, maxy>. Polygons with an empty box are skipped.
+    struct<minx, miny, maxx, maxy>. Polygons with an empty box are skipped. ``clip``
+    reduces a shape to what points of one grid cell need (shape, x0, y0, y1): for ray
+    casting, the edges in the cell's row band that reach the cell's left side, so a
+    boundary with thousands of vertices costs each point only the edges its ray meets.
     """
     extra = extra or []
     b = F.col(bbox)
     gx0, gx1 = F.floor(b["minx"] / cell), F.floor(b["maxx"] / cell)
     gy0, gy1 = F.floor(b["miny"] / cell), F.floor(b["maxy"] / cell)
-    cand = F.struct(F.col(id_col).alias("id"), b.alias("bbox"), F.col(shape_col).alias("shape"),
-                    *[F.col(c) for c in extra])
     keyed = (polys.where(b["minx"].isNotNull())
-             .select(cand.alias("cand"),
+             .select(F.col(id_col).alias("id"), b.alias("bbox"), F.col(shape_col).alias("shape"),
+                     *[F.col(c) for c in extra],
                      F.explode(F.sequence(gx0, gx1)).alias("gx"), gy0.alias("gy0"), gy1.alias("gy1"))
-             .select("cand", "gx", F.explode(F.sequence("gy0", "gy1")).alias("gy")))
-    return keyed.groupBy("gx", "gy").agg(F.collect_list("cand").alias("cands"))
+             .withColumn("gy", F.explode(F.sequence("gy0", "gy1"))).drop("gy0", "gy1"))
+    if clip is not None:
+        x0 = F.col("gx") * F.lit(cell)
+        y0 = F.col("gy") * F.lit(cell)
+        keyed = keyed.withColumn("shape", clip(F.col("shape"), x0, y0, y0 + F.lit(cell)))
+    cand = F.struct(F.col("id"), F.col("bbox"), F.col("shape"), *[F.col(c) for c in extra])
+    return keyed.groupBy("gx", "gy").agg(F.collect_list(cand).alias("cands"))
 
 
 def locate(points: DataFrame, index: DataFrame, x: Column, y: Column, cell: float,

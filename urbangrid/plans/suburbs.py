@@ -124,12 +124,23 @@ def _shape_size(shape: Column) -> Column:
         es["holes"], F.lit(0), lambda a2, h: a2 + F.size(h)))
 
 
+# Grid cells per median suburb width: boundaries are large, so a finer grid keeps the
+# clipped edge lists that each point tests short.
+SUBURB_GRID_PER_WIDTH = 4.0
+
+
+def _clip_parts(shape: Column, x0: Column, y0: Column, y1: Column) -> Column:
+    return F.transform(shape, lambda es: F.struct(
+        sj.clip_edges(es["outer"], x0, y0, y1).alias("outer"),
+        F.transform(es["holes"], lambda h: sj.clip_edges(h, x0, y0, y1)).alias("holes")))
+
+
 def locate_in_suburbs(points: DataFrame, subs: DataFrame, out: str,
                       lat: str = "latitude", lon: str = "longitude") -> DataFrame:
     """Add ``out``: array of struct<suburb_id, suburb_name> of the records containing the point,
     sorted by suburb_id. Points are tested in spherical Web Mercator metres."""
     shapes = suburb_shapes(subs)
-    size, nbytes = sj.plan_index(shapes, _shape_size)
+    size, nbytes = sj.plan_index(shapes, _shape_size, per_width=SUBURB_GRID_PER_WIDTH)
     index = sj.grid_index(shapes, "id", "shape", "bbox", size)
     located = geo.is_located(lat, lon)
     x = F.when(located, geo.mercator_x(lon))
