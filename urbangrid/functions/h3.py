@@ -138,20 +138,20 @@ def _cell_udf(res: int):
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-    @pandas_udf("long")
-    def cell_word(lat: pd.Series, lon: pd.Series) -> pd.Series:
+    @pandas_udf("string")
+    def h3_cell_text(lat: pd.Series, lon: pd.Series) -> pd.Series:
         w = cells_numpy(lat.to_numpy(dtype="float64", na_value=np.nan),
                         lon.to_numpy(dtype="float64", na_value=np.nan), res)
-        return pd.Series(pd.arrays.IntegerArray(w, w == 0))
+        return pd.Series([format(int(x), "015x") if x else None for x in w], dtype="object")
 
-    return cell_word
+    return h3_cell_text
 
 
 def h3_cell(lat, lon, res: int = 8, only_when: Column | None = None) -> Column:
     """H3 cell (15 lower-case hex characters) of (lat, lon) in degrees.
 
     The lattice arithmetic runs in an Arrow-batched vectorised UDF (numpy over whole
-    batches, never per row); the hex formatting is a Spark expression. ``only_when``
+    batches); the column is referenced once, so the plan evaluates it once. ``only_when``
     limits the work to rows where it is true (others get NULL), so a fallback is
     computed for the remainder only. Coordinates outside the valid range, NaN, or
     outside the supported face and base cell give NULL.
@@ -162,8 +162,7 @@ def h3_cell(lat, lon, res: int = 8, only_when: Column | None = None) -> Column:
     lonc = lon if isinstance(lon, Column) else F.col(lon)
     if only_when is not None:
         latc, lonc = F.when(only_when, latc), F.when(only_when, lonc)
-    word = _cell_udf(res)(latc.cast("double"), lonc.cast("double"))
-    return F.when(word.isNotNull(), F.lower(F.lpad(F.hex(word), 15, "0")))
+    return _cell_udf(res)(latc.cast("double"), lonc.cast("double"))
 
 
 def with_h3_cell(df: DataFrame, lat: str, lon: str, out: str, res: int = 8,

@@ -85,9 +85,9 @@ def assign_cells(requests: DataFrame, cells: DataFrame, out: str = "h3_level8_in
     df = locate_in_cells(requests, cells, found, grid=grid)
     first = F.array_min(F.col(found))
     lat_m, lon_m = coord_missing("latitude"), coord_missing("longitude")
-    df = df.withColumn("__layer_cell", first)
-    df = with_h3_cell(df, "latitude", "longitude", "__computed", res,
-                      only_when=F.col("__layer_cell").isNull() & ~lat_m & ~lon_m)
+    df = df.withColumn("__layer_cell", first).drop(found)
+    df = df.withColumn("__need", F.col("__layer_cell").isNull() & ~lat_m & ~lon_m)
+    df = with_h3_cell(df, "latitude", "longitude", "__computed", res, only_when=F.col("__need"))
     cell = (F.when(lat_m & lon_m, F.lit("0"))
             .when(lat_m | lon_m, F.lit(None).cast("string"))
             .otherwise(F.coalesce(F.col("__layer_cell"), F.col("__computed"))))
