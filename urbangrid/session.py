@@ -50,10 +50,16 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def ensure_local_checkpoint_dir(spark: SparkSession) -> str:
-    """For single-machine runs only: set a fresh scratch checkpoint folder when none is set."""
+    """For single-machine runs only: set a fresh scratch checkpoint folder when none is set.
+
+    On a cluster the shared folder must be named by ``spark.checkpoint.dir``; a folder
+    local to the driver would not be visible to executors, so this fails instead.
+    """
     d = checkpoint_dir(spark)
     if d:
         return d
+    if not spark.sparkContext.master.startswith("local"):
+        return require_checkpoint_dir(spark)
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="urbangrid-ckpt-"))
     return spark.sparkContext.getCheckpointDir()
 
