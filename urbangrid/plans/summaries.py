@@ -120,3 +120,14 @@ def approx_directorate_duration_quantiles(spark: SparkSession, data_dir: str) ->
     g = rows.groupBy("directorate").agg(F.count("*").alias("n"), q.alias("q"))
     names = ["q25", "q50", "q75", "q90", "q99"]
     return g.select("directorate", "n", *[F.col("q")[i].cast("long").alias(nm) for i, nm in enumerate(names)])
+
+
+def nest_requests_per_cell(spark: SparkSession, data_dir: str, max_items: int = 1_000_000) -> DataFrame:
+    """Per cell value ('0' and null included): its request count and its (number, creation)
+    pairs sorted by creation then number; cells above ``max_items`` rows span several rows."""
+    from urbangrid.operators.nesting import nest_ordered
+
+    indexed, _ = _indexed(spark, data_dir)
+    rows = indexed.select("h3_level8_index", "notification_number", "creation_timestamp")
+    return nest_ordered(rows, "h3_level8_index", ["notification_number", "creation_timestamp"],
+                        ["creation_timestamp", "notification_number"], "requests", "request_count", max_items)
