@@ -1,12 +1,12 @@
-"""Exact nearest-neighbour join of points to a small reference set (road nodes) via grid levels.
+"""Exact nearest-neighbour join of points to a small target set (road nodes) via grid levels.
 
-Reference points are bucketed into square cells; every cell's 3 x 3 neighbourhood is
+Target points are bucketed into square cells; every cell's 3 x 3 neighbourhood is
 collected into one candidate row, so each query point joins exactly one row and the
 nearest candidate is picked in place (no row multiplication, no regrouping). A match
-is exact when its distance is at most the cell size, because every reference point
+is exact when its distance is at most the cell size, because every target point
 outside the neighbourhood is farther than that. Points left unresolved go to the next,
-coarser level; the last level is as wide as the reference set itself and clamps the
-point's cell into it, so all reference points are candidates there and nothing is capped.
+coarser level; the last level is as wide as the target set itself and clamps the
+point's cell into it, so all target points are candidates there and nothing is capped.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ LEVEL_FACTOR = 16.0
 
 
 def _neighbourhood_index(ref: DataFrame, cell: float, gx_range=None, gy_range=None) -> DataFrame:
-    """(gx, gy) -> array<struct<d2 placeholder, id, x, y>> of reference points in the 3 x 3 block."""
+    """(gx, gy) -> array<struct<id, x, y>> of the target points in the 3 x 3 block around each cell."""
     gx = F.floor(F.col("x") / cell)
     gy = F.floor(F.col("y") / cell)
     offs = F.array(*[F.lit(i) for i in (-1, 0, 1)])
@@ -42,7 +42,7 @@ def _best(cands: Column, px: Column, py: Column) -> Column:
 
 def nearest(points: DataFrame, ref: DataFrame, x: Column, y: Column, out_id: str, out_dist: str,
             cell: float | None = None, limit: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Add ``out_id`` and ``out_dist``: the nearest reference point to (x, y) and its distance.
+    """Add ``out_id`` and ``out_dist``: the nearest target point to (x, y) and its distance.
 
     ``ref`` has columns id, x, y in the same planar units. Rows with a null coordinate get
     nulls. One output row per input row.
