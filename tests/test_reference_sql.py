@@ -28,6 +28,9 @@ CASES = [
     (cells.point_in_cell_pairs, cells.POINT_IN_CELL_PAIRS_SQL),
     (cells.quarantine_unjoined_requests, cells.QUARANTINE_UNJOINED_REQUESTS_SQL),
     (catchment.nearest_road_node, catchment.NEAREST_ROAD_NODE_SQL),
+    (summaries.duration_boxstats_all_requests, summaries.DURATION_BOXSTATS_ALL_REQUESTS_SQL),
+    (summaries.directorate_duration_outliers, summaries.DIRECTORATE_DURATION_OUTLIERS_SQL),
+    (requests.open_requests_by_directorate, requests.OPEN_REQUESTS_BY_DIRECTORATE_SQL),
 ]
 TABLES = ["service_requests", "hex_features", "suburbs", "wind_sheets", "road_nodes", "road_edges"]
 

@@ -59,6 +59,23 @@ where regexp_full_match(notification_number, '[0-9]{12}') and creation_timestamp
 # Cut-off instant of the open-requests report (UTC).
 DEFAULT_AS_OF = dt.datetime(2021, 1, 1, 0, 0, 0)
 
+# Reference SQL (DuckDB): current state per number (closed first, then latest completion,
+# then later stored row), then the requests open at the cut-off, per directorate.
+OPEN_REQUESTS_BY_DIRECTORATE_SQL = """
+with s as (select *, row_number() over () as pos from service_requests),
+latest as (
+  select * from s
+  qualify row_number() over (partition by notification_number
+    order by completion_timestamp is null, completion_timestamp desc, pos desc) = 1),
+o as (
+  select * from latest
+  where creation_timestamp < timestamptz '2021-01-01 00:00:00+00'
+    and (completion_timestamp is null or completion_timestamp > timestamptz '2021-01-01 00:00:00+00'))
+select directorate, count(*)::bigint as open_requests, min(creation_timestamp) as oldest_open,
+  avg((epoch(timestamptz '2021-01-01 00:00:00+00') - epoch(creation_timestamp)) / 3600.0) as mean_age_hours
+from o group by directorate
+"""
+
 
 def ingest_service_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return rq.valid_rows(tables.requests(spark, data_dir))

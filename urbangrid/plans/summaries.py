@@ -21,6 +21,40 @@ select official_suburb, total::bigint as total_requests, directorate as dominant
 from r where rk = 1
 """
 
+# Reference SQL (DuckDB): box statistics of ln(whole completion hours) per chart label,
+# quartiles interpolated at (n - 1) p, whiskers and outliers from every row.
+_DURATION_VALUES_SQL = """
+with base as (
+  select notification_number,
+    replace(replace(directorate, 'COMMUNITY SERVICES AND HEALTH', 'COMM SERV & HEALTH'), 'MANAGEMENT', 'MAN')
+      as directorate,
+    round_even((epoch(completion_timestamp) - epoch(creation_timestamp)) / 3600.0, 0)::bigint as duration_hours
+  from service_requests),
+v as (select *, case when duration_hours > 0 then ln(duration_hours) end as v from base),
+q as (select directorate, count(*)::bigint as n_rows, count(*) filter (where v is null)::bigint as n_dropped,
+        quantile_cont(v, 0.25) as q1, quantile_cont(v, 0.5) as median, quantile_cont(v, 0.75) as q3
+      from v group by directorate),
+w as (select q.directorate,
+        min(v.v) filter (where v.v >= q.q1 - 1.5 * (q.q3 - q.q1)) as lower_whisker,
+        max(v.v) filter (where v.v <= q.q3 + 1.5 * (q.q3 - q.q1)) as upper_whisker
+      from q join v on q.directorate is not distinct from v.directorate group by q.directorate)
+"""
+
+DURATION_BOXSTATS_ALL_REQUESTS_SQL = _DURATION_VALUES_SQL + """
+select q.directorate, n_rows, n_dropped, q1, median, q3, lower_whisker, upper_whisker,
+  case when q1 is not null then
+    (select count(*) from v where v.directorate is not distinct from q.directorate
+       and (v.v < w.lower_whisker or v.v > w.upper_whisker)) end::bigint as n_outliers
+from q join w on q.directorate is not distinct from w.directorate
+"""
+
+DIRECTORATE_DURATION_OUTLIERS_SQL = _DURATION_VALUES_SQL + """
+select v.notification_number, v.directorate, v.duration_hours, v.v as log_duration,
+  case when v.v < w.lower_whisker then 'low' else 'high' end as side
+from v join w on v.directorate is not distinct from w.directorate
+where v.v < w.lower_whisker or v.v > w.upper_whisker
+"""
+
 # A dominant directorate winning fewer cells than this is shown as "Other".
 RARE_WINNER_CELLS = 40
 # Quantiles reported by the approximate summary, and its relative rank accuracy.
