@@ -33,38 +33,41 @@ def count_bin(total: Column, breaks=(0, 20, 100, 500, 2000, 4000)) -> Column:
     return b.cast("int")
 
 
-def _join_on_label(a: DataFrame, b: DataFrame, label: str, how: str = "inner") -> DataFrame:
-    """Join on a label column where NULL is a label of its own (null-safe)."""
-    b2 = b.withColumnRenamed(label, "__lbl")
-    return a.join(b2, a[label].eqNullSafe(b2["__lbl"]), how).drop("__lbl")
-
-
 def box_stats(values: DataFrame, label: str, value: str, weight: str) -> DataFrame:
     """Box-plot statistics per label from (label, value, weight) rows, value = log duration.
 
     Rows with a null value are counted as dropped. Quartiles interpolate linearly at
     (n - 1) p over the weighted sorted values; whiskers are the most extreme kept values
     within 1.5 IQR of the quartiles; outliers are the kept values beyond them.
+
+    The input is read once: staged windows over the label partitioning compute the
+    quartiles, then the whiskers, then the outlier count, and a final aggregate on the
+    same partitioning keeps one row per label. Callers pass rows already reduced to
+    (label, value) counts, so a label holding a third of the table is one row per
+    distinct value, not per request.
     """
-    kept = F.col(value).isNotNull()
-    stats = values.groupBy(label).agg(
-        F.sum(weight).cast("long").alias("n_rows"),
-        F.sum(F.when(~kept, F.col(weight)).otherwise(0)).cast("long").alias("n_dropped"),
-        F.percentile(F.when(kept, F.col(value)), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)),
-                     F.when(kept, F.col(weight)).otherwise(F.lit(1))).alias("q"))
-    stats = stats.select(label, "n_rows", "n_dropped", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                         F.col("q")[2].alias("q3"))
-    iqr = F.col("q3") - F.col("q1")
-    fences = stats.select(label, (F.col("q1") - iqr * 1.5).alias("lo_f"), (F.col("q3") + iqr * 1.5).alias("hi_f"))
-    j = _join_on_label(values.where(kept), fences, label)
-    v = F.col(value)
-    wh = j.groupBy(label).agg(
-        F.min(F.when(v >= F.col("lo_f"), v)).alias("lower_whisker"),
-        F.max(F.when(v <= F.col("hi_f"), v)).alias("upper_whisker"))
-    j2 = _join_on_label(j, wh, label)
-    outl = j2.groupBy(label).agg(F.sum(F.when((v < F.col("lower_whisker")) | (v > F.col("upper_whisker")),
-                                              F.col(weight)).otherwise(0)).cast("long").alias("n_outliers"))
-    res = _join_on_label(_join_on_label(stats, wh, label, "left"), outl, label, "left")
+    wl = Window.partitionBy(label)
+    v, w = F.col(value), F.col(weight)
+    kept = v.isNotNull()
+    s1 = values.select(label, value, weight).withColumns({
+        "__n": F.sum(w).over(wl),
+        "__drop": F.sum(F.when(~kept, w).otherwise(0)).over(wl),
+        "__q": F.percentile(F.when(kept, v), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)),
+                            F.when(kept, w).otherwise(F.lit(1))).over(wl),
+    })
+    q1, q3 = F.col("__q")[0], F.col("__q")[2]
+    iqr = q3 - q1
+    s2 = s1.withColumns({
+        "__lw": F.min(F.when(kept & (v >= q1 - iqr * 1.5), v)).over(wl),
+        "__uw": F.max(F.when(kept & (v <= q3 + iqr * 1.5), v)).over(wl),
+    })
+    beyond = kept & ((v < F.col("__lw")) | (v > F.col("__uw")))
+    s3 = s2.withColumn("__out", F.sum(F.when(beyond, w).otherwise(0)).over(wl))
+    res = s3.groupBy(label).agg(
+        F.max("__n").cast("long").alias("n_rows"), F.max("__drop").cast("long").alias("n_dropped"),
+        F.max(q1).alias("q1"), F.max(F.col("__q")[1]).alias("median"), F.max(q3).alias("q3"),
+        F.max("__lw").alias("lower_whisker"), F.max("__uw").alias("upper_whisker"),
+        F.max("__out").alias("__out"))
     has = F.col("q1").isNotNull()
     return res.select(label, "n_rows", "n_dropped", "q1", "median", "q3", "lower_whisker", "upper_whisker",
-                      F.when(has, F.coalesce("n_outliers", F.lit(0))).cast("long").alias("n_outliers"))
+                      F.when(has, F.col("__out")).cast("long").alias("n_outliers"))

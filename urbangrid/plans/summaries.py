@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urbangrid.functions.text import CHART_LABEL_REPLACEMENTS, MAP_LABEL_REPLACEMENTS, replace_all
@@ -71,8 +71,9 @@ def dominant_directorate_per_cell(indexed: DataFrame, cells: DataFrame, rare: in
     counts = indexed.groupBy("h3_level8_index", "directorate").agg(F.count("*").alias("n"))
     counts = summary.group_totals(counts, "h3_level8_index", "n", "total_sr_poly")
     top = summary.dominant(counts, "h3_level8_index", "directorate", "n")
-    prev = top.groupBy("directorate").agg(F.count("*").alias("prevalence"))
-    top = top.join(prev, top["directorate"].eqNullSafe(prev["directorate"]), "left").drop(prev["directorate"])
+    # A window over the one-row-per-cell table, so the request side is read once (a
+    # self-join would plan the scan and the cell assignment twice).
+    top = top.withColumn("prevalence", F.count("*").over(Window.partitionBy("directorate")))
     label = replace_all(F.when(F.col("prevalence") < rare, F.lit("Other")).otherwise(F.col("directorate")),
                         MAP_LABEL_REPLACEMENTS)
     top = top.select("h3_level8_index", label.alias("directorate"), F.col("n").alias("sr_count"), "total_sr_poly",
