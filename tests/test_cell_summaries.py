@@ -104,3 +104,16 @@ def test_cell_six_hour_counts(spark, case):
     q = summaries.cell_six_hour_counts(spark, d).select(
         "h3_level8_index", F.col("bucket_start").cast("long").alias("bucket"), "requests")
     assert _rows(q, ["h3_level8_index", "bucket", "requests"]) == want
+
+
+def _request_scans(df):
+    """Scans of the request table in the executed (final adaptive) plan."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    return sum(1 for line in plan.splitlines() if "FileScan" in line and "service_requests" in line)
+
+
+@pytest.mark.parametrize("query", [summaries.cell_dominant_directorate, summaries.cell_directorate_counts,
+                                   summaries.duration_boxstats_all_requests])
+def test_summaries_read_the_request_table_once(spark, data_root, query):
+    assert _request_scans(query(spark, os.path.join(data_root, "sf0.001"))) == 1
