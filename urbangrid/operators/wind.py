@@ -2,8 +2,8 @@
 
 A data sheet is recognised by its header row; each header cell ending in the direction
 or speed suffix names a station, and a station's two columns are paired by name.
-Header positions are a table of a few rows per sheet, broadcast to the data rows, so
-all stations of all workbooks are read in one pass.
+Header positions are a table of a few rows per sheet joined to the data rows, so all
+stations of all workbooks are read in one pass.
 """
 
 from __future__ import annotations
@@ -48,8 +48,10 @@ def clean_readings(rows: DataFrame) -> DataFrame:
         "workbook", "sheet", "row_number", "cells",
         parse_day_first(F.get(F.col("cells"), 0)).alias("date_time"))
     data = data.where(F.col("date_time").isNotNull())
-    # One row per station column pair of a sheet header: bounded by the header's width.
-    j = data.join(F.broadcast(stations), ["workbook", "sheet"])
+    # One row per station column pair of each sheet header. Its size grows with the number
+    # of workbooks, so Spark's runtime size check picks the join: a broadcast while the
+    # header table is small, else a shuffle on (workbook, sheet), one year of rows per sheet.
+    j = data.join(stations, ["workbook", "sheet"])
     def val(pos: Column) -> Column:
         return parse_decimal(F.when(pos.isNotNull(), F.try_element_at(F.col("cells"), pos)))
 
