@@ -117,3 +117,23 @@ def _request_scans(df):
                                    summaries.duration_boxstats_all_requests])
 def test_summaries_read_the_request_table_once(spark, data_root, query):
     assert _request_scans(query(spark, os.path.join(data_root, "sf0.001"))) == 1
+
+
+def test_cell_six_hour_wind_exposure(spark, case):
+    from urbangrid.plans.wind import station_wind_series
+
+    d, idx, _ = case
+    b = idx.assign(bucket=(idx["ts"] // 21600) * 21600)
+    c = b.groupby(["h3_level8_index", "bucket"], dropna=False).size().rename("n").reset_index()
+    wind = station_wind_series(spark, d).select(
+        F.col("date_time").cast("long").alias("ts"), "wind_dir_deg", "wind_speed_m_sec").toPandas()
+    wind["bucket"] = (wind["ts"] // 21600) * 21600
+    g = wind.groupby("bucket").agg(readings=("ts", "size"), wind_dir_deg=("wind_dir_deg", "mean"),
+                                   wind_speed_m_sec=("wind_speed_m_sec", "mean")).reset_index()
+    m = c.merge(g, on="bucket", how="left")
+    m["readings"] = m["readings"].fillna(0).astype("int64")
+    cols = ["h3_level8_index", "bucket", "n", "readings", "wind_dir_deg", "wind_speed_m_sec"]
+    q = summaries.cell_six_hour_wind_exposure(spark, d).select(
+        "h3_level8_index", F.col("bucket_start").cast("long").alias("bucket"), F.col("requests").alias("n"),
+        "readings", "wind_dir_deg", "wind_speed_m_sec")
+    assert _rows(q, cols) == _rows(m, cols)

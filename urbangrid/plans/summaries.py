@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from urbangrid.functions.text import CHART_LABEL_REPLACEMENTS, MAP_LABEL_REPLACEMENTS, replace_all
 from urbangrid.functions.timeparts import duration_seconds, floor_hours, hours_half_even
 from urbangrid.operators import summary
+from urbangrid.operators import wind as wind_ops
 from urbangrid.plans.cells import assign_cells
 from urbangrid.plans.hexlayer import resolution_cells
+from urbangrid.plans.wind import DEFAULT_STATION, station_wind_series
 from urbangrid.sources import tables
 
 # Reference SQL (DuckDB) over a table named service_requests.
@@ -101,6 +103,22 @@ def cell_six_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("requests"))
 
 
+def cell_six_hour_wind_exposure(spark: SparkSession, data_dir: str, station: str = DEFAULT_STATION) -> DataFrame:
+    """Per cell value and 6-hour bucket: requests, and the station's readings and mean wind then.
+
+    Relates wind to request surges at the anonymised time granularity. Every bucket with
+    requests is kept; buckets without usable readings get NULL wind and 0 readings. The
+    wind side has one row per bucket of the station's record, so the join is sized by
+    time span, not by the requests, and Spark's runtime size check picks a broadcast.
+    """
+    counts = cell_six_hour_counts(spark, data_dir)
+    w = wind_ops.six_hour_means(station_wind_series(spark, data_dir, station), [], 6)
+    j = counts.join(w, "bucket_start", "left")
+    return j.select("h3_level8_index", "bucket_start", "requests",
+                    F.coalesce("readings", F.lit(0)).cast("long").alias("readings"),
+                    "wind_dir_deg", "wind_speed_m_sec")
+
+
 def suburb_dominant_directorate(spark: SparkSession, data_dir: str) -> DataFrame:
     reqs = tables.requests(spark, data_dir)
     counts = reqs.groupBy("official_suburb", "directorate").agg(F.count("*").alias("n"))
