@@ -23,18 +23,13 @@ COMMON_WORDS = {
     "es": ("el", "los", "las", "del", "y", "con", "por", "una", "para", "como"),
 }
 
-#: Characters of each class; whatever is left over is letters and other characters.
-CHARACTER_CLASSES = {"digits": "0123456789", "marks": ".,;:!?'\"()-", "symbols": "#*$%&|<>"}
-SYMBOLS = CHARACTER_CLASSES["symbols"]
+#: Characters of each class, as a regular expression class; what is left over is letters and other characters.
+CHARACTER_CLASSES = {"digits": "0-9", "marks": ".,;:!?'\"()\\-", "symbols": "#*$%&|<>"}
 
 WORD_SEPARATORS = "[\\x20\\x09-\\x0D]+"
 _POSITION_BITS = 30
 
 
-def _count_chars(text: Column, chars: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, chars, ""))
-
-
 def _words(text: Column) -> Column:
     return F.filter(F.split(text, WORD_SEPARATORS), lambda w: w != "")
 
@@ -64,7 +59,8 @@ def _with_repeated_words(df: DataFrame) -> DataFrame:
     packed = F.when(last > 1, F.sort_array(F.transform(
         F.sequence(F.lit(0), last - 1),
         lambda i: F.shiftleft(window(i), _POSITION_BITS).bitwiseOR(i.cast("long")))))
-    df = df.withColumn("maybe", F.coalesce(_places_found_twice(packed), F.array().cast("array<bigint>")))
+    df = df.withColumn("packed", packed)
+    df = df.withColumn("maybe", F.coalesce(_places_found_twice(F.col("packed")), F.array().cast("array<bigint>"))).drop("packed")
     exact = F.array_sort(F.transform("maybe", lambda i: F.struct(
         F.get("words", i.cast("int")).alias("a"), F.get("words", i.cast("int") + 1).alias("b"),
         F.get("words", i.cast("int") + 2).alias("c"), i.alias("i"))))
@@ -84,16 +80,19 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
                      F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     df = df.select("doc_id", "lang", "text", _words(F.col("text")).alias("words"))
     df = _with_repeated_words(df)
-    df = df.withColumn("usual", F.filter(F.transform("words", F.lower), lambda w: w.isin(common)))
-    count = lambda word: F.size(F.filter("usual", lambda w: w == word)).cast("double")
-    counts = [count(c) for c in common]
-    spaces = _count_chars(F.col("text"), " \t\n\x0b\x0c\r")
+    # Only the few characters and words that count are kept, and then counted by what removing each takes away.
+    kept = "[^" + "".join(CHARACTER_CLASSES.values()) + "]+"
+    usual = F.filter("words", lambda w: w.isin(common + [w.capitalize() for w in common]))
     df = df.select(
         "doc_id", "lang", F.size("words").cast("long").alias("n_words"),
-        (F.length("text") - spaces).cast("long").alias("word_chars"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         _repeated_line_count(F.col("text")).cast("long").alias("n_dup_lines"), "n_repeat_words",
-        F.array(*(_count_chars(F.col("text"), c).cast("double") for c in CHARACTER_CLASSES.values())).alias("classes"),
-        F.array(*counts).alias("usual"))
+        F.regexp_replace("text", kept, "").alias("chars"),
+        F.concat(F.lit(" "), F.lower(F.array_join(usual, "  ")), F.lit(" ")).alias("usual"))
+    less = lambda all_, rest: (F.length(all_) - F.length(rest)).cast("double")
+    df = df.withColumns({
+        "classes": F.array(*(less("chars", F.regexp_replace("chars", f"[{c}]+", "")) for c in CHARACTER_CLASSES.values())),
+        "usual": F.array(*(less("usual", F.replace("usual", F.lit(f" {w} "), F.lit(""))) / (len(w) + 2) for w in common))})
     total = lambda a: F.aggregate(a, F.lit(0.0), lambda s, x: s + x)
     return df.select(
         "doc_id", "lang", "n_words", "word_chars", F.get("classes", list(CHARACTER_CLASSES).index("symbols")).cast("long").alias("n_symbols"),

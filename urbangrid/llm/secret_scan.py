@@ -113,6 +113,30 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                      F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("findings")).alias("spans"))
 
 
+def mask_findings(docs: DataFrame, mark: str = "[secret]", text_col: str = "text", length_col: str = "n_chars") -> DataFrame:
+    """The documents with every finding replaced by the mark; overlapping findings become one mark.
+
+    A length column, if there is one, follows the new text. Texts without findings stay as
+    they are, null included, and so do all other columns.
+    """
+    ensure_local_checkpoint_dir(docs.sparkSession)
+    ledger = scan_new_blobs(docs, text_col=text_col).where(F.size("findings") > 0).checkpoint()
+    blob = F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256)
+    found = docs.withColumn("_blob", blob).join(ledger.select(F.col("blob").alias("_blob"), F.col("findings").alias("_found")), "_blob", "left")
+    text = F.col(text_col).cast("string")
+    walked = F.aggregate(
+        "_found", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
+        lambda acc, f: F.when(f.start >= acc.at, F.struct(f.end.alias("at"), F.concat(
+            acc.parts, F.array(F.substring(text, acc.at + 1, f.start - acc.at), F.lit(mark))).alias("parts"))).otherwise(
+            F.struct(F.greatest(acc.at, f.end).alias("at"), acc.parts.alias("parts"))))
+    masked = F.concat(F.array_join(walked.parts, ""), F.substring(text, walked.at + 1, F.length(text)))
+    out = found.withColumn(text_col, F.when(F.col("_found").isNotNull(), masked).otherwise(text))
+    if length_col in docs.columns:
+        kind = docs.schema[length_col].dataType
+        out = out.withColumn(length_col, F.when(F.col("_found").isNotNull(), F.length(text_col).cast(kind)).otherwise(F.col(length_col)))
+    return out.select(*docs.columns)
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets found in every document."""
     return find_secrets(spark.read.parquet(f"{data_dir}/documents.parquet"))
