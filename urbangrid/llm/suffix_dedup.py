@@ -37,8 +37,8 @@ COMMON = 4096
 BUCKET_BYTES = 2 << 20
 
 SNIPPETS_SCHEMA = ("bucket int, block int, first_ids binary, lengths binary, snippets binary, "
-                   "places binary")
-ANSWERS_SCHEMA = "block int, windows binary, marks binary, places binary"
+                   "n_places long, places binary")
+ANSWERS_SCHEMA = "block int, windows binary, marks binary, n_places long, places binary"
 RESULT_SCHEMA = ("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
                  "kept binary")
 
@@ -67,32 +67,37 @@ def equal_strings(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     The text is read as a circle, so it has as many suffixes as bytes.
     """
     n = len(text)
-    # Suffix order by the first bytes, doubling the compared length until it covers `length`.
-    padded = np.append(text, text[:8])
-    key = np.ndarray((n,), ">u8", padded, 0, (1,)).astype(np.uint64)
+    # Suffix order by the first 8 bytes; then the compared length doubles until it covers `length`,
+    # and each time only suffixes that still equal a neighbour are sorted again within their group.
+    key = np.ndarray((n,), ">u8", np.append(text, text[:8]), 0, (1,)).astype(np.uint64)
+    order = np.argsort(key)
+    key = key[order]
+    begins = np.append(True, key[1:] != key[:-1])
     reach = 8
-    while True:
-        order = np.argsort(key, kind="stable")
-        s = key[order]
-        if reach > length:
-            break
-        new = np.append(False, s[1:] != s[:-1])
+    while reach <= length:
+        first = np.flatnonzero(begins)
         rank = np.empty(n, np.uint64)
-        rank[order] = np.cumsum(new)
-        key = (rank << np.uint64(32)) | np.roll(rank, -reach)
+        rank[order] = np.repeat(first, np.diff(np.append(first, n)))
+        tied = np.flatnonzero(~(begins & np.append(begins[1:], True)))
+        part = order[tied]
+        key = (rank[part] << np.uint64(32)) | rank[(part + reach) % n]
+        again = np.argsort(key)
+        order[tied] = part[again]
+        key = key[again]
+        begins[tied] = np.append(True, key[1:] != key[:-1])[:len(tied)]
         reach *= 2
     before = text[order - 1]  # the transform: the byte before each suffix, cyclic
-    by_byte = np.argsort(before, kind="stable").astype(np.int32)
-    b = before[by_byte]
-    begins = np.append(True, b[1:] != b[:-1])  # groups by the first byte
+    by_byte = np.argsort(before, kind="stable")
+    before = before[by_byte]
+    begins = np.append(True, before[1:] != before[:-1])  # groups by the first byte
+    open_ = np.flatnonzero(~begins)
+    here, left = by_byte[open_], by_byte[open_ - 1]
     for _ in range(1, length):
         group = np.cumsum(begins, dtype=np.int32)
-        open_ = np.flatnonzero(~begins)
         # A group extended by one byte to the left begins where that byte first occurs in it.
-        split = open_[group[by_byte[open_]] != group[by_byte[open_ - 1]]]
-        if not len(open_):
-            break
-        begins[split] = True
+        split = group[here] != group[left]
+        begins[open_[split]] = True
+        open_, here, left = open_[~split], here[~split], left[~split]
     return order, np.flatnonzero(begins)
 
 
@@ -145,11 +150,12 @@ def _emit_snippets(length: int, buckets: int):
             np.minimum.at(least, places["snippet"], owner[a:b])
             places["first"] = owner[a:b] == least[places["snippet"]]
             rows.append({"bucket": int(bucket[a]), "block": key[0].as_py(), "first_ids": least.tobytes(),
-                         "lengths": np.fromiter(map(len, seen), np.int64).tobytes(), "snippets": b"".join(seen),
-                         "places": places.tobytes()})
+                         "lengths": np.fromiter(map(len, seen), np.int64).tobytes(),
+                         "snippets": pa.compress(b"".join(seen), "zstd", asbytes=True), "n_places": b - a,
+                         "places": pa.compress(places.tobytes(), "zstd", asbytes=True)})
         return pa.Table.from_pylist(rows, pa.schema([
             ("bucket", pa.int32()), ("block", pa.int32()), ("first_ids", pa.binary()), ("lengths", pa.binary()),
-            ("snippets", pa.binary()), ("places", pa.binary())]))
+            ("snippets", pa.binary()), ("n_places", pa.int64()), ("places", pa.binary())]))
 
     return run
 
@@ -162,7 +168,7 @@ def _mark_later(length: int):
         which, ids = [], []
         for row in table.select(["first_ids", "lengths", "snippets"]).to_pylist():
             ends = np.cumsum(np.frombuffer(row["lengths"], np.int64)).tolist()
-            s = row["snippets"]
+            s = pa.decompress(row["snippets"], ends[-1], "zstd", asbytes=True)
             which.append(np.fromiter((seen.setdefault(s[a:b], len(seen)) for a, b in zip([0, *ends], ends)), np.int64))
             ids.append(np.frombuffer(row["first_ids"], np.int64))
         all_ids, all_which = np.concatenate(ids), np.concatenate(which)
@@ -188,7 +194,7 @@ def _mark_later(length: int):
             marks.append(np.packbits(smallest[of] < np.repeat(own, n)).tobytes())
             counts.append(n.tobytes())
         return pa.table({"block": table["block"], "windows": pa.array(counts, pa.binary()),
-                         "marks": pa.array(marks, pa.binary()), "places": table["places"]})
+                         "marks": pa.array(marks, pa.binary()), "n_places": table["n_places"], "places": table["places"]})
 
     return run
 
@@ -201,7 +207,7 @@ def _cut(length: int):
         for row in answers.to_pylist():
             n = np.frombuffer(row["windows"], np.int64)
             marks = np.unpackbits(np.frombuffer(row["marks"], np.uint8), count=int(n.sum())).astype(bool)
-            places = np.frombuffer(row["places"], PLACE)
+            places = np.frombuffer(pa.decompress(row["places"], row["n_places"] * PLACE.itemsize, "zstd", asbytes=True), PLACE)
             size = n[places["snippet"]]
             total = np.append(0, np.cumsum(size))
             step = np.arange(total[-1]) - np.repeat(total[:-1], size)
