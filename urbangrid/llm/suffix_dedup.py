@@ -35,6 +35,7 @@ GRAM = 16
 #: Snippets of a gram that occurs more often than this are spread string by string.
 COMMON = 4096
 BUCKET_BYTES = 2 << 20
+STARTS_AT_ONCE = 1 << 17
 
 SNIPPETS_SCHEMA = ("bucket int, block int, first_ids binary, lengths binary, snippets binary, "
                    "n_places long, places binary")
@@ -51,11 +52,14 @@ def _gram_runs(data: np.ndarray, ends: np.ndarray, length: int):
     if n < 1:
         none = np.zeros(0, np.int64)
         return np.zeros(0, np.uint64), none, none
-    words = np.ndarray((len(data) - 7,), "<u8", data, 0, (1,)).copy()
-    h = words[:-8] * np.uint64(0x9E3779B97F4A7C15)
-    h ^= h >> np.uint64(31)
-    h += words[8:]
-    smallest = B.sliding_min(B.mix(h), length - GRAM + 1)
+    smallest = np.empty(n, np.uint64)
+    for a in range(0, n, STARTS_AT_ONCE):  # small steps stay in the processor's cache
+        part = data[a:a + STARTS_AT_ONCE + length - 1]
+        words = np.ndarray((len(part) - 7,), "<u8", part, 0, (1,)).copy()
+        h = words[:-8] * np.uint64(0x9E3779B97F4A7C15)
+        h ^= h >> np.uint64(31)
+        h += words[8:]
+        smallest[a:a + STARTS_AT_ONCE] = B.sliding_min(B.mix(h), length - GRAM + 1)
     # Strings never cross documents, so neither do the runs.
     first, last = B.runs(smallest, B.whole_windows(ends, length, n))
     return smallest[first], first, last
