@@ -286,25 +286,16 @@ def test_within_region_filter(spark):
     assert sorted(r.k for r in got) == [1, 1] and got[0].__fields__ == ["k", "x", "y"]
 
 
-def test_nest_ordered_bounded_rows_keep_every_item(spark):
+def test_nest_ordered_keeps_every_row(spark):
     from urbangrid.operators.nesting import nest_ordered, unnest
     rnd = random.Random(2)
-    rows = [(rnd.choice(["a", "b", None, "hot"]) if i % 3 else "hot", f"n{rnd.randint(0, 40):03d}",
-             dt.datetime(2020, 1, 1) + dt.timedelta(minutes=rnd.randint(0, 500))) for i in range(600)]
-    rows += [rows[0], rows[1]]  # repeats are kept
-    df = spark.createDataFrame(rows, "k string, nn string, ts timestamp")
-    for cap in (5, 10_000):
-        got = nest_ordered(df, "k", ["nn", "ts"], ["ts", "nn"], "items", "n", max_items=cap).collect()
-        assert all(len(r["items"]) <= cap for r in got)
-        by_key = {}
-        for r in got:
-            by_key.setdefault(r.k, []).append(r)
-        for k, parts in by_key.items():
-            want = sorted(((ts, nn) for kk, nn, ts in rows if kk == k))
-            flat = sorted(((p["items"][0].ts, p["items"][0].nn), p) for p in parts)
-            joined = [(i.ts, i.nn) for _, p in sorted(flat, key=lambda x: x[0]) for i in p["items"]]
-            assert joined == want and all(p.n == len(want) for p in parts)
-        if cap == 10_000:
-            assert len(got) == 4
-        back = unnest(nest_ordered(df, "k", ["nn", "ts"], ["ts", "nn"], "items", "n", max_items=cap), "items", ["k"])
-        assert back.count() == len(rows)
+    start = dt.datetime(2020, 1, 1)
+    rows = [(rnd.choice(["a", "b", None]), rnd.choice([None, start + dt.timedelta(minutes=rnd.randint(0, 9))]),
+             f"n{rnd.randint(0, 5)}") for _ in range(90)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp, nn string")
+    nested = nest_ordered(df, "k", ["ts", "nn"], "items", "n")
+    for r in nested.collect():
+        want = sorted(((ts, nn) for k, ts, nn in rows if k == r.k), key=lambda x: (x[0] is not None, x[0] or start, x[1]))
+        assert [(i.ts, i.nn) for i in r["items"]] == want and r.n == len(want)
+    back = [tuple(r) for r in unnest(nested, "items", ["k"]).collect()]
+    assert sorted(map(str, back)) == sorted(map(str, rows))

@@ -5,6 +5,7 @@ import math
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from urbangrid.plans import cells, requests, wind
@@ -149,3 +150,36 @@ def test_mixed_polygon_and_multipolygon_collection(spark, tmp_path):
     assert len(got[1]) == 1 and got[1][0][0][1] == [1.0, 0.0]
     assert len(got[2]) == 2 and got[2][1][0][2] == [6.0, 6.0]
     assert got[3] is None
+
+
+def _versions(spark, rows, file):
+    """Made-up request versions (number, completion day or None) with their stored position."""
+    import datetime as dt
+
+    from urbangrid.schemas import REQUESTS
+    day = lambda d: d and dt.datetime(2020, 1, d)
+    values = [{f.name: None for f in REQUESTS} | {"notification_number": n, "creation_timestamp": day(1), "completion_timestamp": day(d)}
+              for n, d in rows]
+    df = spark.createDataFrame([tuple(v[f.name] for f in REQUESTS) for v in values], REQUESTS).coalesce(1)
+    return df.selectExpr("*", f"'{file}' as _src_file", "monotonically_increasing_id() as _src_row")
+
+
+def test_state_survives_replays_and_later_runs(spark, tmp_path):
+    root = f"{tmp_path}/state"
+    assert requests.read_current_state(spark, root) is None
+    state = lambda: sorted((r.notification_number, r.completion_timestamp and r.completion_timestamp.day)
+                           for r in requests.read_current_state(spark, root).collect())
+    requests.upsert_state(spark, _versions(spark, [("a", 5), ("b", None)], "f0"), root, 0)
+    losing = _versions(spark, [("a", None)], "f1")
+    for _ in range(2):
+        requests.upsert_state(spark, losing, root, 1)
+        assert state() == [("a", 5), ("b", None)]
+    requests.upsert_state(spark, _versions(spark, [("b", 9), ("c", None)], "f2"), root, 2)
+    assert state() == [("a", 5), ("b", 9), ("c", None)]
+
+
+def test_failed_state_read_is_not_taken_for_an_empty_table(spark, tmp_path):
+    (tmp_path / "state" / "batch=0").mkdir(parents=True)
+    (tmp_path / "state" / "batch=0" / "part-0.parquet").write_text("damaged on purpose for this test")
+    with pytest.raises(Exception):
+        requests.read_current_state(spark, f"{tmp_path}/state").collect()

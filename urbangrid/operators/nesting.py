@@ -1,66 +1,33 @@
-"""Nest the rows of each key into ordered arrays, and unnest them again, in bounded rows.
+"""Nest the rows of each key into one ordered array, and unnest them again.
 
-Keys with at most ``max_items`` rows become one row holding all their items, sorted.
-Larger keys are range-partitioned on (key, order columns), sorted inside partitions and
-cut into consecutive arrays of at most ``max_items``, so a key holding a third of the
-table is spread over many tasks and rows; every row is kept, and concatenating a key's
-arrays in (key, first item) order gives the whole ordered list.
+For keys whose groups are small by nature, such as the versions of one request. A key that
+can hold a share of the whole table belongs in a sorted table instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Most items one nested row holds.
-DEFAULT_MAX_ITEMS = 1_000_000
+
+def nest_ordered(df: DataFrame, key: str, items: list[str], out: str = "items", count_col: str = "item_count") -> DataFrame:
+    """One row per key: ``count_col`` and ``out``, an array of structs of ``items`` sorted by them, nulls first."""
+    return df.groupBy(key).agg(F.count("*").alias(count_col),
+                               F.array_sort(F.collect_list(F.struct(*items)), _compare(items)).alias(out))
 
 
-def nest_ordered(df: DataFrame, key: str, items: list[str], order: list[str], out: str = "items",
-                 count_col: str = "item_count", max_items: int = DEFAULT_MAX_ITEMS) -> DataFrame:
-    """One row per key (per bounded chunk for large keys): key, count_col (the key's total rows),
-    out (array<struct<items...>> sorted by ``order`` ascending, nulls first)."""
-    counts = df.groupBy(key).agg(F.count("*").alias("__n"))
-    small_keys = counts.where(F.col("__n") <= max_items).select(F.col(key).alias("__k"), "__n")
-    big_keys = counts.where(F.col("__n") > max_items).select(F.col(key).alias("__k"), "__n")
-    sort_key = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in items if c not in order])
-    item = F.struct(*[F.col(c) for c in items])
-    small = (df.join(small_keys, df[key].eqNullSafe(small_keys["__k"]), "left_semi")
-             .groupBy(key).agg(F.array_sort(F.collect_list(F.struct(sort_key.alias("k"), item.alias("v")))).alias(
-                 "__s"))
-             .select(key, F.transform("__s", lambda e: e["v"]).alias(out)))
-    small = small.join(small_keys, small[key].eqNullSafe(small_keys["__k"]), "inner").select(
-        key, F.col("__n").alias(count_col), out)
-    big_rows = df.join(big_keys, df[key].eqNullSafe(big_keys["__k"]), "left_semi")
-    item_type = T.StructType([df.schema[c] for c in items])
-    schema = T.StructType([df.schema[key], T.StructField(out, T.ArrayType(item_type))])
+def _compare(items: list[str]):
+    """Order of two structs by their fields, with nulls first."""
 
-    def chunk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Rows arrive sorted by key inside the partition; a chunk ends at a key change or
-        # when it is full. Missing keys (NULL) form a key of their own.
-        start = object()
-        cur_key, buf, rows = start, [], []
-        for pdf in batches:
-            for rec in pdf.to_dict("records"):
-                k = None if pd.isna(rec[key]) else rec[key]
-                if cur_key is start or k != cur_key or len(buf) >= max_items:
-                    if buf:
-                        rows.append({key: cur_key, out: buf})
-                    cur_key, buf = k, []
-                buf.append({c: (None if pd.isna(rec[c]) else rec[c]) for c in items})
-        if buf:
-            rows.append({key: cur_key, out: buf})
-        yield pd.DataFrame(rows, columns=[key, out])
+    def order(a, b):
+        out = F.lit(0)
+        for c in reversed(items):
+            x, y = a[c], b[c]
+            out = (F.when(x.eqNullSafe(y), out).when(x.isNull(), -1).when(y.isNull(), 1)
+                   .when(x < y, -1).otherwise(1))
+        return out
 
-    big = (big_rows.repartitionByRange(F.col(key), *[F.col(c) for c in order])
-           .sortWithinPartitions(key, *order).select(key, *items).mapInPandas(chunk, schema))
-    big = big.join(big_keys, big[key].eqNullSafe(big_keys["__k"]), "inner").select(
-        key, F.col("__n").alias(count_col), out)
-    return small.unionByName(big)
+    return order
 
 
 def unnest(df: DataFrame, col: str, keep: list[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from urbangrid.session import require_checkpoint_dir
 
 
 def bounded_travel_times(sources: DataFrame, edges: DataFrame, limit: int,
-                         nodes: DataFrame | None = None, max_rounds: int | None = None) -> DataFrame:
+                         nodes: DataFrame | None = None) -> DataFrame:
     """Least cost from each source to every node within ``limit``.
 
     sources: (source, node) start rows, cost 0. edges: (src, dst, cost) with cost >= 1.
@@ -42,10 +42,7 @@ def bounded_travel_times(sources: DataFrame, edges: DataFrame, limit: int,
     # cost per (source, node) is their minimum, so no round rewrites the whole state.
     pieces = [start]
     frontier = start
-    rounds = 0
-    cap = max_rounds if max_rounds is not None else limit + 1
-    while rounds < cap:
-        rounds += 1
+    while True:  # ends when nothing improves
         cand = (frontier.join(e, frontier["node"] == e["src"])
                 .select("source", F.col("dst").alias("node"), (F.col("cost") + F.col("w")).alias("cost"))
                 .where(F.col("cost") <= limit)

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from urbangrid.operators.sizing import broadcast_counted
 from urbangrid.functions import geo
 from urbangrid.functions.pseudonym import pseudonym
 from urbangrid.functions.timeparts import duration_seconds, floor_hours, hours_half_even
@@ -54,7 +55,7 @@ def anonymise(events: DataFrame, bucket_wind: DataFrame | None, bucket_hours: in
     if bucket_wind is None:
         e = e.withColumns({"wind_speed_m_sec": F.lit(None).cast("double"), "wind_dir_deg": F.lit(None).cast("double")})
     else:
-        w = bucket_wind.select(F.col("bucket_start").alias("__b"), "wind_dir_deg", "wind_speed_m_sec")
+        w = broadcast_counted(bucket_wind.select(F.col("bucket_start").alias("__b"), "wind_dir_deg", "wind_speed_m_sec"))
         e = e.join(w, e["creation_timestamp_6h"] == w["__b"], "left")
     return e.select(*ANONYMISED_COLUMNS)
 

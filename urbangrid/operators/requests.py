@@ -83,7 +83,7 @@ def quality_profile(df: DataFrame, group: str = "directorate") -> DataFrame:
         F.count_if(F.col("completion_timestamp").isNull()).cast("long").alias("open_requests"),
         F.count_if(F.col("completion_timestamp") < F.col("creation_timestamp")).cast("long").alias(
             "negative_durations"),
-        F.count_if(sub.isNull() | (F.trim(sub) == "")).cast("long").alias("null_suburb"))
+        F.count_if(sub.isNull() | sub.rlike(r"(?U)^\s*$")).cast("long").alias("null_suburb"))
 
 
 def open_at(state: DataFrame, as_of: Column, group: str = "directorate") -> DataFrame:

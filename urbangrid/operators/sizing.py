@@ -19,6 +19,11 @@ def broadcast_if_small(df: DataFrame, estimated_bytes: int,
     return F.broadcast(df) if estimated_bytes <= limit else df
 
 
+def broadcast_counted(df: DataFrame, row_bytes: int = 200, limit: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Count the rows of a side that is cheap to read, and broadcast it if they fit under ``limit``."""
+    return broadcast_if_small(df, df.count() * row_bytes, limit)
+
+
 def measure(df: DataFrame, *exprs) -> list:
     """Run one small aggregate and return its single row as a list."""
     row = df.agg(*exprs).collect()[0]

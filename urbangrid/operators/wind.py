@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from urbangrid.operators.sizing import broadcast_counted
 from urbangrid.functions.timeparts import floor_hours, parse_day_first, parse_decimal
 
 # Header text of the first column of a data sheet, the header row, and the station suffixes.
@@ -117,9 +118,9 @@ def hourly_join(events: DataFrame, series: DataFrame, ts: str = "creation_timest
     """Add the event's hour and every reading of exactly that hour (none: one row of NULLs).
 
     Not an as-of join: a missing hour never borrows a neighbour. The series is one row
-    per station hour, so adaptive execution broadcasts it; the events are never shuffled.
+    per station hour; it is counted and broadcast if small, so that the events are not shuffled.
     """
-    s = series.select(F.col("date_time").alias("__h"), "wind_dir_deg", "wind_speed_m_sec")
+    s = broadcast_counted(series.select(F.col("date_time").alias("__h"), "wind_dir_deg", "wind_speed_m_sec"))
     e = events.withColumn(hour_col, floor_hours(ts, 1))
     return e.join(s, e[hour_col] == s["__h"], "left").drop("__h")
 

@@ -15,6 +15,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from urbangrid.operators.sizing import broadcast_counted
 from urbangrid.functions import geo
 from urbangrid.operators.nearest import nearest
 from urbangrid.operators.paths import bounded_travel_times
@@ -97,6 +98,7 @@ def catchment_requests(reqs: DataFrame, subs: DataFrame, nodes: DataFrame, edges
                        name: str = DEFAULT_SUBURB, limit: int = DEFAULT_LIMIT_SECONDS) -> DataFrame:
     """Request rows (columns unchanged, repeats kept) whose nearest node is reached within limit."""
     reached = travel_times(subs, nodes, edges, limit, name).select(F.col("node").alias("__node"))
+    reached = broadcast_counted(reached.checkpoint())
     cols = reqs.columns
     df = with_nearest_node(reqs.where(geo.is_located()), nodes, "__node", "__dist")
     return df.join(reached, "__node", "left_semi").select(*cols)
@@ -153,6 +155,7 @@ def requests_in_touched_suburbs(spark: SparkSession, data_dir: str, name: str =
     sub = catchment_subsample(spark, data_dir, name, limit)
     touched = sub.where(F.col("official_suburb").isNotNull()).select(
         F.col("official_suburb").alias("__s")).distinct()
+    touched = broadcast_counted(touched.checkpoint())
     return reqs.join(touched, reqs["official_suburb"] == touched["__s"], "left_semi").select(*REQUEST_COLUMNS)
 
 

@@ -86,6 +86,7 @@ def run_extract_hex_layer(spark: SparkSession, input_path: str, output_path: str
     lines = features_to_geojson_lines(cells).observe(obs, F.count(F.lit(1)).alias("n"))
     lines.write.mode("overwrite").text(output_path)
     n = obs.get["n"]
+    log_reconciliation(reconcile_features(feats))
     log.info("extracted %d features at resolution %d in %.3f s", n, resolution, time.time() - start)
     return n
 
@@ -107,8 +108,11 @@ def reconcile_keys(left: DataFrame, right: DataFrame, key: str = "key") -> DataF
 
 
 def reconcile_hex_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile_features(tables.hex_features(spark, data_dir))
+
+
+def reconcile_features(feats: DataFrame) -> DataFrame:
     """Resolution-8 indexes against the parents of the resolution-9 indexes."""
-    feats = tables.hex_features(spark, data_dir)
     res8 = feats.where(F.col("properties.resolution") == 8).select(F.col("properties.index").alias("key"))
     parents = feats.where(F.col("properties.resolution") == 9).select(
         h3_parent(F.col("properties.index"), 8).alias("key"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from urbangrid.operators import requests as rq
 from urbangrid.schemas import REQUEST_COLUMNS, REQUESTS
+from urbangrid.session import path_exists
 from urbangrid.sources import tables
 
 log = logging.getLogger(__name__)
@@ -107,36 +108,34 @@ def latest_request_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return rq.latest_per_key(df, order=[F.col("_src_file"), F.col("_src_row")])
 
 
+#: What decides between two versions that are both open or both closed: arrival.
+STATE_ORDER = ["_batch", "_src_file", "_src_row"]
+
+
 def read_current_state(spark: SparkSession, target_root: str) -> DataFrame | None:
-    """The newest version of a keyed state table written by :func:`upsert_state`, or None."""
-    try:
-        versions = spark.read.parquet(target_root)
-    except Exception:  # no version written yet
+    """The current record of every key over all batches of :func:`upsert_state`, or None before the first."""
+    if not path_exists(spark, target_root):
         return None
-    top = versions.agg(F.max("version")).collect()[0][0]
-    return versions.where(F.col("version") == top).drop("version")
+    winners = spark.read.parquet(target_root).withColumn("_batch", F.col("batch").cast("long")).drop("batch")
+    return rq.merge_latest(winners.limit(0), winners, STATE_ORDER)
 
 
 def upsert_state(spark: SparkSession, batch: DataFrame, target_root: str, batch_id: int) -> int:
-    """Merge a batch of request versions into the keyed state table and write a new version.
+    """Add a batch of request versions to the keyed state table.
 
-    ``batch`` has the request columns plus its stored position (_src_file, _src_row). Rows
-    carry (batch id, position) so later arrivals win ties; a closed version is never
-    replaced by an open one. Versions are appended as partitions, so readers of the
-    previous version are never disturbed; a replayed batch yields identical content.
+    ``batch`` has the request columns plus its stored position (_src_file, _src_row). Only the
+    batch's best version of each key is written, to a folder of the batch's own, and the
+    batches are merged when the state is read: a closed version is never replaced by an open
+    one, and otherwise the later batch and position wins. A replayed batch replaces its
+    folder, so it changes nothing; every new batch needs a new ``batch_id``.
     """
-    order = ["_batch", "_src_file", "_src_row"]
-    b = batch.withColumn("_batch", F.lit(batch_id).cast("long")).select(*REQUEST_COLUMNS, *order)
-    current = read_current_state(spark, target_root)
-    if current is not None and current.where(F.col("_batch") == batch_id).limit(1).count() > 0:
-        return batch_id
-    merged = rq.merge_latest(current if current is not None else b.limit(0), b, order)
-    merged.withColumn("version", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
-        "version").parquet(target_root)
+    versions = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
+    rq.merge_latest(versions.limit(0), versions, STATE_ORDER).drop("_batch").write.mode("overwrite").parquet(
+        f"{target_root}/batch={batch_id}")
     return batch_id
 
 
-def run_latest_state_upsert(spark: SparkSession, data_dir: str, target_root: str, batch_id: int = 0) -> None:
+def run_latest_state_upsert(spark: SparkSession, data_dir: str, target_root: str, batch_id: int) -> None:
     """Job: upsert the table's rows into the keyed current-state table."""
     df = tables.read_table_ordered(spark, data_dir, "service_requests")
     upsert_state(spark, df, target_root, batch_id)

@@ -16,7 +16,7 @@ def _rings_with_role(region: Column) -> Column:
     """array<struct<ring, outer>> over every ring of every part."""
     return F.flatten(F.transform(region, lambda p: F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(p), F.lit(1))),
-        lambda k: F.struct(p[k - 1].alias("ring"), (k == 1).alias("outer")))))
+        lambda k: F.struct(F.get(p, k - 1).alias("ring"), (k == 1).alias("outer")))))
 
 
 def region_moments(region: Column) -> Column:
@@ -56,17 +56,6 @@ def centroids(subs: DataFrame) -> DataFrame:
                     *centroid_columns(F.col("m.area"), F.col("m.mx"), F.col("m.my")))
 
 
-def named_region_centroids(subs: DataFrame, name: str | None = None) -> DataFrame:
-    """Centroid of all records sharing a name, taken together: suburb_name, area_m2,
-    centroid_lon, centroid_lat (null for a zero-area region)."""
-    if name is not None:
-        subs = subs.where(F.col("suburb_name") == name)
-    m = subs.select("suburb_name", region_moments(F.col("geometry")).alias("m"))
-    g = m.groupBy("suburb_name").agg(F.sum("m.area").alias("area"), F.sum("m.mx").alias("mx"),
-                                     F.sum("m.my").alias("my"))
-    return g.select("suburb_name", F.col("area").alias("area_m2"),
-                    *centroid_columns(F.col("area"), F.col("mx"), F.col("my")))
-
 
 def suburb_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return centroids(tables.suburbs(spark, data_dir))

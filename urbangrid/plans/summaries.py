@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from urbangrid.functions.text import CHART_LABEL_REPLACEMENTS, MAP_LABEL_REPLACEMENTS, replace_all
 from urbangrid.functions.timeparts import duration_seconds, floor_hours, hours_half_even
+from urbangrid.operators.nesting import nest_ordered
+from urbangrid.operators.sizing import broadcast_counted
 from urbangrid.operators import summary
 from urbangrid.operators import wind as wind_ops
 from urbangrid.plans.cells import assign_cells
 from urbangrid.plans.hexlayer import resolution_cells
 from urbangrid.plans.wind import DEFAULT_STATION, station_wind_series
+from urbangrid.session import ensure_local_checkpoint_dir
 from urbangrid.sources import tables
 
 # Reference SQL (DuckDB) over a table named service_requests.
@@ -155,7 +158,8 @@ def directorate_duration_outliers(spark: SparkSession, data_dir: str) -> DataFra
     rows = reqs.select("notification_number", replace_all(F.col("directorate"), CHART_LABEL_REPLACEMENTS).alias(
         "directorate"), h.alias("duration_hours")).where(F.col("duration_hours") > 0)
     stats = duration_boxstats(reqs.select("directorate", h.alias("duration_hours")), "duration_hours")
-    wh = stats.select(F.col("directorate").alias("__d"), "lower_whisker", "upper_whisker")
+    ensure_local_checkpoint_dir(spark)
+    wh = broadcast_counted(stats.select(F.col("directorate").alias("__d"), "lower_whisker", "upper_whisker").checkpoint())
     rows = rows.withColumn("log_duration", F.log(F.col("duration_hours").cast("double")))
     j = rows.join(wh, rows["directorate"].eqNullSafe(wh["__d"]), "inner")
     side = F.when(F.col("log_duration") < F.col("lower_whisker"), F.lit("low")).when(
@@ -175,12 +179,7 @@ def approx_directorate_duration_quantiles(spark: SparkSession, data_dir: str) ->
     return g.select("directorate", "n", *[F.col("q")[i].cast("long").alias(nm) for i, nm in enumerate(names)])
 
 
-def nest_requests_per_cell(spark: SparkSession, data_dir: str, max_items: int = 1_000_000) -> DataFrame:
-    """Per cell value ('0' and null included): its request count and its (number, creation)
-    pairs sorted by creation then number; cells above ``max_items`` rows span several rows."""
-    from urbangrid.operators.nesting import nest_ordered
-
-    indexed, _ = _indexed(spark, data_dir)
-    rows = indexed.select("h3_level8_index", "notification_number", "creation_timestamp")
-    return nest_ordered(rows, "h3_level8_index", ["notification_number", "creation_timestamp"],
-                        ["creation_timestamp", "notification_number"], "requests", "request_count", max_items)
+def nest_request_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per notification number: its record count and the (creation, completion) pairs in order, the open version first."""
+    return nest_ordered(tables.requests(spark, data_dir), "notification_number",
+                        ["creation_timestamp", "completion_timestamp"], "versions", "version_count")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from urbangrid.operators.sizing import broadcast_counted
 from urbangrid.functions.timeparts import floor_hours
 from urbangrid.operators import wind
 from urbangrid.plans.catchment import DEFAULT_LIMIT_SECONDS, DEFAULT_SUBURB, catchment_subsample
@@ -139,6 +140,7 @@ def requests_without_wind(spark: SparkSession, data_dir: str, station: str = DEF
     series = station_wind_series(spark, data_dir, station)
     per_hour = series.groupBy(F.col("date_time").alias("__h")).agg(
         F.count_if(F.col("wind_dir_deg").isNotNull() | F.col("wind_speed_m_sec").isNotNull()).alias("usable"))
+    per_hour = broadcast_counted(per_hour)
     reqs = tables.requests(spark, data_dir).select("notification_number", "creation_timestamp")
     e = reqs.withColumn("creation_hour", floor_hours("creation_timestamp", 1))
     j = e.join(per_hour, e["creation_hour"] == per_hour["__h"], "left")

@@ -7,13 +7,14 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "urbangrid", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app: str = "urbangrid", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with UTC time, adaptive execution and the UI off."""
+    """Create or reuse a session with UTC time, adaptive execution and the UI off.
+
+    Master and shuffle partitions are those of spark-submit or the configuration unless given here.
+    """
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -22,6 +23,10 @@ def build_session(master: str = "local[*]", app: str = "urbangrid", shuffle_part
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in (extra or {}).items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
@@ -64,6 +69,12 @@ def ensure_local_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that Spark reads."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for tables a job writes itself."""
     import uuid

@@ -27,7 +27,7 @@ ORDER_BLOCK_ROWS = 1 << 20
 LATE_HOURS = 24
 
 
-def request_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def request_stream(spark: SparkSession, path: str, files_per_trigger: int = 1000) -> DataFrame:
     """Request files as a stream with the declared schema and each row's stored position."""
     return (spark.readStream.schema(REQUESTS).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
             .select(*REQUEST_COLUMNS, F.col("_metadata.file_path").alias("_src_file"),
@@ -131,26 +131,21 @@ def running_max_before(df: DataFrame, value: str, order: list[str], carry=None,
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str, hours: int = LATE_HOURS) -> DataFrame:
-    """Rows more than ``hours`` behind the latest creation time of every row stored before them."""
+    """Rows more than ``hours`` behind the latest creation time of every row stored before them.
+
+    Batches keep the stored position of each row, and lateness is worked out from it on
+    reading, so the result does not depend on the order in which files arrive.
+    """
     root = scratch_path(spark, "stream-late")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        try:
-            prior = spark.read.parquet(f"{root}/state").where(F.col("batch") < batch_id).agg(
-                F.max("max_creation")).collect()[0][0]
-        except Exception:  # first batch: no state yet
-            prior = None
-        carry = F.lit(prior).cast("timestamp") if prior is not None else None
-        b = batch.select("notification_number", "creation_timestamp", "_src_file", "_src_row")
-        b = running_max_before(b, "creation_timestamp", ["_src_file", "_src_row"], carry)
-        lag = F.unix_seconds(F.col("max_before")) - F.unix_seconds(F.col("creation_timestamp"))
-        late = b.where(lag > hours * 3600).select("notification_number", "creation_timestamp",
-                                                  lag.cast("long").alias("lag_seconds"))
-        write_batch(late, f"{root}/late", batch_id)
-        write_batch(batch.agg(F.max("creation_timestamp").alias("max_creation")), f"{root}/state", batch_id)
+        write_batch(batch.select("notification_number", "creation_timestamp", "_src_file", "_src_row"), f"{root}/rows", batch_id)
 
     run_stream(request_stream(spark, table_stream_path(data_dir)), f"{root}/_checkpoint", handle)
-    return read_batches(spark, f"{root}/late")
+    rows = running_max_before(read_batches(spark, f"{root}/rows"), "creation_timestamp", ["_src_file", "_src_row"])
+    lag = F.unix_seconds(F.col("max_before")) - F.unix_seconds(F.col("creation_timestamp"))
+    return rows.where(lag > hours * 3600).select("notification_number", "creation_timestamp",
+                                                 lag.cast("long").alias("lag_seconds"))
 
 
 def stream_wind_enrichment(spark: SparkSession, data_dir: str, station: str = DEFAULT_STATION) -> DataFrame:
