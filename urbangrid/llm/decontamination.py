@@ -13,14 +13,15 @@ benchmark windows, so only rows with a likely partner are joined, however large
 from __future__ import annotations
 
 import re
-import xxhash
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbangrid.llm import blocks as B
+from urbangrid.session import ensure_local_checkpoint_dir
 
 #: Units of measure and money that templates treat alike.
 UNITS = frozenset("km m cm mm mi miles feet inches kg g mg lb pounds l ml hours hour minutes seconds days years "
@@ -121,6 +122,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 5,
     minimum. Null texts and ids take no part; repeated rows give one pair; empty tables give
     none. An item shorter than a window is found only as a whole document.
     """
+    ensure_local_checkpoint_dir(docs.sparkSession)
     items = template_windows(benchmark.where(F.col(item_col).isNotNull()), window, item_col, item_text_col).select(
         F.col("id").alias("item_id"), F.col("place").alias("item_place"), "n_windows", "hash", F.col("slots").alias("item_slots")).distinct()
     marks = np.zeros(1 << filter_bits, bool)
@@ -129,7 +131,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 5,
     found = template_windows(docs.where(F.col(id_col).isNotNull()), window, id_col, text_col, marks).select(
         F.col("id").alias("doc_id"), "hash", "slots")
     matched = found.join(items, "hash").groupBy("doc_id", "item_id", "item_place", "n_windows", "item_slots", "slots").agg(
-        F.count("*").alias("times"))
+        F.count("*").alias("times")).checkpoint()  # used twice below; the documents are read once
     shares = matched.groupBy("doc_id", "item_id").agg(
         (F.count_distinct("item_place") / F.max("n_windows")).alias("share")).where(F.col("share") >= min_share)
     pairs = matched.select("doc_id", "item_id", F.explode(F.arrays_zip("item_slots", "slots")).alias("slot"))
