@@ -23,6 +23,8 @@ from urbangrid.llm import blocks as B
 
 RESULT_SCHEMA = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string"
 
+SLICES_AT_ONCE = 1 << 16
+
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
 
@@ -38,10 +40,15 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 def _sums(values: np.ndarray, first: np.ndarray, last: np.ndarray, base: int) -> np.ndarray:
-    """Polynomial hash of each slice of the values, whatever its place."""
-    total = np.append(np.uint64(0), np.cumsum(values * _powers(base, len(values))[:-1], dtype=np.uint64))
-    back = _powers(pow(base, -1, 1 << 64), len(values))
-    return B.mix((total[last] - total[first]) * back[first])
+    """Polynomial hash of each slice of the values, whatever its place; slices come in order."""
+    out = np.empty(len(first), np.uint64)
+    inverse = pow(base, -1, 1 << 64)
+    for i in range(0, len(first), SLICES_AT_ONCE):  # small steps stay in the processor's cache
+        a, b = first[i:i + SLICES_AT_ONCE], last[i:i + SLICES_AT_ONCE]
+        part = values[a[0]:b[-1]].astype(np.uint64) + np.uint64(1)
+        total = np.append(np.uint64(0), np.cumsum(part * _powers(base, len(part))[:-1], dtype=np.uint64))
+        out[i:i + SLICES_AT_ONCE] = (total[b - a[0]] - total[a - a[0]]) * _powers(inverse, len(part))[a - a[0]]
+    return B.mix(out)
 
 
 def words_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,7 +84,7 @@ def _windows(table: pa.Table, levels: list[int], level: int):
     final = level == len(levels) - 1
     hashes = []
     for base in _BASES if final else _BASES[:1]:
-        w = _sums(data.astype(np.uint64) + np.uint64(1), first, last, base)
+        w = _sums(data, first, last, base)
         at = np.arange(max(0, len(w) - size + 1))
         hashes.append(_sums(w, at, at + size, base))
     keys = np.stack(hashes, axis=1) if final else B.sliding_min(hashes[0], length - size + 1) if n else np.zeros(0, np.uint64)
