@@ -29,14 +29,6 @@ def _c(x) -> Column:
     return x if isinstance(x, Column) else F.col(x)
 
 
-def lonlat_to_mercator(lon, lat) -> Column:
-    """struct<x, y> in spherical Web Mercator metres from degrees."""
-    lon, lat = _c(lon), _c(lat)
-    x = F.radians(lon) * F.lit(MERCATOR_RADIUS)
-    y = F.log(F.tan(F.lit(math.pi / 4) + F.radians(lat) / 2)) * F.lit(MERCATOR_RADIUS)
-    return F.struct(x.alias("x"), y.alias("y"))
-
-
 def mercator_x(lon) -> Column:
     return F.radians(_c(lon)) * F.lit(MERCATOR_RADIUS)
 
@@ -53,12 +45,6 @@ def mercator_lat(y) -> Column:
     return F.degrees(F.atan(F.sinh(_c(y) / F.lit(MERCATOR_RADIUS))))
 
 
-def mercator_to_lonlat(point) -> Column:
-    """struct<x = lon, y = lat> in degrees from a Web Mercator struct<x, y>."""
-    p = _c(point)
-    return F.struct(mercator_lon(p["x"]).alias("x"), mercator_lat(p["y"]).alias("y"))
-
-
 def _series():
     """Kruger series coefficients to fourth order in the third flattening n."""
     n = WGS84_F / (2 - WGS84_F)
@@ -89,50 +75,6 @@ def utm_central_meridian(zone: int) -> float:
     return -183.0 + 6.0 * zone
 
 
-def lonlat_to_utm(lon, lat, zone: int = 34, south: bool = True) -> Column:
-    """struct<x = easting, y = northing> in UTM metres (transverse Mercator, Kruger series)."""
-    n, big_a, alpha, _, _ = _series()
-    lon, lat = _c(lon), _c(lat)
-    phi = F.radians(lat)
-    lam = F.radians(lon - F.lit(utm_central_meridian(zone)))
-    k = 2 * math.sqrt(n) / (1 + n)
-    t = F.sinh(F.atanh(F.sin(phi)) - F.lit(k) * F.atanh(F.lit(k) * F.sin(phi)))
-    xi_p = F.atan(t / F.cos(lam))
-    eta_p = F.atanh(F.sin(lam) / F.sqrt(F.lit(1.0) + t * t))
-    xi = xi_p
-    eta = eta_p
-    for j, a in enumerate(alpha, start=1):
-        xi = xi + F.lit(a) * F.sin(F.lit(2.0 * j) * xi_p) * F.cosh(F.lit(2.0 * j) * eta_p)
-        eta = eta + F.lit(a) * F.cos(F.lit(2.0 * j) * xi_p) * F.sinh(F.lit(2.0 * j) * eta_p)
-    easting = F.lit(UTM_FALSE_EASTING) + F.lit(UTM_K0 * big_a) * eta
-    northing = F.lit(UTM_K0 * big_a) * xi
-    if south:
-        northing = northing + F.lit(UTM_FALSE_NORTHING_SOUTH)
-    return F.struct(easting.alias("x"), northing.alias("y"))
-
-
-def utm_to_lonlat(easting, northing, zone: int = 34, south: bool = True) -> Column:
-    """struct<x = lon, y = lat> in degrees from UTM easting and northing (inverse Kruger series)."""
-    n, big_a, _, beta, delta = _series()
-    e, nn = _c(easting), _c(northing)
-    if south:
-        nn = nn - F.lit(UTM_FALSE_NORTHING_SOUTH)
-    xi = nn / F.lit(UTM_K0 * big_a)
-    eta = (e - F.lit(UTM_FALSE_EASTING)) / F.lit(UTM_K0 * big_a)
-    xi_p = xi
-    eta_p = eta
-    for j, b in enumerate(beta, start=1):
-        xi_p = xi_p - F.lit(b) * F.sin(F.lit(2.0 * j) * xi) * F.cosh(F.lit(2.0 * j) * eta)
-        eta_p = eta_p - F.lit(b) * F.cos(F.lit(2.0 * j) * xi) * F.sinh(F.lit(2.0 * j) * eta)
-    chi = F.asin(F.sin(xi_p) / F.cosh(eta_p))
-    phi = chi
-    for j, d in enumerate(delta, start=1):
-        phi = phi + F.lit(d) * F.sin(F.lit(2.0 * j) * chi)
-    lam = F.atan2(F.sinh(eta_p), F.cos(xi_p))
-    lon = F.degrees(lam) + F.lit(utm_central_meridian(zone))
-    return F.struct(lon.alias("x"), F.degrees(phi).alias("y"))
-
-
 def snap_to_grid(value, size: float) -> Column:
     """Nearest multiple of ``size`` (exact halves to even), grid origin 0."""
     return F.bround(_c(value) / F.lit(float(size)), 0) * F.lit(float(size))

@@ -64,3 +64,19 @@ def small_classes(anon: DataFrame, k: int = 5, keys: list[str] | None = None) ->
     """Quasi-identifier values held by fewer than ``k`` rows, with their class size."""
     keys = keys or QUASI_IDENTIFIER
     return anon.groupBy(*keys).agg(F.count("*").alias("class_size")).where(F.col("class_size") < k)
+
+
+def suppress_rare(df: DataFrame, columns: list[str], id_col: str = "hash_id", other: str = "Other") -> DataFrame:
+    """Replace every value that only one request has, column by column, so that none identifies it.
+
+    Repeated rows of a request count once, and so do all rows without an id. Nulls stay null.
+    """
+    df = df.checkpoint()
+    values = df.select(F.coalesce(id_col, F.lit("")).alias("who"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns]))).where("value is not null")
+    rare = values.groupBy("column", "value").agg(F.min("who").alias("a"), F.max("who").alias("b")).where("a = b").checkpoint()
+    for c in columns:
+        single = broadcast_counted(rare.where(F.col("column") == c).select(F.col("value").alias("__rare")))
+        df = df.join(single, df[c] == single["__rare"], "left").withColumn(
+            c, F.when(F.col("__rare").isNotNull(), F.lit(other)).otherwise(F.col(c))).drop("__rare")
+    return df

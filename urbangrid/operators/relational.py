@@ -7,6 +7,7 @@ validation steps require; plain equality would report false differences.
 from __future__ import annotations
 
 import re
+import unicodedata
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -53,17 +54,26 @@ def union_all_by_name(*frames: DataFrame) -> DataFrame:
     return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), frames)
 
 
-def snake_case_names(names: list[str]) -> list[str]:
-    """Unique snake_case names: lower case, runs of other characters to one '_', repeats numbered."""
-    out, seen = [], {}
+def snake_case_names(names: list[str | None]) -> list[str]:
+    """Unique snake_case names, from left to right.
+
+    Accents are dropped, a capital after a lower-case letter starts a new word, and every run
+    of other characters becomes one underscore. A name without letters or digits is 'x', one
+    that starts with a digit gets an 'x' in front, and a taken name gets the first free number.
+    """
+    out, taken, following = [], set(), {}
     for n in names:
-        s = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", n or "")
-        s = re.sub(r"[^0-9a-zA-Z]+", "_", s).strip("_").lower() or "x"
+        s = "".join(c for c in unicodedata.normalize("NFD", n or "") if not unicodedata.combining(c))
+        s = re.sub(r"([a-z])([A-Z])", r"\1_\2", s).lower()
+        s = re.sub(r"[^a-z0-9]+", "_", s).strip("_") or "x"
         if s[0].isdigit():
             s = "x" + s
-        k = seen.get(s, 0) + 1
-        seen[s] = k
-        out.append(s if k == 1 else f"{s}_{k}")
+        name = s
+        while name in taken:
+            following[s] = following.get(s, 1) + 1
+            name = f"{s}_{following[s]}"
+        taken.add(name)
+        out.append(name)
     return out
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbangrid.functions.geo import coord_missing
@@ -95,6 +95,47 @@ def open_at(state: DataFrame, as_of: Column, group: str = "directorate") -> Data
         F.count("*").alias("open_requests"), F.min(c).alias("oldest_open"), F.avg(age_h).alias("mean_age_hours"))
 
 
+def daily_backlog(state: DataFrame, year: int, group: str = "directorate") -> DataFrame:
+    """Per group and UTC day of the year: requests opened, closed, and open at the day's end.
+
+    A request that was completed before it was created closes when it opens. Every group has
+    a row for every day. Requests without a creation time are not counted.
+    """
+    first, last = F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.make_date(F.lit(year), F.lit(12), F.lit(31))
+    c, d = F.col("creation_timestamp"), F.col("completion_timestamp")
+    day = lambda t: F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(86400 * 10 ** 6)).cast("int"))
+    times = F.array(F.struct(day(c).alias("at"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+                    F.struct(day(F.when(d.isNotNull(), F.greatest(c, d))).alias("at"), F.lit(0).alias("opened"), F.lit(1).alias("closed")))
+    moves = state.where(c.isNotNull()).select(F.col(group).alias("_group"), F.inline(times)).where(F.col("at") <= last)
+    per_day = moves.groupBy("_group", F.greatest("at", F.date_sub(first, 1)).alias("_day")).agg(
+        F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    days = state.select(group).distinct().select(group, F.explode(F.sequence(F.date_sub(first, 1), last)).alias("day"))
+    filled = days.join(per_day, days[group].eqNullSafe(per_day["_group"]) & (days["day"] == per_day["_day"]), "left")
+    opened, closed = F.coalesce("opened", F.lit(0)).cast("long"), F.coalesce("closed", F.lit(0)).cast("long")
+    so_far = Window.partitionBy(group).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return filled.select(group, "day", opened.alias("opened"), closed.alias("closed"),
+                         F.sum(opened - closed).over(so_far).alias("backlog")).where(F.col("day") >= first)
+
+
+def export_changes(earlier: DataFrame, later: DataFrame, key: str = "notification_number") -> DataFrame:
+    """Requests added, removed or changed between two exports that hold each number once.
+
+    Returns the key, ``change`` and ``changed_columns`` (in table order, empty unless changed).
+    Nulls equal nulls and NaN equals NaN; equal requests are left out.
+    """
+    columns = [c for c in REQUEST_COLUMNS if c != key]
+    a = earlier.select(F.col(key).alias("_a"), F.struct(*columns).alias("old"))
+    b = later.select(F.col(key).alias("_b"), F.struct(*columns).alias("new"))
+    both = a.join(b, F.col("_a").eqNullSafe(F.col("_b")), "full")
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in columns]))
+    added, removed = F.col("old").isNull(), F.col("new").isNull()
+    out = both.select(
+        F.when(added, F.col("_b")).otherwise(F.col("_a")).alias(key),
+        F.when(added, "added").when(removed, "removed").otherwise("changed").alias("change"),
+        F.when(added | removed, F.array().cast("array<string>")).otherwise(differing).alias("changed_columns"))
+    return out.where((F.col("change") != "changed") | (F.size("changed_columns") > 0))
+
+
 def shard_of(key: str = "notification_number", shards: int = 10) -> Column:
     """The key read as a decimal integer, modulo ``shards``; NULL when not all digits."""
     c = F.col(key)

@@ -9,9 +9,11 @@ stations of all workbooks are read in one pass.
 from __future__ import annotations
 
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from urbangrid.operators import relational
 from urbangrid.operators.sizing import broadcast_counted
 from urbangrid.functions.timeparts import floor_hours, parse_day_first, parse_decimal
 
@@ -22,10 +24,27 @@ DIR_SUFFIX = " Wind Dir V"
 SPEED_SUFFIX = " Wind Speed V"
 
 
+def header_rows(rows: DataFrame) -> DataFrame:
+    """The header row of every data sheet."""
+    return rows.where((F.col("row_number") == HEADER_ROW) & F.trim(F.get(F.col("cells"), 0)).startswith(TIME_HEADER))
+
+
+def column_names(rows: DataFrame) -> DataFrame:
+    """workbook, sheet, position (from 1), header and column_name of every column of the data sheets.
+
+    Names are unique within a sheet, so a sheet can be loaded as a table under them.
+    """
+    cloudpickle.register_pickle_by_value(relational)  # executors need not have the package
+    named = F.udf(relational.snake_case_names, "array<string>")
+    head = header_rows(rows).select("workbook", "sheet", "cells").distinct()
+    pairs = head.select("workbook", "sheet", F.posexplode(F.arrays_zip(F.col("cells").alias("header"), named("cells").alias("name"))))
+    return pairs.select("workbook", "sheet", (F.col("pos") + 1).alias("position"), F.col("col.header").alias("header"),
+                        F.col("col.name").alias("column_name"))
+
+
 def station_columns(rows: DataFrame) -> DataFrame:
     """workbook, sheet, station, dir_pos, speed_pos (1-based cell positions; null if absent)."""
-    head = rows.where((F.col("row_number") == HEADER_ROW) & F.trim(F.get(F.col("cells"), 0)).startswith(TIME_HEADER))
-    cells = head.select("workbook", "sheet", F.posexplode("cells").alias("pos", "text"))
+    cells = header_rows(rows).select("workbook", "sheet", F.posexplode("cells").alias("pos", "text"))
     is_dir = F.col("text").endswith(DIR_SUFFIX)
     is_speed = F.col("text").endswith(SPEED_SUFFIX)
     name = F.when(is_dir, F.trim(F.expr(f"substring(text, 1, length(text) - {len(DIR_SUFFIX)})"))).when(

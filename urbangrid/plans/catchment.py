@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from urbangrid.operators.sizing import broadcast_counted
 from urbangrid.functions import geo
+from urbangrid.functions import polygon as poly
+from urbangrid.operators import spatial_join as sj
 from urbangrid.operators.nearest import nearest
 from urbangrid.operators.paths import bounded_travel_times
 from urbangrid.operators.sizing import measure
@@ -180,12 +182,12 @@ def all_suburb_catchment_counts(spark: SparkSession, data_dir: str,
 
 
 def catchment_isochrone_region(spark: SparkSession, data_dir: str, name: str = DEFAULT_SUBURB,
-                               limit: int = DEFAULT_LIMIT_SECONDS, cells: int = 30) -> DataFrame:
+                               limit: int = DEFAULT_LIMIT_SECONDS, square: float = 100.0) -> DataFrame:
     """The catchment as one multi-part polygon: id, isomin, isomax, geometry (lon/lat squares).
 
-    A ``cells`` x ``cells`` grid over the reached nodes' extent is labelled by each
-    square's nearest road node; squares whose node is reached within the limit form the
-    region, one part per square.
+    Squares of ``square`` Mercator metres over the reached nodes' extent are labelled by the
+    road node nearest their centre; those whose node is reached within the limit form the
+    region, one part each.
     """
     subs, nodes, edges = _graph(spark, data_dir)
     tt = travel_times(subs, nodes, edges, limit, name)
@@ -196,25 +198,41 @@ def catchment_isochrone_region(spark: SparkSession, data_dir: str, name: str = D
         empty = F.array().cast("array<array<array<struct<x:double,y:double>>>>")
         return spark.range(1).select(F.lit(1).alias("id"), F.lit(0).alias("isomin"),
                                      F.lit(limit // 60).alias("isomax"), empty.alias("geometry"))
-    w, h = max(x1v - x0v, 1.0) / cells, max(y1v - y0v, 1.0) / cells
-    grid = spark.range(cells * cells).select(
-        (F.lit(x0v) + (F.col("id") % cells) * w).alias("sx0"),
-        (F.lit(y0v) + F.floor(F.col("id") / cells) * h).alias("sy0"),
-        F.lit(w).alias("w"), F.lit(h).alias("h"))
-    grid = grid.select("*", (F.col("sx0") + F.col("w") / 2).alias("cx"), (F.col("sy0") + F.col("h") / 2).alias("cy"))
+    i0, i1, j0, j1 = (int(v // square) for v in (x0v, x1v, y0v, y1v))
+    across = i1 - i0 + 1
+    grid = spark.range(across * (j1 - j0 + 1)).select(
+        (F.lit(i0) + F.col("id") % across).alias("i"), (F.lit(j0) + F.floor(F.col("id") / across)).alias("j"))
+    grid = grid.select("*", ((F.col("i") + 0.5) * square).alias("cx"), ((F.col("j") + 0.5) * square).alias("cy"))
     lab = nearest(grid, pts, F.col("cx"), F.col("cy"), "node", "__d")
     inside = lab.join(tt.select("node"), "node", "left_semi")
 
     def v(x, y):
         return F.struct(geo.mercator_lon(x).alias("x"), geo.mercator_lat(y).alias("y"))
 
-    x0, y0, x1, y1 = F.col("sx0"), F.col("sy0"), F.col("sx0") + F.col("w"), F.col("sy0") + F.col("h")
-    square = F.array(F.array(v(x0, y0), v(x1, y0), v(x1, y1), v(x0, y1), v(x0, y0)))
-    parts = inside.agg(F.collect_list(square).alias("geometry"))
+    x0, y0, x1, y1 = F.col("i") * square, F.col("j") * square, (F.col("i") + 1) * square, (F.col("j") + 1) * square
+    outline = F.array(F.array(v(x0, y0), v(x1, y0), v(x1, y1), v(x0, y1), v(x0, y0)))
+    parts = inside.agg(F.collect_list(outline).alias("geometry"))
     return parts.select(F.lit(1).alias("id"), F.lit(0).alias("isomin"), F.lit(limit // 60).alias("isomax"),
                         "geometry")
 
 
+def requests_in_region(reqs: DataFrame, region: DataFrame) -> DataFrame:
+    """Located requests inside a region given as rows of multi-part polygons in degrees; holes are outside."""
+    parts = region.select(F.explode("geometry").alias("part")).select(
+        F.monotonically_increasing_id().alias("id"), poly.rings_bbox(F.col("part")).alias("bbox"),
+        F.flatten(F.transform("part", poly.ring_edges)).alias("shape")).checkpoint()
+    if parts.isEmpty():
+        return reqs.limit(0)
+    size, nbytes = sj.plan_index(parts, F.size)
+    index = sj.grid_index(parts, "id", "shape", "bbox", size)
+    return sj.within(reqs.where(geo.is_located()), index, F.col("longitude"), F.col("latitude"), size, poly.inside_edges, nbytes)
+
+
+def requests_in_isochrone_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests inside the travel region's polygon, wherever their records place them."""
+    return requests_in_region(tables.requests(spark, data_dir), catchment_isochrone_region(spark, data_dir))
+
+
 def run_catchment_subsample(spark: SparkSession, data_dir: str, output_path: str | None = None,
                             name: str = DEFAULT_SUBURB, minutes: float = 1.0) -> DataFrame:
     """Job: select the catchment's requests, log the kept count and time, optionally write them."""

@@ -95,6 +95,34 @@ def assign_cells(requests: DataFrame, cells: DataFrame, out: str = "h3_level8_in
     return df.select(*cols, cell.alias(out))
 
 
+def index_new_export(requests: DataFrame, earlier: DataFrame, cells: DataFrame, out: str = "h3_level8_index") -> DataFrame:
+    """Every request row with its cell and ``carried_over``: whether an indexed row had it already.
+
+    A row takes over the cell of an earlier row with the same number and coordinates (nulls
+    equal nulls). Only the other rows go through the spatial join.
+    """
+    keys = ["notification_number", "latitude", "longitude"]
+    known = earlier.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(F.max(out).alias("__cell")).withColumn("__known", F.lit(True))
+    same = [requests[k].eqNullSafe(known[f"__{k}"]) for k in keys]
+    df = requests.join(known, same, "left").select(*requests.columns, "__cell", F.col("__known").isNotNull().alias("carried_over"))
+    df = df.withColumns({f"__{k}": F.col(k) for k in keys[1:]})
+    df = df.withColumns({k: F.when(~F.col("carried_over"), F.col(k)) for k in keys[1:]})
+    found = assign_cells(df, cells, "__new").withColumns({k: F.col(f"__{k}") for k in keys[1:]})
+    cell = F.when(F.col("carried_over"), F.col("__cell")).otherwise(F.col("__new"))
+    return found.select(*requests.columns, cell.alias(out), "carried_over")
+
+
+def run_index_new_export(requests: DataFrame, earlier: DataFrame, cells: DataFrame, output_path: str) -> dict:
+    """Job: write the indexed table of a new export and log how many rows kept their cell."""
+    seen = Observation("indexed")
+    (index_new_export(requests, earlier, cells)
+     .observe(seen, F.count_if("carried_over").alias("carried_over"), F.count_if(~F.col("carried_over")).alias("indexed"))
+     .write.parquet(output_path))
+    counts = {k: int(v) for k, v in seen.get.items()}
+    log.info("%(carried_over)d rows carried over, %(indexed)d newly indexed", counts)
+    return counts
+
+
 def unjoined_flag(df: DataFrame, found: str) -> Column:
     return is_located() & (F.size(F.col(found)) == 0)
 

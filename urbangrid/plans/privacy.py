@@ -105,6 +105,15 @@ def run_anonymise_catchment(spark: SparkSession, data_dir: str, output_path: str
     log.info("anonymised catchment written to %s", output_path)
 
 
+#: Columns whose rare values could point to a single request.
+CATEGORIES = ["directorate", "department", "branch", "section", "code_group", "code", "cause_code"]
+
+
+def suppress_rare_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The anonymised catchment requests as they can be published: no category value of a single request."""
+    return privacy.suppress_rare(anonymise_catchment_requests(spark, data_dir), CATEGORIES)
+
+
 def run_anonymise_all(spark: SparkSession, data_dir: str, output_path: str, station: str = DEFAULT_STATION) -> None:
     """Job: write the anonymised whole request table."""
     anonymise_all_requests(spark, data_dir, station).write.mode("overwrite").parquet(output_path)

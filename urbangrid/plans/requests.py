@@ -156,6 +156,11 @@ def open_requests_by_directorate(spark: SparkSession, data_dir: str, as_of: dt.d
     return rq.open_at(state, cut)
 
 
+def directorate_daily_backlog(spark: SparkSession, data_dir: str, year: int = DEFAULT_AS_OF.year) -> DataFrame:
+    """How each directorate's open work grew and shrank day by day."""
+    return rq.daily_backlog(latest_request_state(spark, data_dir), year)
+
+
 def shard_requests(spark: SparkSession, data_dir: str, shards: int = 10) -> DataFrame:
     reqs = tables.requests(spark, data_dir)
     return reqs.select("notification_number", rq.shard_of("notification_number", shards).alias("shard"))

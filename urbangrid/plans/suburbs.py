@@ -130,7 +130,7 @@ def locate_in_suburbs(points: DataFrame, subs: DataFrame, out: str,
     sorted by suburb_id. Points are tested in spherical Web Mercator metres."""
     shapes = suburb_shapes(subs)
     size, nbytes = sj.plan_index(shapes, _shape_size, per_width=SUBURB_GRID_PER_WIDTH)
-    index = sj.grid_index(shapes, "id", "shape", "bbox", size)
+    index = sj.grid_index(shapes, "id", "shape", "bbox", size, clip=_clip_parts)
     located = geo.is_located(lat, lon)
     x = F.when(located, geo.mercator_x(lon))
     y = F.when(located, geo.mercator_y(lat))

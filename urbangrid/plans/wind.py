@@ -9,6 +9,7 @@ from urbangrid.operators.sizing import broadcast_counted
 from urbangrid.functions.timeparts import floor_hours
 from urbangrid.operators import wind
 from urbangrid.plans.catchment import DEFAULT_LIMIT_SECONDS, DEFAULT_SUBURB, catchment_subsample
+from urbangrid.plans.requests import latest_request_state
 from urbangrid.schemas import REQUEST_COLUMNS
 from urbangrid.sources import tables
 
@@ -111,6 +112,35 @@ def clean_wind_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return wind.clean_readings(tables.wind_sheets(spark, data_dir))
 
 
+def wind_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A unique snake_case name for every column of the wind workbooks, beside its header."""
+    return wind.column_names(tables.wind_sheets(spark, data_dir))
+
+
+def rate_by_wind(requests: DataFrame, series: DataFrame) -> DataFrame:
+    """Requests per hour for each code and wind band (speed rounded down to whole m/s).
+
+    Every code meets every band that has an hour; hours without a speed are left out. Wind
+    speeds are bounded, so the few bands go through the driver.
+    """
+    hours = series.where(F.col("wind_speed_m_sec").isNotNull()).groupBy(F.col("date_time").alias("hour")).agg(
+        F.floor(F.max("wind_speed_m_sec")).cast("int").alias("wind_band"))
+    bands = hours.groupBy("wind_band").count().collect()
+    table = F.array(*[F.struct(F.lit(b["wind_band"]).alias("wind_band"), F.lit(b["count"]).cast("long").alias("hours"))
+                      for b in bands]).cast("array<struct<wind_band:int,hours:bigint>>")
+    created = requests.select("code", floor_hours("creation_timestamp", 1).alias("hour"))
+    counts = created.join(broadcast_counted(hours), "hour").groupBy(F.col("code").alias("_code"), F.col("wind_band").alias("_band")).count()
+    pairs = requests.select("code").distinct().select("code", F.inline(table))
+    joined = pairs.join(counts, pairs["code"].eqNullSafe(counts["_code"]) & (pairs["wind_band"] == counts["_band"]), "left")
+    n = F.coalesce("count", F.lit(0)).cast("long")
+    return joined.select("code", "wind_band", "hours", n.alias("requests"), (n / F.col("hours")).alias("requests_per_hour"))
+
+
+def request_rate_by_wind(spark: SparkSession, data_dir: str, station: str = DEFAULT_STATION) -> DataFrame:
+    """Which request types grow with the wind, from the current state of every request."""
+    return rate_by_wind(latest_request_state(spark, data_dir), station_wind_series(spark, data_dir, station))
+
+
 def station_wind_series(spark: SparkSession, data_dir: str, station: str = DEFAULT_STATION) -> DataFrame:
     return wind.station_series(clean_wind_readings(spark, data_dir), station)
 

@@ -41,6 +41,7 @@ def read_requests_csv(spark: SparkSession, path: str, with_counter: bool = True)
     """Read CSV exports (plain or gzipped, a file or a folder) into the typed request schema."""
     raw = (spark.read.schema(_text_schema(with_counter))
            .option("header", True).option("quote", '"').option("escape", '"')
+           .option("multiLine", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("nullValue", None).option("emptyValue", "").option("mode", "PERMISSIVE")
            .csv(path))
     return raw.select(*[_typed(f.name, f.dataType) for f in REQUESTS.fields])
@@ -58,4 +59,5 @@ def write_requests_csv(df: DataFrame, path: str, null_token: str = "NA", with_co
             c = F.date_format(F.to_utc_timestamp(c, F.current_timezone()), TIMESTAMP_FORMAT)
         cols.append(c.cast("string").alias(f.name))
     (df.select(*cols).write.mode(mode).option("header", True).option("nullValue", null_token)
-     .option("emptyValue", '""').option("compression", compression).csv(path))
+     .option("quoteAll", True).option("escape", '"').option("emptyValue", "").option("compression", compression)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
