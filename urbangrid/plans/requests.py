@@ -156,7 +156,7 @@ def open_requests_by_directorate(spark: SparkSession, data_dir: str, as_of: dt.d
     return rq.open_at(state, cut)
 
 
-def directorate_daily_backlog(spark: SparkSession, data_dir: str, year: int = DEFAULT_AS_OF.year) -> DataFrame:
+def directorate_daily_backlog(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
     """How each directorate's open work grew and shrank day by day."""
     return rq.daily_backlog(latest_request_state(spark, data_dir), year)
 
