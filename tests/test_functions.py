@@ -3,9 +3,12 @@
 import datetime as dt
 import math
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from urbangrid.functions import geo
+from urbangrid.functions import h3
 from urbangrid.functions.h3 import h3_cell, h3_parent
 from urbangrid.functions.pseudonym import pseudonym
 from urbangrid.functions.text import CHART_LABEL_REPLACEMENTS, MAP_LABEL_REPLACEMENTS, replace_all
@@ -24,12 +27,45 @@ GOLDEN_CELLS = [
 
 
 def test_h3_golden_cells(spark):
-    rows = GOLDEN_CELLS + [(10.0, 10.0, None), (float("nan"), 18.5, None), (None, 18.5, None), (95.0, 18.5, None)]
+    rows = GOLDEN_CELLS + [(float("nan"), 18.5, None), (None, 18.5, None), (95.0, 18.5, None)]
     df = spark.createDataFrame(rows, "lat double, lon double, expected string")
     got = df.select("expected", h3_cell("lat", "lon", 8).alias("h")).collect()
     assert [r.h for r in got] == [r.expected for r in got]
 
 
+@pytest.mark.parametrize("lat, lon, res, cell", [
+    (37.3615593, -122.0553238, 5, "85283473fffffff"), (37.3615593, -122.0553238, 7, "87283472bffffff"),
+    (37.769377, -122.388903, 9, "89283082e73ffff"), (40.689167, -74.044444, 10, "8a2a1072b59ffff"),
+    (20.0, 123.0, 2, "824b9ffffffffff"), (0.0, 0.0, 0, "8075fffffffffff"), (0.0, 0.0, 15, "8f754e64992d6d8"),
+])
+def test_h3_published_example_cells_on_other_faces(lat, lon, res, cell):
+    assert format(int(h3.cells_numpy(np.array([lat]), np.array([lon]), res)[0]), "015x") == cell
+
+
+def _globe(n):
+    v = np.random.default_rng(5).normal(size=(n, 3))
+    return v / np.linalg.norm(v, axis=1, keepdims=True)
+
+
+def test_h3_covers_the_globe_with_the_standard_number_of_cells():
+    p = _globe(100_000)
+    lat, lon = np.degrees(np.arcsin(p[:, 2])), np.degrees(np.arctan2(p[:, 1], p[:, 0]))
+    for res in (0, 1):
+        assert len(np.unique(h3.cells_numpy(lat, lon, res))) == 2 + 120 * 7 ** res
+
+
+def test_h3_cells_agree_where_two_faces_meet():
+    """A point on the edge between two faces has one cell, whichever face it is seen from."""
+    p, centres = _globe(50_000), h3._GRID.centre
+    face = np.argsort(-(p @ centres.T), axis=1)
+    across = centres[face[:, 0]] - centres[face[:, 1]]
+    across /= np.linalg.norm(across, axis=1, keepdims=True)
+    p -= np.sum(p * across, axis=1, keepdims=True) * across
+    p /= np.linalg.norm(p, axis=1, keepdims=True)
+    # At even resolutions some sides of cells run along the edge, which leaves exact ties.
+    for res in (1, 3, 7):
+        assert np.array_equal(h3._face_cells(p, face[:, 0], res), h3._face_cells(p, face[:, 1], res))
+
 
 
 def test_h3_parent(spark):
