@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from urbangrid.functions import polygon as poly
@@ -71,15 +72,18 @@ def test_point_in_polygon_plan_has_no_nested_loop(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
-def test_nearest_matches_brute_force(spark):
+@pytest.mark.parametrize("limit", [0, 1 << 28])
+def test_nearest_matches_brute_force(spark, limit):
+    """Also when nothing may be broadcast, with many points at one place far from every target."""
     rnd = random.Random(3)
     ref = [(100 + i, rnd.uniform(0, 1000), rnd.uniform(0, 1000)) for i in range(200)]
     ref.append((999, ref[0][1], ref[0][2]))  # an exact tie: the smaller id must win
     pts = [(i, rnd.uniform(-3000, 4000), rnd.uniform(-3000, 4000)) for i in range(1500)]
     pts += [(5000, None, 1.0), (5001, ref[5][1], ref[5][2])]
+    pts += [(6000 + i, -90000.0, 70000.0) for i in range(800)]
     rdf = spark.createDataFrame(ref, "id long, x double, y double")
     pdf = spark.createDataFrame(pts, "k long, x double, y double")
-    got = nearest(pdf, rdf, F.col("x"), F.col("y"), "nid", "dist").collect()
+    got = nearest(pdf, rdf, F.col("x"), F.col("y"), "nid", "dist", limit=limit).collect()
     assert len(got) == len(pts)
     for r in got:
         if r.x is None:

@@ -1,12 +1,16 @@
-"""Exact nearest-neighbour join of points to a small target set (road nodes) via grid levels.
+"""Exact nearest-neighbour join of points to a small target set (road nodes).
 
 Target points are bucketed into square cells; every cell's 3 x 3 neighbourhood is
 collected into one candidate row, so each query point joins exactly one row and the
 nearest candidate is picked in place (no row multiplication, no regrouping). A match
 is exact when its distance is at most the cell size, because every target point
-outside the neighbourhood is farther than that. Points left unresolved go to the next,
-coarser level; the last level is as wide as the target set itself and clamps the
-point's cell into it, so all target points are candidates there and nothing is capped.
+outside the neighbourhood is farther than that.
+
+Points far from every target point are searched once per distinct coordinate, so a place
+that many records share costs no more than any other. The search descends through nested
+squares: the box around a square's target points gives a least and a greatest distance, and
+only squares whose least distance is within the smallest greatest one are opened. No row
+ever holds more than one cell's target points.
 """
 
 from __future__ import annotations
@@ -17,19 +21,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urbangrid.operators.sizing import DEFAULT_BROADCAST_BYTES, broadcast_if_small, measure
+from urbangrid.session import scratch_path
 
-# Growth of the cell size from one level to the next.
-LEVEL_FACTOR = 16.0
+# A square holds 16 x 16 squares of the next finer level.
+LEVEL_BITS = 4
 
 
-def _neighbourhood_index(ref: DataFrame, cell: float, gx_range=None, gy_range=None) -> DataFrame:
+def _neighbourhood_index(ref: DataFrame, cell: float) -> DataFrame:
     """(gx, gy) -> array<struct<id, x, y>> of the target points in the 3 x 3 block around each cell."""
-    gx = F.floor(F.col("x") / cell)
-    gy = F.floor(F.col("y") / cell)
-    offs = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    base = ref.select("id", "x", "y", gx.alias("cx"), gy.alias("cy"))
-    spread = (base.select("id", "x", "y", F.explode(F.transform(offs, lambda o: F.col("cx") + o)).alias("gx"), "cy")
-              .select("id", "x", "y", "gx", F.explode(F.transform(offs, lambda o: F.col("cy") + o)).alias("gy")))
+    around = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    gx, gy = F.floor(F.col("x") / cell), F.floor(F.col("y") / cell)
+    spread = (ref.select("id", "x", "y", gy.alias("cy"), F.explode(F.transform(around, lambda o: gx + o)).alias("gx"))
+              .select("id", "x", "y", "gx", F.explode(F.transform(around, lambda o: F.col("cy") + o)).alias("gy")))
     return spread.groupBy("gx", "gy").agg(F.collect_list(F.struct("id", "x", "y")).alias("cands"))
 
 
@@ -40,48 +43,94 @@ def _best(cands: Column, px: Column, py: Column) -> Column:
     return F.array_min(scored)
 
 
+def _join_some(points: DataFrame, side: DataFrame, keys: dict[str, Column], when: Column) -> DataFrame:
+    """Left join ``side`` to the rows where ``when`` holds; the others get nulls.
+
+    ``side`` has the columns named in ``keys``. Rows that need no partner get a key of their
+    own, so a shuffled join spreads them instead of sending all of them to one task.
+    """
+    own = F.when(when, F.lit(0).cast("long")).otherwise(F.monotonically_increasing_id() + 1)
+    names = {k: f"__key_{k}" for k in keys}
+    left = points.withColumns({**{names[k]: F.when(when, c).otherwise(F.lit(0)) for k, c in keys.items()},
+                               "__key_own": own})
+    right = side.withColumnsRenamed(names).withColumn("__key_own", F.lit(0).cast("long"))
+    return left.join(right, [*names.values(), "__key_own"], "left").drop(*names.values(), "__key_own")
+
+
+def _search(far: DataFrame, ref: DataFrame, cell: float, x0: float, y0: float, extent: float,
+            nbytes: int, limit: int) -> DataFrame:
+    """x, y, found = struct<d2, id> for each distinct coordinate of ``far``, by nested squares."""
+    levels = 0
+    while cell * 2 ** (LEVEL_BITS * levels) <= extent:
+        levels += 1
+    px, py = F.col("x"), F.col("y")
+    squares = ref.withColumns({"gx": F.floor((px - x0) / cell), "gy": F.floor((py - y0) / cell)})
+    open_squares = far.select("x", "y", F.lit(0).cast("long").alias("gx"), F.lit(0).cast("long").alias("gy"),
+                              F.lit(math.inf).alias("bound"))
+    for level in reversed(range(levels)):
+        def up(c, bits):
+            return F.shiftright(F.col(c), bits)
+
+        boxes = squares.groupBy(up("gx", LEVEL_BITS * level).alias("sx"), up("gy", LEVEL_BITS * level).alias("sy")).agg(
+            F.min("x").alias("minx"), F.max("x").alias("maxx"), F.min("y").alias("miny"), F.max("y").alias("maxy"))
+        inner = boxes.groupBy(up("sx", LEVEL_BITS).alias("gx"), up("sy", LEVEL_BITS).alias("gy")).agg(
+            F.collect_list(F.struct("sx", "sy", "minx", "maxx", "miny", "maxy")).alias("inner"))
+
+        def reach(s):
+            dx = F.greatest(s["minx"] - px, px - s["maxx"], F.lit(0.0))
+            dy = F.greatest(s["miny"] - py, py - s["maxy"], F.lit(0.0))
+            ex = F.greatest(F.abs(s["minx"] - px), F.abs(s["maxx"] - px))
+            ey = F.greatest(F.abs(s["miny"] - py), F.abs(s["maxy"] - py))
+            return F.struct((dx * dx + dy * dy).alias("least"), (ex * ex + ey * ey).alias("greatest"),
+                            s["sx"].alias("sx"), s["sy"].alias("sy"))
+
+        step = open_squares.join(broadcast_if_small(inner, nbytes, limit), ["gx", "gy"])
+        step = step.withColumn("inner", F.transform("inner", reach))
+        step = step.withColumn("bound", F.least("bound", F.array_min(F.col("inner.greatest"))))
+        step = step.select("x", "y", "bound", F.explode(
+            F.filter("inner", lambda s: s["least"] <= F.col("bound"))).alias("s"))
+        open_squares = step.select("x", "y", F.col("s.sx").alias("gx"), F.col("s.sy").alias("gy"), "bound")
+    members = squares.groupBy("gx", "gy").agg(F.collect_list(F.struct("id", "x", "y")).alias("cands"))
+    met = open_squares.join(broadcast_if_small(members, nbytes, limit), ["gx", "gy"])
+    return met.select("x", "y", _best(F.col("cands"), px, py).alias("b")).groupBy("x", "y").agg(
+        F.min("b").alias("found"))
+
+
 def nearest(points: DataFrame, ref: DataFrame, x: Column, y: Column, out_id: str, out_dist: str,
             cell: float | None = None, limit: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Add ``out_id`` and ``out_dist``: the nearest target point to (x, y) and its distance.
 
-    ``ref`` has columns id, x, y in the same planar units. Rows with a null coordinate get
-    nulls. One output row per input row.
+    ``ref`` has columns id, x, y in the same planar units; those without a coordinate are never
+    nearest. Rows with a null or NaN coordinate get nulls. One output row per input row.
+    Distinct far coordinates are written once to the session's scratch folder.
     """
+    def placed(a, b):
+        return a.isNotNull() & b.isNotNull() & ~F.isnan(a) & ~F.isnan(b)
+
+    # Of target points in one place only the smallest id can win.
+    ref = ref.where(placed(F.col("x"), F.col("y"))).groupBy("x", "y").agg(F.min("id").alias("id"))
     n, x0, x1, y0, y1 = measure(ref, F.count("*"), F.min("x"), F.max("x"), F.min("y"), F.max("y"))
-    t = "__nn"
-    pts = points.withColumns({f"{t}_x": x, f"{t}_y": y})
     if not n:
-        return pts.withColumns({out_id: F.lit(None).cast("long"), out_dist: F.lit(None).cast("double")}).drop(
-            f"{t}_x", f"{t}_y")
+        return points.withColumns({out_id: F.lit(None).cast("long"), out_dist: F.lit(None).cast("double")})
     extent = max(x1 - x0, y1 - y0, 1e-9)
     if cell is None:
         cell = max(extent / max(math.sqrt(n), 1.0), 1e-9)
-    sizes = [cell]
-    while sizes[-1] < extent:
-        sizes.append(sizes[-1] * LEVEL_FACTOR)
     nbytes = int(n) * 9 * 40
-    px, py = F.col(f"{t}_x"), F.col(f"{t}_y")
-    pts = pts.withColumns({f"{t}_d2": F.lit(None).cast("double"), f"{t}_id": F.lit(None).cast("long"),
-                           f"{t}_done": px.isNull() | py.isNull()})
-    for level, size in enumerate(sizes):
-        last = level == len(sizes) - 1
-        idx = _neighbourhood_index(ref, size)
-        gx = F.floor(px / size)
-        gy = F.floor(py / size)
-        if last:
-            gx = F.least(F.greatest(gx, F.lit(math.floor(x0 / size))), F.lit(math.floor(x1 / size)))
-            gy = F.least(F.greatest(gy, F.lit(math.floor(y0 / size))), F.lit(math.floor(y1 / size)))
-        kx, ky = f"{t}_gx{level}", f"{t}_gy{level}"
-        pts = pts.withColumns({kx: F.when(~F.col(f"{t}_done"), gx), ky: F.when(~F.col(f"{t}_done"), gy)})
-        idx = idx.select(F.col("gx").alias(kx), F.col("gy").alias(ky), F.col("cands").alias(f"{t}_c"))
-        pts = pts.join(broadcast_if_small(idx, nbytes, limit), [kx, ky], "left")
-        best = _best(F.coalesce(F.col(f"{t}_c"), F.array()), px, py)
-        pts = pts.withColumn(f"{t}_b", F.when(~F.col(f"{t}_done"), best))
-        hit = F.col(f"{t}_b").isNotNull() & (F.lit(True) if last else F.col(f"{t}_b")["d2"] <= size * size)
-        pts = pts.withColumns({
-            f"{t}_d2": F.when(hit, F.col(f"{t}_b")["d2"]).otherwise(F.col(f"{t}_d2")),
-            f"{t}_id": F.when(hit, F.col(f"{t}_b")["id"]).otherwise(F.col(f"{t}_id")),
-            f"{t}_done": F.col(f"{t}_done") | hit,
-        }).drop(kx, ky, f"{t}_c", f"{t}_b")
-    res = pts.withColumns({out_id: F.col(f"{t}_id"), out_dist: F.sqrt(F.col(f"{t}_d2"))})
-    return res.drop(f"{t}_x", f"{t}_y", f"{t}_d2", f"{t}_id", f"{t}_done")
+    px, py, near = F.col("__nn_x"), F.col("__nn_y"), F.col("__nn_near")
+    pts = points.withColumns({"__nn_x": x.cast("double"), "__nn_y": y.cast("double")})
+    index = broadcast_if_small(_neighbourhood_index(ref, cell).withColumnRenamed("cands", "__nn_c"), nbytes, limit)
+    pts = _join_some(pts, index, {"gx": F.floor(px / cell), "gy": F.floor(py / cell)}, placed(px, py))
+    pts = pts.withColumn("__nn_near", _best(F.col("__nn_c"), px, py)).drop("__nn_c")
+    pts = pts.withColumn("__nn_near", F.when(near["d2"] <= cell * cell, near))
+
+    spark = points.sparkSession
+    path = scratch_path(spark, "far-points")
+    unmatched = placed(px, py) & near.isNull()
+    pts.where(unmatched).select(px.alias("x"), py.alias("y")).distinct().write.parquet(path)
+    far = spark.read.parquet(path)
+    n_far = far.count()
+    if n_far:
+        found = _search(far, ref, cell, x0, y0, extent, nbytes, limit).withColumnRenamed("found", "__nn_far")
+        pts = _join_some(pts, broadcast_if_small(found, n_far * 100, limit), {"x": px, "y": py}, unmatched)
+        pts = pts.withColumn("__nn_near", F.coalesce(near, F.col("__nn_far"))).drop("__nn_far")
+    return pts.withColumns({out_id: near["id"], out_dist: F.sqrt(near["d2"])}).drop("__nn_x", "__nn_y", "__nn_near")
