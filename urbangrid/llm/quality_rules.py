@@ -5,6 +5,11 @@ into the common words of several languages and all others. Both histograms are c
 with those of each language in the collection by Jensen-Shannon distance (base 2, from 0
 to 1). A text far from every language is refused; too short a text is not judged this way.
 
+Most words of any text are not common ones, so word distances are small numbers. Each is
+therefore given as a share of the distance that a text without common words has to the same
+language: such a text is at 1, typical prose below 0.6. Common words are too few in short
+texts to tell, so only longer ones are judged by words.
+
 Everything here is DataFrame expressions: no Python runs on the executors.
 """
 
@@ -114,33 +119,41 @@ def js_distance(p: Column, q: Column) -> Column:
 
 
 def language_references(measured: DataFrame) -> DataFrame:
-    """Shares of each character class and common word over all documents of each language."""
+    """Shares of each character class and common word over all documents of each language.
+
+    ``farthest`` is the distance of a text without common words.
+    """
     sums = lambda name, n: F.array(*(F.coalesce(F.sum(F.get(name, F.lit(i))), F.lit(0.0)) for i in range(n)))
     n_common = 1 + sum(map(len, COMMON_WORDS.values()))
     return measured.where("lang is not null and n_words > 0").groupBy("lang").agg(
         sums("classes", len(CHARACTER_CLASSES) + 1).alias("classes"), sums("usual", n_common).alias("usual")).select(
-        "lang", _shares(F.col("classes")).alias("ref_classes"), _shares(F.col("usual")).alias("ref_usual"))
+        "lang", _shares(F.col("classes")).alias("ref_classes"), _shares(F.col("usual")).alias("ref_usual")).withColumn(
+        "farthest", js_distance(F.array(F.lit(1.0), *[F.lit(0.0)] * (n_common - 1)), F.col("ref_usual")))
 
 
-def judge(docs: DataFrame, min_words: int = 50, max_class_distance: float = 0.35, max_word_distance: float = 0.6,
-          id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def judge(docs: DataFrame, min_words: int = 50, max_class_distance: float = 0.35, max_word_distance: float = 0.75,
+          min_words_for_word_distance: int = 100, id_col: str = "doc_id", text_col: str = "text",
+          lang_col: str = "lang") -> DataFrame:
     """Verdict and measures of every document.
 
     A text fails the base rules with fewer than ``min_words`` words or with over half of its
     words in repeated three-word windows. The others are kept if some language's histograms
-    are within both distances. If no document names a language there is nothing to compare
+    are within both distances; the word distance counts from ``min_words_for_word_distance``
+    words on. If no document names a language there is nothing to compare
     with, and the base rules decide. A null text has no words; repeated and null ids keep
     their rows. References are a row per language, put into one row before they meet documents.
     """
     ensure_local_checkpoint_dir(docs.sparkSession)
     measured = measure(docs, id_col, text_col, lang_col).checkpoint()
-    references = language_references(measured).agg(F.collect_list(F.struct("ref_classes", "ref_usual")).alias("refs"))
+    references = language_references(measured).agg(F.collect_list(F.struct("ref_classes", "ref_usual", "farthest")).alias("refs"))
     df = measured.select("*", _shares(F.col("classes")).alias("p"), _shares(F.col("usual")).alias("w")).crossJoin(references)
+    long_enough = F.col("n_words") >= min_words_for_word_distance
     distances = F.transform("refs", lambda r: F.struct(
-        F.greatest(js_distance(F.col("p"), r.ref_classes) / max_class_distance,
-                   js_distance(F.col("w"), r.ref_usual) / max_word_distance).alias("worst"),
         js_distance(F.col("p"), r.ref_classes).alias("class_distance"),
-        js_distance(F.col("w"), r.ref_usual).alias("word_distance")))
+        F.when(r.farthest > 0, js_distance(F.col("w"), r.ref_usual) / r.farthest).otherwise(1.0).alias("word_distance")))
+    distances = F.transform(distances, lambda d: F.struct(
+        F.greatest(d.class_distance / max_class_distance, F.when(long_enough, d.word_distance / max_word_distance)).alias("worst"),
+        d.class_distance.alias("class_distance"), d.word_distance.alias("word_distance")))
     df = df.withColumn("nearest", F.array_min(distances))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return df.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
