@@ -138,19 +138,22 @@ def judge(docs: DataFrame, min_words: int = 50, max_class_distance: float = 0.35
 
     A text fails the base rules with fewer than ``min_words`` words or with over half of its
     words in repeated three-word windows. The others are kept if some language's histograms
-    are within both distances; the word distance counts from ``min_words_for_word_distance``
-    words on. If no document names a language there is nothing to compare
-    with, and the base rules decide. A null text has no words; repeated and null ids keep
-    their rows. References are a row per language, put into one row before they meet documents.
+    are within both distances. Languages without listed common words are judged by
+    characters alone, and only texts labelled with them or not at all may be near them. The
+    word distance counts from ``min_words_for_word_distance`` words on. If no document names
+    a language there is nothing to compare with, and the base rules decide. A null text has
+    no words; repeated and null ids keep their rows. References are a row per language, put into one row before they meet documents.
     """
     ensure_local_checkpoint_dir(docs.sparkSession)
     measured = measure(docs, id_col, text_col, lang_col).checkpoint()
-    references = language_references(measured).agg(F.collect_list(F.struct("ref_classes", "ref_usual", "farthest")).alias("refs"))
+    references = language_references(measured).agg(F.collect_list(F.struct("lang", "ref_classes", "ref_usual", "farthest")).alias("refs"))
     df = measured.select("*", _shares(F.col("classes")).alias("p"), _shares(F.col("usual")).alias("w")).crossJoin(references)
     long_enough = F.col("n_words") >= min_words_for_word_distance
-    distances = F.transform("refs", lambda r: F.struct(
+    listed = lambda r: r.lang.isin(*COMMON_WORDS)
+    comparable = F.filter("refs", lambda r: listed(r) | F.coalesce(r.lang == F.col("lang"), F.lit(True)))
+    distances = F.transform(comparable, lambda r: F.struct(
         js_distance(F.col("p"), r.ref_classes).alias("class_distance"),
-        F.when(r.farthest > 0, js_distance(F.col("w"), r.ref_usual) / r.farthest).otherwise(1.0).alias("word_distance")))
+        F.when(listed(r), F.when(r.farthest > 0, js_distance(F.col("w"), r.ref_usual) / r.farthest).otherwise(1.0)).alias("word_distance")))
     distances = F.transform(distances, lambda d: F.struct(
         F.greatest(d.class_distance / max_class_distance, F.when(long_enough, d.word_distance / max_word_distance)).alias("worst"),
         d.class_distance.alias("class_distance"), d.word_distance.alias("word_distance")))
