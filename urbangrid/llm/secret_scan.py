@@ -28,19 +28,23 @@ class Rule:
     least: int = 1
 
 
+#: What follows the first line of a private key: all up to its last line, or the lines of a key that is cut off.
+KEY_BODY = (r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+            r"|(?:(?:\s|\\[nr])*+(?:(?:Proc-Type|DEK-Info):[^\n]*+|[A-Za-z0-9+/=]{16,}+))*+)")
+
 #: The first three rules are the base; their order settles the order of findings that start together.
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + KEY_BODY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("url_login", r"[a-z][a-z0-9+]{1,15}://[^\s:/@]{1,99}:[^\s:/@]{3,99}@"),
+    Rule("url_login", r"[a-z][a-z0-9+]{1,15}://[^\s:/@]{1,99}:[^\s:/@]{3,}+@"),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
 #: Name of this set of rules in the ledger; change it whenever a rule changes.
-RULES_VERSION = "2"
+RULES_VERSION = "3"
 
 FINDINGS_TYPE = "array<struct<start:int,order:int,kind:string,end:int>>"
 
