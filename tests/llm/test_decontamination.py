@@ -33,6 +33,11 @@ def test_same_template_with_consistent_values(make_docs, items):
     assert found(make_docs([scrambled + " " + scrambled.replace("Name", "Other")]), items([ITEM])) == []
 
 
+def test_verbatim_copy_beside_a_version_with_other_values(make_docs, items):
+    other = "A train leaves with Carol at 7 and travels 75 miles before Carol meets Dave after 2 days on the road. How far did Dave go?"
+    assert found(make_docs([f"{ITEM} {other}", f"{other} Some words between. {ITEM}"]), items([ITEM])) == [(0, 0), (1, 0)]
+
+
 def test_long_documents_and_clean_ones(make_docs, items):
     r = random.Random(1)
     words = lambda n: " ".join("".join(r.choice("abcdefgh") for _ in range(5)) for _ in range(n))

@@ -4,7 +4,8 @@ Method: template canonicalisation. Numbers, names and units become typed placeho
 question and its re-parameterised versions have the same template. Windows of template
 words are joined by hash between documents and benchmark. An item counts as found when
 most of its windows are there and the slots agree: one value of the item always stands for
-the same value in the document.
+the same value in the document. Each occurrence in a document is judged by itself, so a
+verbatim copy is found beside a version with other values.
 
 Documents are reduced before the join by a bitmap of fixed size that marks the hashes of
 benchmark windows, so only rows with a likely partner are joined, however large either side is.
@@ -35,7 +36,13 @@ NUMBER_CODE, UNIT_CODE, NAME_CODE = 8, 12, 16
 _ENDS, _CAPITAL = 1, 2
 
 REMEMBERED_WORDS = 500_000
-WINDOWS_SCHEMA = "id long, place int, n_windows int, hash long, slots array<string>"
+#: A slot's place in the text, whether it is a capital that begins a sentence, and its value.
+SLOT = pa.struct([("place", pa.int32()), ("begins", pa.bool_()), ("value", pa.string())])
+WINDOWS_SCHEMA = ("id long, place int, n_windows int, hash long, names_begin boolean, "
+                  "slots array<struct<place:int,begins:boolean,value:string>>")
+
+#: Stands for all places of a document together, which also finds an item that inserted text pulls apart.
+ANYWHERE = -(1 << 31)
 
 
 class _Codes(dict):
@@ -58,14 +65,26 @@ class _Codes(dict):
         return code
 
 
-def _template(words: list[str], ends: np.ndarray, codes: _Codes) -> np.ndarray:
-    """Template codes of all words; a capital is a name unless it begins a sentence or text."""
+def _template(words: list[str], ends: np.ndarray, codes: _Codes) -> tuple[np.ndarray, np.ndarray]:
+    """Template codes of all words, where a capital inside a sentence is a name, and which capitals begin a sentence or text."""
     raw = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
     begins = np.append(True, raw[:-1] & np.uint64(_ENDS) != 0)[:len(raw)]
     begins[ends[:-1][ends[:-1] < len(raw)]] = True
     out = raw & ~np.uint64(3)
-    out[(raw & np.uint64(_CAPITAL) != 0) & ~begins] = NAME_CODE
-    return out
+    capital = raw & np.uint64(_CAPITAL) != 0
+    out[capital & ~begins] = NAME_CODE
+    return out, capital & begins
+
+
+def _window_hashes(template: np.ndarray, ends: np.ndarray, size: int, short: list[int]) -> np.ndarray:
+    """Hash of the window that starts at each word; the texts in ``short`` are one window each."""
+    padded = np.append(template, np.zeros(size, np.uint64))
+    h = np.zeros(len(template), np.uint64)
+    for i in range(size):
+        h = h * np.uint64(0x9E3779B97F4A7C15) + padded[i:i + len(template)]
+    for d in short:
+        h[ends[d]] = xxhash.xxh64_intdigest(template[ends[d]:ends[d + 1]].tobytes())
+    return B.mix(h)
 
 
 def template_windows(df: DataFrame, size: int, id_col: str, text_col: str, marks: np.ndarray | None = None) -> DataFrame:
@@ -85,28 +104,29 @@ def template_windows(df: DataFrame, size: int, id_col: str, text_col: str, marks
                 words += text.split() if text else []
                 ends.append(len(words))
             ends = np.array(ends)
-            template = _template(words, ends, codes)
-            padded = np.append(template, np.zeros(size, np.uint64))
+            template, begins = _template(words, ends, codes)
             counts = np.diff(ends)
+            short = np.flatnonzero((counts > 0) & (counts < size)).tolist()
             whole = B.whole_windows(ends, size, len(words))
-            h = np.zeros(len(words), np.uint64)
-            for i in range(size):
-                h = h * np.uint64(0x9E3779B97F4A7C15) + padded[i:i + len(words)]
-            for d in np.flatnonzero((counts > 0) & (counts < size)).tolist():
-                whole[ends[d]] = True
-                h[ends[d]] = xxhash.xxh64_intdigest(template[ends[d]:ends[d + 1]].tobytes())
-            h = B.mix(h)
-            if held is not None:
-                whole &= held[h >> np.uint64(64 - int(len(held)).bit_length() + 1)]
-            at = np.flatnonzero(whole)
-            doc = np.searchsorted(ends, at, side="right") - 1
-            slot = template <= NAME_CODE
-            slots = [[words[j].strip(EDGES) for j in range(a, min(a + size, e)) if slot[j]]
-                     for a, e in zip(at.tolist(), ends[doc + 1].tolist())]
-            yield pa.record_batch([
-                batch.column(0).take(pa.array(doc)), pa.array((at - ends[doc]).astype(np.int32)),
-                pa.array(np.maximum(counts[doc] - size + 1, 1).astype(np.int32)), pa.array(h[at].view(np.int64)),
-                pa.array(slots, pa.list_(pa.string()))], names=["id", "place", "n_windows", "hash", "slots"])
+            whole[ends[short]] = True
+            plain = _window_hashes(template, ends, size, short)
+            named = np.where(begins, np.uint64(NAME_CODE), template)
+            for names_begin, codes_read in ((False, template),):
+                h = _window_hashes(named, ends, size, short) if names_begin else plain
+                kept = whole & (h != plain) if names_begin else whole.copy()
+                if held is not None:
+                    kept &= held[h >> np.uint64(64 - int(len(held)).bit_length() + 1)]
+                at = np.flatnonzero(kept)
+                doc = np.searchsorted(ends, at, side="right") - 1
+                slot = codes_read <= NAME_CODE
+                slots = [[{"place": j - start, "begins": bool(begins[j]), "value": words[j].strip(EDGES)}
+                          for j in range(a, min(a + size, e)) if slot[j]]
+                         for a, start, e in zip(at.tolist(), ends[doc].tolist(), ends[doc + 1].tolist())]
+                yield pa.record_batch([
+                    batch.column(0).take(pa.array(doc)), pa.array((at - ends[doc]).astype(np.int32)),
+                    pa.array(np.maximum(counts[doc] - size + 1, 1).astype(np.int32)), pa.array(h[at].view(np.int64)),
+                    pa.array(np.full(len(at), names_begin)), pa.array(slots, pa.list_(SLOT))],
+                    names=["id", "place", "n_windows", "hash", "names_begin", "slots"])
 
     return df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")
                      ).mapInArrow(run, WINDOWS_SCHEMA)
@@ -118,30 +138,42 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 5,
     """Pairs of a document and a benchmark item that it holds.
 
     Returns doc_id, item_id, share (of the item's windows found in the document) and
-    agreement (of the slot values that keep one meaning; 1 without slots). Both reach their
-    minimum. Null texts and ids take no part; repeated rows give one pair; empty tables give
+    agreement (of the slots whose value keeps one meaning; 1 without slots), both of the
+    occurrence with the largest share. Both reach their minimum. Windows belong to one
+    occurrence if document and item are the same number of words apart there, or one more or
+    less. Null texts and ids take no part; repeated rows give one pair; empty tables give
     none. An item shorter than a window is found only as a whole document.
     """
     ensure_local_checkpoint_dir(docs.sparkSession)
     items = template_windows(benchmark.where(F.col(item_col).isNotNull()), window, item_col, item_text_col).select(
-        F.col("id").alias("item_id"), F.col("place").alias("item_place"), "n_windows", "hash", F.col("slots").alias("item_slots")).distinct()
+        F.col("id").alias("item_id"), F.col("place").alias("item_place"), "n_windows", "hash",
+        F.col("names_begin").alias("item_names_begin"), F.col("slots").alias("item_slots")).distinct()
     marks = np.zeros(1 << filter_bits, bool)
     for row in items.select(F.shiftrightunsigned("hash", 64 - filter_bits).alias("bit")).distinct().toLocalIterator():
         marks[row.bit] = True  # at most 2 ** filter_bits rows, read one partition at a time
     found = template_windows(docs.where(F.col(id_col).isNotNull()), window, id_col, text_col, marks).select(
-        F.col("id").alias("doc_id"), "hash", "slots")
-    matched = found.join(items, "hash").groupBy("doc_id", "item_id", "item_place", "n_windows", "item_slots", "slots").agg(
-        F.count("*").alias("times")).checkpoint()  # used twice below; the documents are read once
-    shares = matched.groupBy("doc_id", "item_id").agg(
+        F.col("id").alias("doc_id"), "place", "hash", "names_begin", "slots")
+    matched = found.join(items, "hash").select(
+        "doc_id", "item_id", "item_place", "n_windows", (F.col("place") - F.col("item_place")).alias("apart"),
+        (F.col("names_begin") | F.col("item_names_begin")).cast("int").alias("reading"),
+        F.transform(F.arrays_zip("item_slots", "slots"), lambda s: F.struct(
+            s.item_slots.place.alias("place"), s.item_slots.value.alias("a"), s.slots.value.alias("b"),
+            (s.item_slots.begins | s.slots.begins).alias("begins"))).alias("slots")
+    ).distinct().checkpoint()  # used twice below; the documents are read once
+    # Reading 0 has only windows without names at the beginning of sentences, reading 1 has all.
+    judged = matched.withColumn("reading", F.explode(F.sequence("reading", F.lit(1)))).withColumn(
+        "apart", F.explode(F.array(F.col("apart") - 1, "apart", F.col("apart") + 1, F.lit(ANYWHERE))))
+    key = ["doc_id", "item_id", "reading", "apart"]
+    shares = judged.groupBy(*key).agg(
         (F.count_distinct("item_place") / F.max("n_windows")).alias("share")).where(F.col("share") >= min_share)
-    pairs = matched.select("doc_id", "item_id", F.explode(F.arrays_zip("item_slots", "slots")).alias("slot"))
-    votes = pairs.groupBy("doc_id", "item_id", F.col("slot.item_slots").alias("a"), F.col("slot.slots").alias("b")).agg(
-        F.count("*").alias("n"))
-    agreement = votes.groupBy("doc_id", "item_id", "a").agg(F.max("n").alias("most"), F.sum("n").alias("all")).groupBy(
-        "doc_id", "item_id").agg((F.sum("most") / F.sum("all")).alias("agreement"))
-    return shares.join(agreement, ["doc_id", "item_id"], "left").select(
-        "doc_id", "item_id", "share", F.coalesce("agreement", F.lit(1.0)).alias("agreement")).where(
-        F.col("agreement") >= min_agreement)
+    # A sentence that begins with the same word on both sides says nothing about names.
+    slots = judged.select(*key, F.explode("slots").alias("slot")).select(*key, "slot.*").where("not (begins and a = b)")
+    votes = slots.select(*key, "place", "a", "b").distinct().groupBy(*key, "a", "b").agg(F.count("*").alias("n"))
+    agreement = votes.groupBy(*key, "a").agg(F.max("n").alias("most"), F.sum("n").alias("all")).groupBy(*key).agg(
+        (F.sum("most") / F.sum("all")).alias("agreement"))
+    return shares.join(agreement, key, "left").withColumn("agreement", F.coalesce("agreement", F.lit(1.0))).where(
+        F.col("agreement") >= min_agreement).groupBy("doc_id", "item_id").agg(
+        F.max(F.struct("share", "agreement")).alias("best")).select("doc_id", "item_id", "best.*")
 
 
 def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
