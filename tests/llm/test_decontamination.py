@@ -38,6 +38,12 @@ def test_verbatim_copy_beside_a_version_with_other_values(make_docs, items):
     assert found(make_docs([f"{ITEM} {other}", f"{other} Some words between. {ITEM}"]), items([ITEM])) == [(0, 0), (1, 0)]
 
 
+def test_names_that_begin_sentences(make_docs, items):
+    item = "Anna has 5 apples. Bob gives her 3 more apples. How many apples does Anna have now?"
+    other = item.replace("Anna", "Carol").replace("Bob", "Dave")
+    assert found(make_docs([other, f"and then {other}", "Carol has 5 apples. How many does she need?"]), items([item])) == [(0, 0), (1, 0)]
+
+
 def test_long_documents_and_clean_ones(make_docs, items):
     r = random.Random(1)
     words = lambda n: " ".join("".join(r.choice("abcdefgh") for _ in range(5)) for _ in range(n))

@@ -7,6 +7,9 @@ most of its windows are there and the slots agree: one value of the item always
 the same value in the document. Each occurrence in a document is judged by itself, so a
 verbatim copy is found beside a version with other values.
 
+A capital that begins a sentence may be a name or not. Windows with one are therefore read
+both ways, in documents and benchmark alike.
+
 Documents are reduced before the join by a bitmap of fixed size that marks the hashes of
 benchmark windows, so only rows with a likely partner are joined, however large either side is.
 """
@@ -90,7 +93,8 @@ def _window_hashes(template: np.ndarray, ends: np.ndarray, size: int, short: lis
 def template_windows(df: DataFrame, size: int, id_col: str, text_col: str, marks: np.ndarray | None = None) -> DataFrame:
     """Hash and slot values of every window of template words; with marks, only those that the bitmap holds.
 
-    A text with fewer words than a window is one window.
+    A text with fewer words than a window is one window. A window with a capital that begins
+    a sentence comes twice, the second time (``names_begin``) with that word as a name.
     """
     packed = None if marks is None else np.packbits(marks)
 
@@ -111,7 +115,7 @@ def template_windows(df: DataFrame, size: int, id_col: str, text_col: str, marks
             whole[ends[short]] = True
             plain = _window_hashes(template, ends, size, short)
             named = np.where(begins, np.uint64(NAME_CODE), template)
-            for names_begin, codes_read in ((False, template),):
+            for names_begin, codes_read in ((False, template), (True, named)):
                 h = _window_hashes(named, ends, size, short) if names_begin else plain
                 kept = whole & (h != plain) if names_begin else whole.copy()
                 if held is not None:
