@@ -34,6 +34,16 @@ def test_copies_do_not_delete_each_other(spark):
     assert texts(spark, [("http://c.example/1", "<p>same text</p>"), ("http://c.example/2", "<p>same text</p>")]) == {0: "same text", 1: "same text"}
 
 
+def test_copies_and_pages_that_differ_in_the_query_meet_another_page(spark):
+    page = lambda own: f"<div>Site name</div><p>{own}</p><p>Contact us</p>"
+    pages = [(f"http://d.example/a/{i}", page("copied text")) for i in range(4)] + [("http://d.example/b", page("other text")), ("http://d.example/a/1x", "")]
+    pages += [(f"http://e.example/index.php?id={i}&utm_source=feed", page(f"text {i}")) for i in range(3)]
+    pages += [(f"http://f.example/long.html{q}", page(f"long text</p><p>seen {n} times")) for n, q in enumerate(("", "?utm_source=feed&utm_medium=x", "?"))]
+    got = texts(spark, pages)
+    assert [got[i] for i in range(9)] == ["copied text"] * 4 + ["other text", "", "text 0", "text 1", "text 2"]
+    assert all("long text" in got[i] for i in (9, 10, 11))
+
+
 def test_empty_table_and_unclosed_markup(spark):
     assert texts(spark, []) == {}
     assert text_lines("<p>a<!-- open") == [(1, "a")] and text_lines("<script>x") == [] and text_lines("<" * 5000) == [(1, "<" * 5000)]

@@ -1,7 +1,7 @@
 """Main text of web pages, by comparing each page with the nearest page of its host.
 
-Method: nearest-URL page differencing. Pages of a host are sorted by path; each is paired
-with the neighbour whose path has more in common with its own. The text lines of both are
+Method: nearest-URL page differencing. Pages of a host are sorted by path and query, copies
+counting as one; each is paired with the neighbour whose path has more in common with its own. The text lines of both are
 aligned by their longest common subsequence, and shared lines are deleted: they belong to
 the site, not to the page.
 
@@ -41,6 +41,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?/][^>]*>", re.S | re.I)
+#: Query parameters that tell where a visitor came from; they do not lead to another page.
+TRACKING = r"(?<=[?&])(?:utm_[^=&]*|fbclid|gclid|msclkid)(?:=[^&]*)?(?:&|$)"
+
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 
 SITE, OPEN, OWN = 0, 1, 2
@@ -142,33 +145,36 @@ def _shared(batches):
             before, after = common_start(r["path"], r["path_before"]), common_start(r["path"], r["path_after"])
             other = r["lines_before"] if before >= after else r["lines_after"]
             mine = r["lines"]
-            # A neighbour with the same lines throughout is a copy and says nothing about the site.
-            places = common_subsequence(mine, other) if other and other != mine else []
+            places = common_subsequence(mine, other) if other else []
             out.append([mine[i] for i in places])
-        yield pa.record_batch([batch.column("host"), batch.column("path"), pa.array(out, pa.list_(pa.int64()))],
-                              names=["host", "path", "shared"])
+        yield pa.record_batch([batch.column("host"), batch.column("copies"), pa.array(out, pa.list_(pa.int64()))],
+                              names=["host", "copies", "shared"])
 
 
 def _with_address(pages: DataFrame) -> DataFrame:
-    """Add host and path: the URL without scheme, query, fragment, closing slash and file ending."""
-    rest = F.regexp_replace(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://|[?#].*$", "")
+    """Add host and path: the URL without scheme, fragment, closing slash and file ending; the query stays as the last part."""
+    rest = F.regexp_replace(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://|#.*$", "")
+    rest = F.regexp_replace(F.regexp_replace(rest, TRACKING, ""), "[?&]+$", "")
     return pages.withColumn("rest", rest).select(
-        *pages.columns, F.lower(F.regexp_extract("rest", "^[^/]*", 0)).alias("host"),
-        F.regexp_replace(F.regexp_replace("rest", "^[^/]*/?", ""), r"(\.html?)?/?$", "").alias("path"))
+        *pages.columns, F.lower(F.regexp_extract("rest", "^[^/?]*", 0)).alias("host"),
+        F.regexp_replace(F.regexp_replace("rest", "^[^/?]*/?", ""), r"^([^?]*?)(?:\.html?)?/?(\?.*)?$", "$1$2").alias("path"))
 
 
 def shared_lines(pages: DataFrame) -> DataFrame:
     """``host``, ``path`` and ``shared``: hashes of the lines shared with the nearest page of the host.
 
-    Takes host, path and html. Pages are sorted in ranges; the last page of each range also
+    Takes host, path and html. Pages of a host with the same lines are folded into one, so that
+    each is compared with the nearest page that differs. Pages are sorted in ranges; the last page of each range also
     stands before the next range and the first after the one before, so ranges cut no pair.
     """
     lines = pages.select("host", "path", "html").mapInArrow(_hash_lines, "host string, path string, lines array<long>")
-    one = lines.groupBy("host", "path").agg(F.min("lines").alias("lines"))
+    addresses = lines.groupBy("host", "path").agg(F.min("lines").alias("lines")).where(F.size("lines") > 0).withColumn(
+        "copies", F.xxhash64("lines")).checkpoint()
+    one = addresses.groupBy("host", "copies").agg(F.min("path").alias("path"), F.min("lines").alias("lines"))
     ranged = one.repartitionByRange("host", "path").withColumn("range", F.spark_partition_id()).checkpoint()
     place = F.struct("host", "path")
-    ends = ranged.groupBy("range").agg(F.min_by(F.struct("host", "path", "lines"), place).alias("first"),
-                                       F.max_by(F.struct("host", "path", "lines"), place).alias("last"))
+    ends = ranged.groupBy("range").agg(F.min_by(F.struct("host", "copies", "path", "lines"), place).alias("first"),
+                                       F.max_by(F.struct("host", "copies", "path", "lines"), place).alias("last"))
     order = Window.orderBy("range")  # one row per range
     ends = ends.select(F.lead("range").over(order).alias("next"), F.lag("range").over(order).alias("previous"), "first", "last")
     guests = ends.select(F.col("next").alias("range"), "last.*").unionByName(
@@ -179,8 +185,9 @@ def shared_lines(pages: DataFrame) -> DataFrame:
     for name, at in (("before", F.lag), ("after", F.lead)):
         same = at("host").over(near) == F.col("host")
         columns += [F.when(same, at(c).over(near)).alias(f"{c}_{name}") for c in ("path", "lines")]
-    return rows.select("host", "path", "lines", "guest", *columns).where("not guest").drop("guest").mapInArrow(
-        _shared, "host string, path string, shared array<long>").where(F.size("shared") > 0)
+    shared = rows.select("host", "copies", "path", "lines", "guest", *columns).where("not guest").drop("guest").mapInArrow(
+        _shared, "host string, copies long, shared array<long>").where(F.size("shared") > 0)
+    return addresses.select("host", "path", "copies").join(shared, ["host", "copies"]).select("host", "path", "shared")
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
