@@ -6,8 +6,12 @@ nearest candidate is picked in place (no row multiplication, no regrouping). A m
 is exact when its distance is at most the cell size, because every target point
 outside the neighbourhood is farther than that.
 
-Points far from every target point are searched once per distinct coordinate, so a place
-that many records share costs no more than any other. The search descends through nested
+Points far from every target point are finished in the same pass while the target points are
+few enough to be sent to every task: they lie there in packs with a box around each, and only
+packs whose box can hold the nearest one are opened, once per distinct coordinate of a batch.
+
+With more target points, far points are searched once per distinct coordinate by joins, so a
+place that many records share costs no more than any other. The search descends through nested
 squares: the box around a square's target points gives a least and a greatest distance, and
 only squares whose least distance is within the smallest greatest one are opened. No row
 ever holds more than one cell's target points.
@@ -16,7 +20,10 @@ ever holds more than one cell's target points.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +33,50 @@ from urbangrid.session import scratch_path
 # A square holds 16 x 16 squares of the next finer level.
 LEVEL_BITS = 4
 
+# Target points that share a box in the tasks' own search.
+PACK = 128
+
+
+class PackedPoints:
+    """Target points in packs of neighbours: sorted into columns by x, then cut into packs by y."""
+
+    def __init__(self, ids: np.ndarray, x: np.ndarray, y: np.ndarray):
+        packs = -(-len(ids) // PACK)
+        column = np.empty(len(ids), int)
+        column[np.argsort(x, kind="stable")] = np.arange(len(ids)) // (PACK * math.ceil(math.sqrt(packs)))
+        order = np.lexsort((y, column))
+        self.ids, self.x, self.y = ids[order], x[order], y[order]
+        at = np.arange(0, len(ids), PACK)
+        self.boxes = [f.reduceat(v, at) for v in (self.x, self.y) for f in (np.minimum, np.maximum)]
+
+    def nearest(self, x: float, y: float) -> tuple[float, int]:
+        """Squared distance and id of the nearest target point; ties go to the smallest id."""
+        x0, x1, y0, y1 = self.boxes
+        least = np.maximum(0, np.maximum(x0 - x, x - x1)) ** 2 + np.maximum(0, np.maximum(y0 - y, y - y1)) ** 2
+        most = np.maximum(np.abs(x0 - x), np.abs(x1 - x)) ** 2 + np.maximum(np.abs(y0 - y), np.abs(y1 - y)) ** 2
+        best = (math.inf, 0)
+        for pack in np.flatnonzero(least <= most.min()):
+            at = slice(pack * PACK, (pack + 1) * PACK)
+            d2 = (self.x[at] - x) ** 2 + (self.y[at] - y) ** 2
+            best = min(best, (float(d2.min()), int(self.ids[at][d2 == d2.min()].min())))
+        return best
+
+
+def _pack_search(ref: DataFrame) -> Callable[[Column, Column], Column]:
+    """A function that gives struct<d2, id> of the nearest target point, or null without a point."""
+    points = ref.select("id", "x", "y").toPandas()
+    packed = ref.sparkSession.sparkContext.broadcast(PackedPoints(*(points[c].to_numpy() for c in ("id", "x", "y"))))
+
+    @F.pandas_udf("d2 double, id long")
+    def search(x: pd.Series, y: pd.Series) -> pd.DataFrame:
+        places = pd.DataFrame({"x": x, "y": y})
+        distinct = places.dropna().drop_duplicates()
+        found = [packed.value.nearest(*p) for p in distinct.itertuples(index=False)]
+        distinct = distinct.assign(d2=[f[0] for f in found], id=pd.array([f[1] for f in found], "Int64"))
+        return places.merge(distinct, "left", ["x", "y"])[["d2", "id"]]
+
+    return search
+
 
 def _neighbourhood_index(ref: DataFrame, cell: float) -> DataFrame:
     """(gx, gy) -> array<struct<id, x, y>> of the target points in the 3 x 3 block around each cell."""
@@ -102,7 +153,8 @@ def nearest(points: DataFrame, ref: DataFrame, x: Column, y: Column, out_id: str
 
     ``ref`` has columns id, x, y in the same planar units; those without a coordinate are never
     nearest. Rows with a null or NaN coordinate get nulls. One output row per input row.
-    Distinct far coordinates are written once to the session's scratch folder.
+    ``limit`` bounds what is sent to every task, in bytes; beyond it, distinct far coordinates are
+    written once to the session's scratch folder and ``points`` is read twice.
     """
     def placed(a, b):
         return a.isNotNull() & b.isNotNull() & ~F.isnan(a) & ~F.isnan(b)
@@ -123,9 +175,13 @@ def nearest(points: DataFrame, ref: DataFrame, x: Column, y: Column, out_id: str
     pts = pts.withColumn("__nn_near", _best(F.col("__nn_c"), px, py)).drop("__nn_c")
     pts = pts.withColumn("__nn_near", F.when(near["d2"] <= cell * cell, near))
 
+    unmatched = placed(px, py) & near.isNull()
+    if nbytes <= limit:
+        far = _pack_search(ref)(F.when(unmatched, px), F.when(unmatched, py))
+        pts = pts.withColumn("__nn_far", far).withColumn("__nn_near", F.coalesce(near, F.when(unmatched, F.col("__nn_far"))))
+        return pts.withColumns({out_id: near["id"], out_dist: F.sqrt(near["d2"])}).drop("__nn_x", "__nn_y", "__nn_near", "__nn_far")
     spark = points.sparkSession
     path = scratch_path(spark, "far-points")
-    unmatched = placed(px, py) & near.isNull()
     pts.where(unmatched).select(px.alias("x"), py.alias("y")).distinct().write.parquet(path)
     far = spark.read.parquet(path)
     n_far = far.count()

@@ -5,6 +5,8 @@ point has exactly one grid cell. The polygon side is grouped into one row per gr
 cell holding its candidate polygons, so joining points to it is an equi-join on the
 cell key that never multiplies point rows. The exact test (bounding box, then ray
 crossings over the edges) runs as a higher-order filter over the few candidates.
+Polygons much larger than the others are kept in a coarser grid, which the points meet in
+a join of its own, so one region-wide polygon doesn't fill millions of small cells.
 
 The candidate table grows with the polygon layer, not with the events: it is broadcast
 when its measured size is under the limit and shuffled on the key otherwise, in which
@@ -13,6 +15,7 @@ case adaptive execution splits grid cells that hold many points.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -23,9 +26,31 @@ from urbangrid.operators.sizing import DEFAULT_BROADCAST_BYTES, broadcast_if_sma
 Predicate = Callable[[Column, Column, Column], Column]
 
 
+# A polygon whose box is longer than so many grid cells is stored in larger squares, at most
+# MOST_SQUARES of them along a side. Shorter edge lists make small squares worth their rows until then.
+LONGEST_IN_CELLS = 64
+MOST_SQUARES = 16
+
+
+def _side_class(bbox: Column) -> Column:
+    """Four times the binary logarithm of the longer side of a box, rounded up; null for a point."""
+    return F.ceil(4 * F.log2(F.greatest(bbox["maxx"] - bbox["minx"], bbox["maxy"] - bbox["miny"])))
+
+
+def _level(side_class: int, cell: float) -> int:
+    over = side_class / 4 - math.log2(cell)
+    return math.ceil(over - math.log2(MOST_SQUARES)) if over > math.log2(LONGEST_IN_CELLS) else 0
+
+
+def grid_level(bbox: Column, cell: float) -> Column:
+    """The level of the grid that holds a box: its squares are 2 ** level times the grid cell."""
+    over = _side_class(bbox) / 4 - F.lit(math.log2(cell))
+    return F.when(over > math.log2(LONGEST_IN_CELLS), F.ceil(over - math.log2(MOST_SQUARES))).otherwise(0).cast("int")
+
+
 def plan_index(shapes: DataFrame, shape_size: Callable[[Column], Column], bbox: str = "bbox",
-               cell: float | None = None, per_width: float = 1.0) -> tuple[float, int]:
-    """Grid cell size and estimated index bytes from one aggregate over the polygon table.
+               cell: float | None = None, per_width: float = 1.0) -> tuple[float, int, list[int]]:
+    """Grid cell size, estimated index bytes and the levels in use, from one aggregate over the polygon table.
 
     The default cell is the median bounding-box side divided by ``per_width``, so a
     typical polygon covers a few cells (more with clipped edges, which then get shorter
@@ -33,14 +58,14 @@ def plan_index(shapes: DataFrame, shape_size: Callable[[Column], Column], bbox:
     """
     b = F.col(bbox)
     w, h = b["maxx"] - b["minx"], b["maxy"] - b["miny"]
-    mw, mh, n, units, aw, ah = measure(
+    mw, mh, n, units, aw, ah, sides = measure(
         shapes, F.percentile_approx(w, 0.5, 1000), F.percentile_approx(h, 0.5, 1000), F.count("*"),
-        F.sum(shape_size(F.col("shape"))), F.avg(w), F.avg(h))
+        F.sum(shape_size(F.col("shape"))), F.avg(w), F.avg(h), F.collect_set(_side_class(b)))
     if cell is None:
         cell = (max(mw or 0.0, mh or 0.0) or 1.0) / per_width
-    per_poly = ((aw or 0.0) / cell + 2) * ((ah or 0.0) / cell + 2)
+    per_poly = min(((aw or 0.0) / cell + 2) * ((ah or 0.0) / cell + 2), (LONGEST_IN_CELLS + 1.0) ** 2)
     nbytes = int(per_poly * ((units or 0) * 40 + (n or 0) * 96))
-    return cell, nbytes
+    return cell, nbytes, sorted({0} | {_level(s, cell) for s in sides})
 
 
 Clip = Callable[[Column, Column, Column, Column], Column]
@@ -53,9 +78,12 @@ def clip_edges(edges: Column, x0: Column, y0: Column, y1: Column) -> Column:
 
 
 def grid_index(polys: DataFrame, id_col: str, shape_col: str, bbox: str, cell: float,
-               extra: list[str] | None = None, clip: Clip | None = None) -> DataFrame:
+               extra: list[str] | None = None, clip: Clip | None = None, level: int | None = None) -> DataFrame:
     """One row per grid cell (gx, gy) with the array of candidate polygons covering it.
 
+    With a ``level``, only the polygons of that level are taken, in squares of its size, so a
+    polygon never covers more than some hundred squares; without one, all go to the same cells.
+
     ``polys`` has an id, a shape (whatever the predicate reads) and a bounding box
     struct<minx, miny, maxx, maxy>. Polygons with an empty box are skipped. ``clip``
     reduces a shape to what points of one grid cell need (shape, x0, y0, y1): for ray
@@ -64,6 +92,9 @@ def grid_index(polys: DataFrame, id_col: str, shape_col: str, bbox: str, cell: f
     """
     extra = extra or []
     b = F.col(bbox)
+    if level is not None:
+        polys = polys.where(grid_level(b, cell) == level)
+        cell = cell * 2 ** level
     gx0, gx1 = F.floor(b["minx"] / cell), F.floor(b["maxx"] / cell)
     gy0, gy1 = F.floor(b["miny"] / cell), F.floor(b["maxy"] / cell)
     keyed = (polys.where(b["minx"].isNotNull())
@@ -79,13 +110,25 @@ def grid_index(polys: DataFrame, id_col: str, shape_col: str, bbox: str, cell: f
     return keyed.groupBy("gx", "gy").agg(F.collect_list(cand).alias("cands"))
 
 
-def locate(points: DataFrame, index: DataFrame, x: Column, y: Column, cell: float,
+def level_indexes(polys: DataFrame, cell: float, levels: list[int], clip: Clip | None = None) -> dict[int, DataFrame]:
+    """The grid index of each level of a polygon table with the columns id, shape and bbox."""
+    return {level: grid_index(polys, "id", "shape", "bbox", cell, clip=clip, level=level) for level in levels}
+
+
+def locate(points: DataFrame, index: DataFrame | dict[int, DataFrame], x: Column, y: Column, cell: float,
            predicate: Predicate, out: str, broadcast_bytes: int | None = None,
            limit: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Add ``out``: sorted array of candidate ids whose polygon contains (x, y).
 
-    One output row per input row. Rows with a null coordinate get an empty array.
+    ``index`` is one grid index, or one for each level. One output row per input row. Rows
+    with a null coordinate get an empty array.
     """
+    if isinstance(index, dict):
+        parts = [f"{out}_{level}" for level in index]
+        for part, (level, one) in zip(parts, index.items()):
+            points = locate(points, one, x, y, cell * 2 ** level, predicate, part, broadcast_bytes, limit)
+        found = F.col(parts[0]) if len(parts) == 1 else F.array_sort(F.concat(*parts))
+        return points.withColumn(out, found).drop(*parts)
     tmp = "__pip"
     pts = points.withColumns({
         f"{tmp}_x": x, f"{tmp}_y": y,
@@ -111,7 +154,7 @@ def locate(points: DataFrame, index: DataFrame, x: Column, y: Column, cell: floa
     return res.drop(f"{tmp}_x", f"{tmp}_y", f"{tmp}_gx", f"{tmp}_gy", f"{tmp}_cands")
 
 
-def within(points: DataFrame, index: DataFrame, x: Column, y: Column, cell: float, predicate: Predicate,
+def within(points: DataFrame, index: DataFrame | dict[int, DataFrame], x: Column, y: Column, cell: float, predicate: Predicate,
            broadcast_bytes: int | None = None, limit: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Spatial filter: the points inside any indexed polygon, with their own columns only.
 

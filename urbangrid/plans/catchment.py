@@ -223,8 +223,8 @@ def requests_in_region(reqs: DataFrame, region: DataFrame) -> DataFrame:
         F.flatten(F.transform("part", poly.ring_edges)).alias("shape")).checkpoint()
     if parts.isEmpty():
         return reqs.limit(0)
-    size, nbytes = sj.plan_index(parts, F.size)
-    index = sj.grid_index(parts, "id", "shape", "bbox", size)
+    size, nbytes, levels = sj.plan_index(parts, F.size)
+    index = sj.level_indexes(parts, size, levels)
     return sj.within(reqs.where(geo.is_located()), index, F.col("longitude"), F.col("latitude"), size, poly.inside_edges, nbytes)
 
 

@@ -66,8 +66,8 @@ def locate_in_cells(points: DataFrame, cells: DataFrame, out: str = "cells_found
                     grid: float | None = None) -> DataFrame:
     """Add ``out``: sorted indexes of the cells whose polygon contains (lon, lat), planar even-odd."""
     shapes = cell_shapes(cells)
-    size, nbytes = sj.plan_index(shapes, _edge_count, cell=grid, per_width=CELL_GRID_PER_WIDTH)
-    index = sj.grid_index(shapes, "id", "shape", "bbox", size, clip=sj.clip_edges)
+    size, nbytes, levels = sj.plan_index(shapes, _edge_count, cell=grid, per_width=CELL_GRID_PER_WIDTH)
+    index = sj.level_indexes(shapes, size, levels, sj.clip_edges)
     located = is_located(lat, lon)
     return sj.locate(points, index, F.when(located, F.col(lon)), F.when(located, F.col(lat)),
                      size, lambda shape, px, py: poly.inside_edges(shape, px, py), out,

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from urbangrid.functions import geo
 from urbangrid.functions import polygon as poly
 from urbangrid.operators import spatial_join as sj
+from urbangrid.operators.overlay import shared_areas
 from urbangrid.operators.polygons import clean_region, self_crossing_rings
+from urbangrid.plans.hexlayer import resolution_cells
 from urbangrid.sources import tables
 
 
@@ -129,8 +131,8 @@ def locate_in_suburbs(points: DataFrame, subs: DataFrame, out: str,
     """Add ``out``: array of struct<suburb_id, suburb_name> of the records containing the point,
     sorted by suburb_id. Points are tested in spherical Web Mercator metres."""
     shapes = suburb_shapes(subs)
-    size, nbytes = sj.plan_index(shapes, _shape_size, per_width=SUBURB_GRID_PER_WIDTH)
-    index = sj.grid_index(shapes, "id", "shape", "bbox", size, clip=_clip_parts)
+    size, nbytes, levels = sj.plan_index(shapes, _shape_size, per_width=SUBURB_GRID_PER_WIDTH)
+    index = sj.level_indexes(shapes, size, levels, _clip_parts)
     located = geo.is_located(lat, lon)
     x = F.when(located, geo.mercator_x(lon))
     y = F.when(located, geo.mercator_y(lat))
@@ -160,3 +162,23 @@ def suburb_label_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("located_rows") - F.col("inside_named")).alias("outside_named"),
                       ((F.col("located_rows") - F.col("inside_named")) / F.col("located_rows")).alias(
                           "mismatch_rate"))
+
+
+# Smallest shared area, in square metres, that makes a cell and a suburb overlap.
+LEAST_OVERLAP_M2 = 1.0
+
+
+def cell_suburb_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area that each resolution-8 cell shares with each suburb boundary, and its share of the cell.
+
+    With it, figures per cell can be carried over to suburbs. Areas are planar Web Mercator ones.
+    """
+    cells = resolution_cells(tables.hex_features(spark, data_dir), 8)
+    corner = lambda v: F.struct(geo.mercator_x(v[0]).alias("x"), geo.mercator_y(v[1]).alias("y"))
+    hexagons = cells.select(F.col("index").alias("id"), F.array(F.transform("geometry", lambda ring: F.transform(ring, corner))).alias("region"))
+    subs = tables.suburbs(spark, data_dir)
+    met = shared_areas(hexagons, subs.select(F.col("suburb_id").alias("id"), F.col("geometry").alias("region")))
+    met = met.where(F.col("shared") >= LEAST_OVERLAP_M2)
+    return met.join(subs, met["b_id"] == subs["suburb_id"]).select(
+        F.col("a_id").alias("index"), "suburb_id", "suburb_name", F.col("shared").alias("overlap_m2"),
+        (F.col("shared") / F.col("a_area")).alias("cell_share"))
