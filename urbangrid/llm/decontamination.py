@@ -10,6 +10,11 @@ verbatim copy is found beside a version with other values.
 A capital that begins a sentence may be a name or not. Windows with one are therefore read
 both ways, in documents and benchmark alike.
 
+A window of placeholders alone, as in a list of numbers, looks like its neighbours. It only
+matches at the same distance from the same word before it (for the first ones of an item, after
+it), and most windows with a word of their own must be found too. An item without any such
+word is compared by its values.
+
 Documents are reduced before the join by a bitmap of fixed size that marks the hashes of
 benchmark windows, so only rows with a likely partner are joined, however large either side is.
 """
@@ -41,7 +46,7 @@ _ENDS, _CAPITAL = 1, 2
 REMEMBERED_WORDS = 500_000
 #: A slot's place in the text, whether it is a capital that begins a sentence, and its value.
 SLOT = pa.struct([("place", pa.int32()), ("begins", pa.bool_()), ("value", pa.string())])
-WINDOWS_SCHEMA = ("id long, place int, n_windows int, hash long, names_begin boolean, "
+WINDOWS_SCHEMA = ("id long, place int, n_windows int, n_worded int, worded boolean, hash long, names_begin boolean, "
                   "slots array<struct<place:int,begins:boolean,value:string>>")
 
 #: Stands for all places of a document together, which also finds an item that inserted text pulls apart.
@@ -90,11 +95,61 @@ def _window_hashes(template: np.ndarray, ends: np.ndarray, size: int, short: lis
     return B.mix(h)
 
 
+def _tied(hashes: np.ndarray, at: np.ndarray, to: np.ndarray, template: np.ndarray) -> np.ndarray:
+    """The hashes of the windows at ``at``, tied to the word at ``to`` and the distance to it."""
+    distance = (to - at).astype(np.int64).view(np.uint64)
+    return B.mix(hashes[at] + template[to] * np.uint64(0x9E3779B97F4A7C15) + distance * np.uint64(0xC2B2AE3D27D4EB4F))
+
+
+def _readings(words: list[str], ends: np.ndarray, size: int, codes: _Codes, is_item: bool):
+    """All hashes by which the windows of some texts are compared.
+
+    Returns the windows with a word of their own, a mask of the slots, the capitals that begin a
+    sentence, and a list of (places, hashes, whether those capitals are names).
+    """
+    n, counts = len(words), np.diff(ends)
+    template, begins = _template(words, ends, codes)
+    named = np.where(begins, np.uint64(NAME_CODE), template)
+    short = np.flatnonzero((counts > 0) & (counts < size)).tolist()
+    whole = B.whole_windows(ends, size, n)
+    whole[ends[short]] = True
+    doc = np.repeat(np.arange(len(counts)), counts)
+    stop = np.minimum(np.arange(n) + size, ends[doc + 1])
+    words_before = np.append(0, np.cumsum(named > NAME_CODE))
+    worded = words_before[stop] > words_before[:-1]
+    plain, other = (_window_hashes(t, ends, size, short) for t in (template, named))
+    out = [(np.flatnonzero(whole & worded), plain, False), (np.flatnonzero(whole & worded & (other != plain)), other, True)]
+    out = [(at, h[at], names) for at, h, names in out]
+    bare = np.flatnonzero(whole & ~worded)
+    if len(bare):
+        real = np.flatnonzero(named > NAME_CODE)
+        near = np.searchsorted(real, bare)
+        before = np.where(near > 0, real[near - 1] if len(real) else -1, -1)
+        after = np.where(near < len(real), np.append(real, n)[near], n)
+        has_before, has_after = before >= ends[doc[bare]], after < ends[doc[bare] + 1]
+        by_value = ~has_before & ~has_after if is_item else np.ones(len(bare), bool)
+        if is_item:  # one way each
+            has_after &= ~has_before
+        for use, to in ((has_before, before), (has_after, after)):
+            for h, names in ((plain, False), (other, True)):
+                at = use & ((other[bare] != plain[bare]) | (not names))
+                out.append((bare[at], _tied(h, bare[at], to[at], template), names))
+        values = template.copy()
+        slots = np.flatnonzero(named <= NAME_CODE)
+        values[slots] = [xxhash.xxh64_intdigest(words[j].strip(EDGES).lower()) for j in slots.tolist()]
+        at = bare[by_value]
+        out.append((at, B.mix(_window_hashes(values, ends, size, short)[at]), False))
+        if is_item:
+            worded[at] = True
+    return whole, worded, template <= NAME_CODE, begins, out
+
+
 def template_windows(df: DataFrame, size: int, id_col: str, text_col: str, marks: np.ndarray | None = None) -> DataFrame:
-    """Hash and slot values of every window of template words; with marks, only those that the bitmap holds.
+    """Hashes and slot values of every window of template words; with marks, only those that the bitmap holds.
 
-    A text with fewer words than a window is one window. A window with a capital that begins
-    a sentence comes twice, the second time (``names_begin``) with that word as a name.
+    Without marks the texts are benchmark items. A text with fewer words than a window is one
+    window. A window with a capital that begins a sentence comes twice, the second time
+    (``names_begin``) with that word as a name. ``worded`` windows have a word that is no slot.
     """
     packed = None if marks is None else np.packbits(marks)
 
@@ -108,29 +163,22 @@ def template_windows(df: DataFrame, size: int, id_col: str, text_col: str, marks
                 words += text.split() if text else []
                 ends.append(len(words))
             ends = np.array(ends)
-            template, begins = _template(words, ends, codes)
-            counts = np.diff(ends)
-            short = np.flatnonzero((counts > 0) & (counts < size)).tolist()
-            whole = B.whole_windows(ends, size, len(words))
-            whole[ends[short]] = True
-            plain = _window_hashes(template, ends, size, short)
-            named = np.where(begins, np.uint64(NAME_CODE), template)
-            for names_begin, codes_read in ((False, template), (True, named)):
-                h = _window_hashes(named, ends, size, short) if names_begin else plain
-                kept = whole & (h != plain) if names_begin else whole.copy()
+            whole, worded, fixed_slots, begins, readings = _readings(words, ends, size, codes, marks is None)
+            n_windows, n_worded = (np.diff(np.append(0, np.cumsum(m))[ends]).astype(np.int32) for m in (whole, whole & worded))
+            for at, h, names_begin in readings:
                 if held is not None:
-                    kept &= held[h >> np.uint64(64 - int(len(held)).bit_length() + 1)]
-                at = np.flatnonzero(kept)
+                    kept = held[h >> np.uint64(64 - int(len(held)).bit_length() + 1)]
+                    at, h = at[kept], h[kept]
+                slot = fixed_slots | begins if names_begin else fixed_slots
                 doc = np.searchsorted(ends, at, side="right") - 1
-                slot = codes_read <= NAME_CODE
                 slots = [[{"place": j - start, "begins": bool(begins[j]), "value": words[j].strip(EDGES)}
                           for j in range(a, min(a + size, e)) if slot[j]]
                          for a, start, e in zip(at.tolist(), ends[doc].tolist(), ends[doc + 1].tolist())]
                 yield pa.record_batch([
                     batch.column(0).take(pa.array(doc)), pa.array((at - ends[doc]).astype(np.int32)),
-                    pa.array(np.maximum(counts[doc] - size + 1, 1).astype(np.int32)), pa.array(h[at].view(np.int64)),
+                    pa.array(n_windows[doc]), pa.array(n_worded[doc]), pa.array(worded[at]), pa.array(h.view(np.int64)),
                     pa.array(np.full(len(at), names_begin)), pa.array(slots, pa.list_(SLOT))],
-                    names=["id", "place", "n_windows", "hash", "names_begin", "slots"])
+                    names=["id", "place", "n_windows", "n_worded", "worded", "hash", "names_begin", "slots"])
 
     return df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")
                      ).mapInArrow(run, WINDOWS_SCHEMA)
@@ -150,7 +198,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 5,
     """
     ensure_local_checkpoint_dir(docs.sparkSession)
     items = template_windows(benchmark.where(F.col(item_col).isNotNull()), window, item_col, item_text_col).select(
-        F.col("id").alias("item_id"), F.col("place").alias("item_place"), "n_windows", "hash",
+        F.col("id").alias("item_id"), F.col("place").alias("item_place"), "n_windows", "n_worded", "worded", "hash",
         F.col("names_begin").alias("item_names_begin"), F.col("slots").alias("item_slots")).distinct()
     marks = np.zeros(1 << filter_bits, bool)
     for row in items.select(F.shiftrightunsigned("hash", 64 - filter_bits).alias("bit")).distinct().toLocalIterator():
@@ -158,7 +206,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 5,
     found = template_windows(docs.where(F.col(id_col).isNotNull()), window, id_col, text_col, marks).select(
         F.col("id").alias("doc_id"), "place", "hash", "names_begin", "slots")
     matched = found.join(items, "hash").select(
-        "doc_id", "item_id", "item_place", "n_windows", (F.col("place") - F.col("item_place")).alias("apart"),
+        "doc_id", "item_id", "item_place", "n_windows", "n_worded", "worded", (F.col("place") - F.col("item_place")).alias("apart"),
         (F.col("names_begin") | F.col("item_names_begin")).cast("int").alias("reading"),
         F.transform(F.arrays_zip("item_slots", "slots"), lambda s: F.struct(
             s.item_slots.place.alias("place"), s.item_slots.value.alias("a"), s.slots.value.alias("b"),
@@ -169,7 +217,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 5,
         "apart", F.explode(F.array(F.col("apart") - 1, "apart", F.col("apart") + 1, F.lit(ANYWHERE))))
     key = ["doc_id", "item_id", "reading", "apart"]
     shares = judged.groupBy(*key).agg(
-        (F.count_distinct("item_place") / F.max("n_windows")).alias("share")).where(F.col("share") >= min_share)
+        (F.count_distinct("item_place") / F.max("n_windows")).alias("share"),
+        (F.count_distinct(F.when(F.col("worded"), F.col("item_place"))) / F.max("n_worded")).alias("worded_share")
+    ).where(F.least("share", "worded_share") >= min_share).drop("worded_share")
     # A sentence that begins with the same word on both sides says nothing about names.
     slots = judged.select(*key, F.explode("slots").alias("slot")).select(*key, "slot.*").where("not (begins and a = b)")
     votes = slots.select(*key, "place", "a", "b").distinct().groupBy(*key, "a", "b").agg(F.count("*").alias("n"))
