@@ -61,3 +61,22 @@ def test_longest_common_subsequence():
         assert places == sorted(set(places)) and len(places) == size[-1][-1]
         rest = iter(b)
         assert all(a[i] in rest for i in places)
+
+
+def test_classes_of_the_page_and_left_out_closing_tags():
+    own = lambda page: [x for k, x in text_lines(page) if k == 2]
+    assert own('<body class="single has-sidebar footer"><article class="post"><header class="post-header"><h1>Title</h1></header>'
+               '<p class="related-work">Text<div class="sidebar">no</div></article>') == ["Title", "Text"]
+    assert own("<main><ul><li class=menu>A<li class=menu>B</ul><p>Text<table><tr><td class=ad>x<td>y<tr><td>z</table>end</main>") == [
+        "Text", "y", "z", "end"]
+    lines = text_lines("<head><meta a=b><p>one<span class=ad>two <span>three</span> four</span> five</p></div></li>six")
+    assert [x for k, x in lines if k] == ["one", "five", "six"]
+
+
+def test_changing_entries_of_a_shared_menu_go(spark):
+    def page(i):
+        menu = "".join(f"<li>{x}" for x in ["Home", "News", "Shop", "Jobs", "Help", "Contact", "Press", f"Offer {i}"])
+        return f"<ul>{menu}</ul><div class=text><p>Text {i}<p>More of {i}</div><ul class=tags><li>tag {i}</ul>"
+
+    got = texts(spark, [(f"http://g.example/{i}", page(i)) for i in range(12)])
+    assert got == {i: f"Text {i}\nMore of {i}\ntag {i}" for i in range(12)}
