@@ -44,3 +44,15 @@ def test_odd_texts_and_nothing_to_learn_from(make_docs):
     assert learn_languages(docs.withColumn("lang", F.lit(None).cast("string"))) is None
     assert {r.lang_pred for r in identify_languages(docs, None).collect()} == {"und"}
     assert identify_languages(make_docs([]), model).collect() == []
+
+
+def test_a_rare_language_is_learned_and_signs_are_no_letters(make_docs):
+    words = {"en": "the quick brown fox jumps over lazy dogs".split(), "el": "καλημέρα κόσμε πώς είσαι σήμερα φίλε μου".split()}
+    r = np.random.default_rng(4)
+    text = lambda lang: " ".join(r.choice(words[lang], 30))
+    docs = make_docs([text("en") for _ in range(6000)] + [text("el") for _ in range(3)])
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") < 6000, "en").otherwise("el"))
+    model = learn_languages(docs)
+    assert model.languages == ["el", "en"]
+    got = identify_languages(make_docs([text("el"), text("en"), "12 ½ ²", "٣ _"]), model).collect()
+    assert [x.lang_pred for x in got] == ["el", "en", "und", "und"]

@@ -10,12 +10,12 @@ a few matrix products; every byte of every text is read.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import regex
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urbangrid.llm import blocks as B
@@ -26,7 +26,7 @@ HIDDEN_UNITS, SEGMENT, SIDE_BY_SIDE = 8, 128, 2048
 #: The symbol after the 256 bytes that fills the last segment of a text.
 PADDING = 256
 
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 UNDETERMINED = "und"
 
 
@@ -153,23 +153,28 @@ def pooled(model: LanguageModel, data: np.ndarray, ends: np.ndarray) -> np.ndarr
     return total / np.maximum(np.diff(ends), 1)[:, None]
 
 
-def learn_languages(labelled: DataFrame, texts: int = 4000, id_col: str = "doc_id", text_col: str = "text",
+def learn_languages(labelled: DataFrame, texts: int = 1000, id_col: str = "doc_id", text_col: str = "text",
                     lang_col: str = "lang") -> LanguageModel | None:
-    """Train on a sample of at most ``texts`` labelled texts, one segment from a place chosen by hash in each.
+    """Train on a sample of at most ``texts`` texts of each language, one segment from a place chosen by hash in each.
 
+    The texts with the smallest hashes are taken. Of a common language only hashes below a bound
+    are looked at, which leaves about twice as many, so the tasks send little however many they are.
     Returns None if no text with a letter has a label.
     """
-    key = F.xxhash64(F.col(id_col).cast("string"))
-    text = F.col(text_col).cast("string")
-    start = F.pmod(F.xxhash64(key), F.greatest(F.length(text) - SEGMENT, F.lit(1))).cast("int") + 1
-    sample = labelled.where(F.col(lang_col).isNotNull() & text.rlike("\\p{L}")).select(
-        F.col(lang_col).cast("string").alias("lang"), F.substring(text, start, F.lit(SEGMENT)).alias("piece"), key.alias("key"))
-    rows = sample.orderBy("key", "piece", "lang").limit(texts).collect()
+    key, text, lang = F.xxhash64(F.col(id_col).cast("string")), F.col(text_col).cast("string"), F.col(lang_col).cast("string")
+    able = labelled.where(lang.isNotNull() & text.rlike("\\p{L}")).select(lang.alias("lang"), text.alias("text"), key.alias("key"))
+    share = F.least(F.lit(1.0), F.lit(2.0 * texts + 100) / F.count("*"))
+    bounds = able.groupBy("lang").agg(share.alias("share"))
+    start = F.pmod(F.xxhash64("key"), F.greatest(F.length("text") - SEGMENT, F.lit(1))).cast("int") + 1
+    few = able.join(F.broadcast(bounds), "lang").where((F.col("key") / 2.0 ** 64 + 0.5) <= F.col("share"))  # a row for each language
+    pieces = few.select("lang", "key", F.substring("text", start, F.lit(SEGMENT)).alias("piece"))
+    order = Window.partitionBy("lang").orderBy("key", "piece")
+    rows = pieces.withColumn("n", F.row_number().over(order)).where(F.col("n") <= texts).orderBy("key", "piece", "lang").collect()
     if not rows:
         return None
     languages = sorted({r.lang for r in rows})
-    pieces = pa.chunked_array([pa.array([r.piece.encode()[:SEGMENT] for r in rows], pa.large_binary())])
-    segments, doc = cut_segments(*B.bytes_of(pieces))
+    cut = pa.chunked_array([pa.array([r.piece.encode()[:SEGMENT] for r in rows], pa.large_binary())])
+    segments, doc = cut_segments(*B.bytes_of(cut))
     return train(segments, np.array([languages.index(r.lang) for r in rows])[doc], languages)
 
 
