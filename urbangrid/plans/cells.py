@@ -8,14 +8,18 @@ import time
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from urbangrid.functions import polygon as poly
 from urbangrid.functions.geo import coord_missing, is_located
 from urbangrid.functions.h3 import with_h3_cell
 from urbangrid.operators import spatial_join as sj
+from urbangrid.operators.numbering import with_row_numbers
 from urbangrid.plans.hexlayer import cell_shapes, resolution_cells
 from urbangrid.schemas import REQUEST_COLUMNS, REQUESTS
+from urbangrid.session import ensure_local_checkpoint_dir, scratch_path
 from urbangrid.sources import tables
+from urbangrid.sources.csv_exact import read_exports, write_exports
 
 log = logging.getLogger(__name__)
 
@@ -249,6 +253,41 @@ def fallback_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("h3_level8_index", "requests", F.coalesce("in_layer", F.lit(False)).alias("in_layer"))
 
 
+EXPORTS = 10
+
+
+def run_export_indexed(indexed: DataFrame, output_path: str, exports: int = EXPORTS) -> None:
+    """Job: write equally large gzipped CSV exports of the indexed requests, with a row counter over all of them."""
+    numbered = with_row_numbers(indexed, ["creation_timestamp", "notification_number"])
+    write_exports(numbered.withColumn("part", (F.col("row_number") % exports).cast("int")), output_path, "row_number", "part")
+
+
+def export_indexed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indexed requests as ten exports that can be loaded one by one, read back from their files."""
+    ensure_local_checkpoint_dir(spark)
+    indexed, out = assign_request_cells(spark, data_dir), scratch_path(spark, "indexed-exports")
+    run_export_indexed(indexed, out)
+    return read_exports(spark, out, T.StructType([T.StructField("row_number", T.LongType()), *indexed.schema.fields]), "part")
+
+
+def cell_requests_with_unlocated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per cell, with those without a cell shared out as the located ones of their suburb lie.
+
+    What can't be shared out is counted in a row without a cell.
+    """
+    cell, suburb = F.col("h3_level8_index"), F.col("official_suburb")
+    counts = assign_request_cells(spark, data_dir).groupBy(
+        suburb, F.when(cell != "0", cell).alias("h3_level8_index")).agg(F.count("*").alias("n")).checkpoint()
+    in_suburb = counts.where(suburb.isNotNull()).groupBy("official_suburb").agg(
+        F.sum(F.when(cell.isNotNull(), F.col("n"))).alias("placed"), F.sum(F.when(cell.isNull(), F.col("n"))).alias("open"))
+    shared = counts.join(in_suburb, "official_suburb", "left").withColumn(
+        "share", F.when(cell.isNotNull(), F.coalesce(F.col("n") * F.col("open") / F.col("placed"), F.lit(0.0)))
+        .when(F.col("placed").isNull(), F.col("n").cast("double")))
+    found = shared.where(F.col("share").isNotNull()).groupBy("h3_level8_index").agg(
+        F.sum(F.when(cell.isNotNull(), F.col("n")).otherwise(0)).alias("located"), F.sum("share").alias("unlocated"))
+    return found.select("h3_level8_index", "located", "unlocated", (F.col("located") + F.col("unlocated")).alias("requests"))
+
+
 def main(argv: list[str] | None = None) -> None:
     from urbangrid.session import build_session
 

@@ -12,8 +12,12 @@ from urbangrid.functions import geo
 from urbangrid.functions.pseudonym import pseudonym
 from urbangrid.functions.timeparts import duration_seconds, floor_hours, hours_half_even
 from urbangrid.operators import privacy, wind
+from urbangrid.operators.anonymity import with_classes
+from urbangrid.operators.sizing import broadcast_counted
 from urbangrid.plans.catchment import DEFAULT_LIMIT_SECONDS, DEFAULT_SUBURB
+from urbangrid.plans.requests import latest_request_state
 from urbangrid.plans.wind import DEFAULT_STATION, catchment_hourly_wind, station_wind_series
+from urbangrid.session import ensure_local_checkpoint_dir, scratch_path
 from urbangrid.sources import tables
 
 log = logging.getLogger(__name__)
@@ -109,9 +113,62 @@ def run_anonymise_catchment(spark: SparkSession, data_dir: str, output_path: str
 CATEGORIES = ["directorate", "department", "branch", "section", "code_group", "code", "cause_code"]
 
 
+def run_publish_catchment(spark: SparkSession, data_dir: str, output_path: str) -> None:
+    """Job: write the anonymised catchment requests without category values of a single request."""
+    privacy.suppress_rare(anonymise_catchment_requests(spark, data_dir), CATEGORIES).write.parquet(output_path)
+    log.info("published catchment written to %s", output_path)
+
+
 def suppress_rare_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The anonymised catchment requests as they can be published: no category value of a single request."""
-    return privacy.suppress_rare(anonymise_catchment_requests(spark, data_dir), CATEGORIES)
+    """The anonymised catchment requests as published: no category value points to a single request."""
+    ensure_local_checkpoint_dir(spark)
+    out = scratch_path(spark, "published-catchment")
+    run_publish_catchment(spark, data_dir, out)
+    return spark.read.parquet(out)
+
+
+class SmallClassError(RuntimeError):
+    """Raised when a table to be published has a class of fewer than k requests."""
+
+
+def k_anonymous_requests(state: DataFrame, k: int = 5, grid_m: float = 500.0) -> DataFrame:
+    """Code and duration of the requests, with time and place only as fine as k requests share.
+
+    Codes with fewer than k requests become Other; if that still has fewer, they are left out.
+    """
+    located = geo.is_located()
+    df = geo.with_utm(state, "longitude", "latitude", "_e", "_n", 34, True).select(
+        "code", F.unix_seconds(floor_hours("creation_timestamp", 6)).alias("time"),
+        *(F.when(located, geo.snap_to_grid(c, grid_m)).cast("long").alias(name) for c, name in (("_e", "easting"), ("_n", "northing"))),
+        hours_half_even(duration_seconds("creation_timestamp", "completion_timestamp")).alias("duration_to_completion_hours"))
+    df = df.checkpoint()
+    code = F.col("code")
+    for last in (False, True):  # first rename rare codes, then leave out what is rare even so
+        sizes = df.groupBy("code").count().select(code.alias("_code"), (F.col("count") >= k).alias("_many"))
+        df = df.join(broadcast_counted(sizes), code.eqNullSafe(F.col("_code"))).drop("_code")
+        df = df.where("_many").drop("_many") if last else df.withColumn("code", F.when(F.col("_many"), code).otherwise("Other")).drop("_many")
+    found = with_classes(df.withColumnRenamed("code", "kind"), k)
+    ranges = [f"{d}_{end}" for d in ("easting", "northing") for end in ("from", "to")]
+    return found.select("class_id", F.col("kind").alias("code"), F.col("duration_to_completion_hours").cast("long"),
+                        *(F.timestamp_seconds(c).alias(c) for c in ("time_from", "time_to")), *ranges)
+
+
+def run_publish_k_anonymous(state: DataFrame, output_path: str, k: int = 5) -> None:
+    """Job: write the published requests, unless a class is too small."""
+    published = k_anonymous_requests(state, k).checkpoint()
+    small = published.groupBy("class_id").count().where(F.col("count") < k).count()
+    if small:
+        raise SmallClassError(f"{small} classes have fewer than {k} requests; nothing was published")
+    published.write.parquet(output_path)
+    log.info("requests in classes of %d or more written to %s", k, output_path)
+
+
+def publish_k_anonymous_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current requests as published: at least five share each combination of code, time and place."""
+    ensure_local_checkpoint_dir(spark)
+    out = scratch_path(spark, "published-requests")
+    run_publish_k_anonymous(latest_request_state(spark, data_dir), out)
+    return spark.read.parquet(out)
 
 
 def run_anonymise_all(spark: SparkSession, data_dir: str, output_path: str, station: str = DEFAULT_STATION) -> None:
@@ -120,7 +177,7 @@ def run_anonymise_all(spark: SparkSession, data_dir: str, output_path: str, stat
 
 
 def main(argv: list[str] | None = None) -> None:
-    from urbangrid.session import build_session, ensure_local_checkpoint_dir
+    from urbangrid.session import build_session
 
     ap = argparse.ArgumentParser(description="Anonymise the wind-enriched catchment requests.")
     ap.add_argument("--data", required=True)
