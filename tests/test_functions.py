@@ -158,3 +158,10 @@ def test_label_replacements(spark):
     assert [r.m for r in got] == ["WATER & SANITATION", "CORPORATE SERVICES & MAN", "COMMUNITY SERVICES & HEALTH",
                                   None]
     assert [r.c for r in got] == ["WATER AND SANITATION", "CORPORATE SERVICES AND MAN", "COMM SERV & HEALTH", None]
+
+
+def test_pseudonyms_of_numbers_that_are_too_long_fail(spark):
+    df = spark.createDataFrame([("9" * 17,), ("9" * 30,)], "n string")
+    assert len(df.where("length(n) = 17").select(pseudonym("n").alias("h")).first().h) == 8
+    with pytest.raises(Exception, match="too long"):
+        df.select(pseudonym("n")).collect()

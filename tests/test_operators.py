@@ -263,17 +263,11 @@ def test_region_centroid_with_hole(spark):
 
 
 def test_relational_null_semantics(spark):
-    from urbangrid.operators.relational import (anti_join_on, natural_left_join, semi_join_on, snake_case_names,
-                                                union_all_by_name, whole_row_anti_join)
+    from urbangrid.operators.relational import natural_left_join, snake_case_names
     a = spark.createDataFrame([(1, None, "x"), (2, "b", "y"), (3, "c", "z"), (3, "c", "z")], "k int, t string, v string")
     b = spark.createDataFrame([(None, 1, 10), ("b", 2, 20), ("b", 2, 21)], "t string, k int, w int")
     j = natural_left_join(a, b).collect()
     assert sorted((r.k, r.w) for r in j) == [(1, 10), (2, 20), (2, 21), (3, None), (3, None)]
-    assert sorted(r.k for r in semi_join_on(a, b, ["k", "t"]).collect()) == [1, 2]
-    assert sorted(r.k for r in anti_join_on(a, b, ["k", "t"]).collect()) == [3, 3]
-    assert sorted(r.k for r in whole_row_anti_join(a, a.where("k = 1")).collect()) == [2, 3, 3]
-    u = union_all_by_name(a.select("v", "k"), b.select("k", "w"))
-    assert u.columns == ["v", "k", "w"] and u.count() == 7
     assert snake_case_names(["Date & Time", "Riverlea South Wind Dir V", "date_time", "2020 x", ""]) == [
         "date_time", "riverlea_south_wind_dir_v", "date_time_2", "x2020_x", "x"]
 
@@ -303,3 +297,21 @@ def test_nest_ordered_keeps_every_row(spark):
         assert [(i.ts, i.nn) for i in r["items"]] == want and r.n == len(want)
     back = [tuple(r) for r in unnest(nested, "items", ["k"]).collect()]
     assert sorted(map(str, back)) == sorted(map(str, rows))
+
+
+def test_numbers_with_a_line_break_are_no_digits(spark):
+    from urbangrid.operators.requests import key_is_valid, shard_of
+    df = spark.createDataFrame([("123456789012\n",), ("123456789012",), ("x1",), ("",), (None,)], "notification_number string")
+    assert [tuple(r) for r in df.select(shard_of(), key_is_valid()).collect()] == [
+        (None, False), (2, True), (None, False), (None, False), (None, False)]
+    assert df.select(shard_of(shards=7)).first()[0] is None
+
+
+def test_nearly_equal_tables_are_compared_by_range(spark):
+    from urbangrid.operators.requests import differing_rows, row_differences
+    rows = [(i, None if i % 5 else "a", None if i % 3 else "a", float("nan") if i % 7 == 0 else i / 2) for i in range(2000)]
+    other = [(i, "b", b, x) if i in (4, 400) else (i, b, a, x) if i == 9 else (i, a, b, x) for i, a, b, x in rows if i != 77] + [rows[8]] * 2
+    a, b = (spark.createDataFrame(r, "i int, a string, b string, x double") for r in (rows, other))
+    got = {str(r) for r in differing_rows(a, b, ranges=50).collect()}
+    assert got == {str(r) for r in row_differences(a, b).collect()} and {r.i for r in differing_rows(a, b, ranges=1).collect()} == {4, 8, 9, 77, 400}
+    assert differing_rows(a, a).collect() == []

@@ -1,6 +1,7 @@
 """Sources round-trip exactly; streaming jobs equal their batch versions under any batch split."""
 
 import datetime as dt
+import json
 import math
 import os
 import uuid
@@ -183,3 +184,23 @@ def test_failed_state_read_is_not_taken_for_an_empty_table(spark, tmp_path):
     (tmp_path / "state" / "batch=0" / "part-0.parquet").write_text("damaged on purpose for this test")
     with pytest.raises(Exception):
         requests.read_current_state(spark, f"{tmp_path}/state").collect()
+
+
+@pytest.mark.parametrize("opening", ['{"type":"Feature",', '{ "type" : "Feature",\n ', '{"bbox":[0],"type":"Feature",'])
+def test_one_large_collection_is_read_by_many_tasks(spark, tmp_path, opening):
+    from urbangrid.sources.geojson import read_feature_collection
+    # Names that look like the borders of features are made up for the test.
+    odd = ['a', 'x"},{"type":"Feature",', '}]}', '{"type":"Feature"', 'line\nbreak', '\\"', 'é[']
+    body = [opening + '"id":%d,"properties":{"index":%s,"resolution":8},"geometry":{"type":"Polygon","coordinates":[[[%d.5,1.0],[2.0,3.0]]]}}'
+            % (i, json.dumps(odd[i % 7]), i) for i in range(4000)]
+    for name, part in (("a", body[:3990]), ("b", body[3990:])):
+        (tmp_path / f"{name}.json").write_text('{"type":"FeatureCollection", "features": [\n' + " ,\n".join(part) + "\n]}\n", encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        df = read_feature_collection(spark, str(tmp_path))
+        assert df.rdd.getNumPartitions() > 5 or "bbox" in opening
+        rows = sorted(df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [(r.feature_id, r["index"], r.geometry[0][0][0]) for r in rows] == [(i, odd[i % 7], i + 0.5) for i in range(4000)]

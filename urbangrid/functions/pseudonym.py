@@ -26,14 +26,15 @@ def whole_decimal(d: Column) -> Column:
     """Exact decimal digits of a non-negative whole double, without exponent or fraction.
 
     Below 2^63 the value is exact as a BIGINT. Above, the double is m * 2^e with a
-    53-bit integer m, and the product is formed exactly in DECIMAL(38, 0) (for values
-    below 2^115, which covers every 12-digit id squared).
+    53-bit integer m, and the product is formed exactly in DECIMAL(38, 0). That holds for values
+    below 2^115, which covers the squares of all numbers of 17 digits; larger ones raise an error.
     """
     e = F.greatest(F.floor(F.log2(d)) - F.lit(52), F.lit(0)).cast("int")
     m = (d / F.pow(F.lit(2.0), e)).cast("long")
     scale = F.pow(F.lit(2.0), e).cast("long").cast("decimal(38,0)")
     big = F.when(e <= 62, (m.cast("decimal(38,0)") * scale).cast("decimal(38,0)").cast("string"))
-    return F.when(d < F.lit(_TWO_63), d.cast("long").cast("string")).otherwise(big)
+    too_large = F.when(e > 62, F.raise_error(F.lit("the number is too long for a pseudonym")).cast("string"))
+    return F.when(d < F.lit(_TWO_63), d.cast("long").cast("string")).otherwise(F.coalesce(big, too_large))
 
 
 def pseudonym(number, keep: int = KEEP) -> Column:

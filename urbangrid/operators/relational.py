@@ -32,28 +32,6 @@ def natural_left_join(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.join(b2, cond, "left").select(*[a[c] for c in a.columns], *extra)
 
 
-def semi_join_on(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of a whose key occurs in b (null-safe); a's rows are never multiplied."""
-    b2, cond = _null_safe(a, b.select(*keys).distinct(), keys, "__s_")
-    return a.join(b2, cond, "left_semi")
-
-
-def anti_join_on(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of a whose key does not occur in b (null-safe)."""
-    b2, cond = _null_safe(a, b.select(*keys).distinct(), keys, "__s_")
-    return a.join(b2, cond, "left_anti")
-
-
-def whole_row_anti_join(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Rows of a with no equal row in b over the shared columns (null-safe, set semantics)."""
-    return anti_join_on(a, b, shared_columns(a, b))
-
-
-def union_all_by_name(*frames: DataFrame) -> DataFrame:
-    """Union of frames whose column orders (and sets) differ; missing columns become NULL."""
-    return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), frames)
-
-
 def snake_case_names(names: list[str | None]) -> list[str]:
     """Unique snake_case names, from left to right.
 
@@ -75,8 +53,3 @@ def snake_case_names(names: list[str | None]) -> list[str]:
         taken.add(name)
         out.append(name)
     return out
-
-
-def with_snake_case_columns(df: DataFrame) -> DataFrame:
-    """Rename every column to unique snake_case (metadata only)."""
-    return df.toDF(*snake_case_names(df.columns))

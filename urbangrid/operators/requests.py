@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbangrid.functions.geo import coord_missing
+from urbangrid.operators.sizing import broadcast_counted
 from urbangrid.schemas import REQUEST_COLUMNS
 
 
 def key_is_valid(col: str = "notification_number") -> Column:
     """Exactly 12 ASCII digits: no sign, no white space, leading zeros kept."""
     c = F.col(col)
-    return c.isNotNull() & (F.length(c) == 12) & c.rlike("^[0-9]{12}$")
+    return c.isNotNull() & (F.length(c) == 12) & c.rlike(r"^[0-9]{12}\z")
 
 
 def validation_reason(key: str = "notification_number", ts: str = "creation_timestamp") -> Column:
@@ -139,7 +140,7 @@ def export_changes(earlier: DataFrame, later: DataFrame, key: str = "notificatio
 def shard_of(key: str = "notification_number", shards: int = 10) -> Column:
     """The key read as a decimal integer, modulo ``shards``; NULL when not all digits."""
     c = F.col(key)
-    digits = c.rlike("^[0-9]+$")
+    digits = c.rlike(r"^[0-9]+\z")
     if shards == 10:
         return F.when(digits, F.substring(c, -1, 1).cast("int"))
     return F.when(digits, F.pmod(c.cast("decimal(38,0)"), F.lit(shards)).cast("int"))
@@ -167,3 +168,30 @@ def row_differences(actual: DataFrame, expected: DataFrame, columns: list[str] |
     n_e = F.coalesce(F.col("expected_rows"), F.lit(0))
     side = F.when(n_a > n_e, F.lit("only_in_actual")).otherwise(F.lit("only_in_expected"))
     return j.where(n_a != n_e).select(*both, n_a.alias("actual_rows"), n_e.alias("expected_rows"), side.alias("side"))
+
+
+def differing_rows(actual: DataFrame, expected: DataFrame, columns: list[str] | None = None, ranges: int | None = None,
+                   rows_in_range: int = 100_000) -> DataFrame:
+    """:func:`row_differences` of two large stored tables that are nearly equal.
+
+    Rows are dealt into ranges by a hash of all columns. Only a count and two sums of hashes
+    per range are compared at first; then the rows of the ranges that differ, row by row. Both
+    tables are read twice, but hardly anything is shuffled.
+    """
+    cols = columns or [c for c in actual.columns if c in expected.columns]
+    ranges = ranges or max(1, actual.count() // rows_in_range)
+    nulls = F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in cols))  # a hash skips nulls
+    first, second = F.xxhash64(*cols, nulls), F.xxhash64(nulls, *cols)
+
+    def dealt(df: DataFrame) -> DataFrame:
+        return df.select(*cols, F.pmod(first, F.lit(ranges)).alias("__range"))
+
+    def digests(df: DataFrame) -> DataFrame:
+        sums = [F.sum(h.cast("decimal(38,0)")).alias(name) for name, h in (("a", first), ("b", second))]
+        return df.groupBy(F.pmod(first, F.lit(ranges)).alias("__range")).agg(F.count("*").alias("n"), *sums)
+
+    one, other = digests(actual), digests(expected)
+    both = one.unionByName(other).groupBy("__range", "n", "a", "b").count().where(F.col("count") == 1)
+    differ = broadcast_counted(both.select("__range").distinct().checkpoint())
+    kept = [dealt(df).join(differ, "__range", "left_semi").drop("__range") for df in (actual, expected)]
+    return row_differences(*kept, cols)

@@ -15,6 +15,7 @@ from urbangrid.functions.geo import coord_missing, is_located
 from urbangrid.functions.h3 import with_h3_cell
 from urbangrid.operators import spatial_join as sj
 from urbangrid.operators.numbering import with_row_numbers
+from urbangrid.operators.relational import natural_left_join
 from urbangrid.plans.hexlayer import cell_shapes, resolution_cells
 from urbangrid.schemas import REQUEST_COLUMNS, REQUESTS
 from urbangrid.session import ensure_local_checkpoint_dir, scratch_path
@@ -106,9 +107,8 @@ def index_new_export(requests: DataFrame, earlier: DataFrame, cells: DataFrame,
     equal nulls). Only the other rows go through the spatial join.
     """
     keys = ["notification_number", "latitude", "longitude"]
-    known = earlier.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(F.max(out).alias("__cell")).withColumn("__known", F.lit(True))
-    same = [requests[k].eqNullSafe(known[f"__{k}"]) for k in keys]
-    df = requests.join(known, same, "left").select(*requests.columns, "__cell", F.col("__known").isNotNull().alias("carried_over"))
+    known = earlier.groupBy(*keys).agg(F.max(out).alias("__cell")).withColumn("__known", F.lit(True))
+    df = natural_left_join(requests, known).select(*requests.columns, "__cell", F.col("__known").isNotNull().alias("carried_over"))
     df = df.withColumns({f"__{k}": F.col(k) for k in keys[1:]})
     df = df.withColumns({k: F.when(~F.col("carried_over"), F.col(k)) for k in keys[1:]})
     found = assign_cells(df, cells, "__new").withColumns({k: F.col(f"__{k}") for k in keys[1:]})

@@ -1,13 +1,15 @@
 """GeoJSON hexagon features: FeatureCollection documents and line-delimited files.
 
-A FeatureCollection is one JSON document, read whole by one task; line-delimited
-GeoJSON (one Feature per line) splits across tasks, so it is the format to land large
-layers in. Both are read with a declared schema; doubles are written with the shortest
-text that reads back to the same value, so a round trip is exact.
+A FeatureCollection is one JSON document, but many tasks can read it: the text that opens a
+feature never stands inside a JSON string, where its quotes would be escaped, so it serves as the
+separator of Spark's text reader. Both formats are read with a declared schema; doubles are
+written with the shortest text that reads back to the same value, so a round trip is exact.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,10 +26,34 @@ def _flat(features: DataFrame) -> DataFrame:
         F.col("properties.resolution").alias("resolution"), F.col("geometry.coordinates").alias("geometry"))
 
 
+# How features open, and pieces of a document (up to a closing brace) in which the first one is looked for.
+FEATURE_OPENS = r'\{\s*"type"\s*:\s*"Feature"'
+FIRST_PIECES = 100
+
+
+def _feature_opening(spark: SparkSession, path: str) -> str | None:
+    """The text with which the first feature opens, white space included; None if it has another form."""
+    pieces = spark.read.text(path, lineSep="}").limit(FIRST_PIECES).collect()
+    found = re.search(FEATURE_OPENS, "}".join(r.value for r in pieces))
+    return found and found[0]
+
+
 def read_feature_collection(spark: SparkSession, path: str) -> DataFrame:
-    """One row per feature of FeatureCollection documents: flat attributes plus polygon rings."""
-    doc = spark.read.schema(GEOJSON_COLLECTION).option("multiLine", True).json(path)
-    return _flat(doc.select(F.inline("features")))
+    """One row per feature of FeatureCollection documents: flat attributes plus polygon rings.
+
+    Documents whose features begin with their type, as most programs write them, are split over
+    many tasks; all documents of a folder must then be spaced alike, or the read fails. Others
+    are read whole, one task each.
+    """
+    opening = _feature_opening(spark, path)
+    if opening is None:
+        doc = spark.read.schema(GEOJSON_COLLECTION).option("multiLine", True).json(path)
+        return _flat(doc.select(F.inline("features")))
+    rest = F.col("value")
+    pieces = spark.read.text(path, lineSep=opening).where(~F.ltrim(rest).startswith("{") & ~rest.startswith("\ufeff") | rest.rlike(FEATURE_OPENS))
+    text = F.when(rest.rlike(FEATURE_OPENS), F.raise_error(F.lit(f"a feature does not begin with {opening} like the first one")).cast("string")
+                  ).otherwise(F.concat(F.lit(opening), rest))
+    return _flat(pieces.select(F.from_json(text, GEOJSON_FEATURE, {"mode": "FAILFAST"}).alias("f")).select("f.*"))
 
 
 def read_features_jsonl(spark: SparkSession, path: str) -> DataFrame:
