@@ -94,6 +94,11 @@ def _best(cands: Column, px: Column, py: Column) -> Column:
     return F.array_min(scored)
 
 
+def _once(value: Column) -> Column:
+    """The value as a generated column, which the optimizer can't copy into every place that uses it."""
+    return F.explode(F.array(value))
+
+
 def _join_some(points: DataFrame, side: DataFrame, keys: dict[str, Column], when: Column) -> DataFrame:
     """Left join ``side`` to the rows where ``when`` holds; the others get nulls.
 
@@ -172,13 +177,13 @@ def nearest(points: DataFrame, ref: DataFrame, x: Column, y: Column, out_id: str
     pts = points.withColumns({"__nn_x": x.cast("double"), "__nn_y": y.cast("double")})
     index = broadcast_if_small(_neighbourhood_index(ref, cell).withColumnRenamed("cands", "__nn_c"), nbytes, limit)
     pts = _join_some(pts, index, {"gx": F.floor(px / cell), "gy": F.floor(py / cell)}, placed(px, py))
-    pts = pts.withColumn("__nn_near", _best(F.col("__nn_c"), px, py)).drop("__nn_c")
+    pts = pts.withColumn("__nn_near", _once(_best(F.col("__nn_c"), px, py))).drop("__nn_c")
     pts = pts.withColumn("__nn_near", F.when(near["d2"] <= cell * cell, near))
 
     unmatched = placed(px, py) & near.isNull()
     if nbytes <= limit:
         far = _pack_search(ref)(F.when(unmatched, px), F.when(unmatched, py))
-        pts = pts.withColumn("__nn_far", far).withColumn("__nn_near", F.coalesce(near, F.when(unmatched, F.col("__nn_far"))))
+        pts = pts.withColumn("__nn_far", far).withColumn("__nn_near", _once(F.coalesce(near, F.when(unmatched, F.col("__nn_far")))))
         return pts.withColumns({out_id: near["id"], out_dist: F.sqrt(near["d2"])}).drop("__nn_x", "__nn_y", "__nn_near", "__nn_far")
     spark = points.sparkSession
     path = scratch_path(spark, "far-points")
