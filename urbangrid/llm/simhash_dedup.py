@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbangrid.llm.components import connected_components
+from urbangrid.operators.sizing import broadcast_counted
 from urbangrid.session import ensure_local_checkpoint_dir
 
 #: Values that one task writes out at a time.
@@ -155,10 +156,12 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     prints = fingerprints(docs, shingle_words, id_col, text_col).checkpoint()
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
     linked = connected_components(fingerprint_links(distinct.select("fp"), distinct.count(), max_distance))
-    joined = distinct.join(linked, distinct.fp == linked.node, "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("component"))
-    least = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = joined.join(least, "component").select("fp", "component_id")
+    members = distinct.join(linked, distinct.fp == linked.node).select("fp", "first_id", "component")
+    # One row for each component; as long as they fit, they are sent to the members, so a large component meets in no task.
+    least = broadcast_counted(members.groupBy("component").agg(F.min("first_id").alias("component_id")).checkpoint(), 40)
+    grouped = members.join(least, "component").select("fp", "component_id")
+    named = distinct.join(grouped, "fp", "left").select("fp", F.when(F.col("component_id").isNull(), F.col("first_id")).otherwise(
+        F.col("component_id")).alias("component_id"))
     return prints.join(named, "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
