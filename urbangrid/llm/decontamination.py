@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbangrid.llm import blocks as B
+from urbangrid.llm.bpe import text_groups
 from urbangrid.session import ensure_local_checkpoint_dir
 
 #: Units of measure and money that templates treat alike.
@@ -157,28 +158,32 @@ def template_windows(df: DataFrame, size: int, id_col: str, text_col: str, marks
         codes = _Codes()
         held = None if packed is None else np.unpackbits(packed).astype(bool)
         for batch in batches:
-            words: list[str] = []
-            ends = [0]
-            for text in batch.column(1).to_pylist():
-                words += text.split() if text else []
-                ends.append(len(words))
-            ends = np.array(ends)
-            whole, worded, fixed_slots, begins, readings = _readings(words, ends, size, codes, marks is None)
-            n_windows, n_worded = (np.diff(np.append(0, np.cumsum(m))[ends]).astype(np.int32) for m in (whole, whole & worded))
-            for at, h, names_begin in readings:
-                if held is not None:
-                    kept = held[h >> np.uint64(64 - int(len(held)).bit_length() + 1)]
-                    at, h = at[kept], h[kept]
-                slot = fixed_slots | begins if names_begin else fixed_slots
-                doc = np.searchsorted(ends, at, side="right") - 1
-                slots = [[{"place": j - start, "begins": bool(begins[j]), "value": words[j].strip(EDGES)}
-                          for j in range(a, min(a + size, e)) if slot[j]]
-                         for a, start, e in zip(at.tolist(), ends[doc].tolist(), ends[doc + 1].tolist())]
-                yield pa.record_batch([
-                    batch.column(0).take(pa.array(doc)), pa.array((at - ends[doc]).astype(np.int32)),
-                    pa.array(n_windows[doc]), pa.array(n_worded[doc]), pa.array(worded[at]), pa.array(h.view(np.int64)),
-                    pa.array(np.full(len(at), names_begin)), pa.array(slots, pa.list_(SLOT))],
-                    names=["id", "place", "n_windows", "n_worded", "worded", "hash", "names_begin", "slots"])
+            first = 0
+            for group in text_groups([t or "" for t in batch.column(1).to_pylist()]):
+                ids = batch.column(0).slice(first, len(group))
+                first += len(group)
+                words: list[str] = []
+                ends = [0]
+                for text in group:
+                    words += text.split()
+                    ends.append(len(words))
+                ends = np.array(ends)
+                whole, worded, fixed_slots, begins, readings = _readings(words, ends, size, codes, marks is None)
+                n_windows, n_worded = (np.diff(np.append(0, np.cumsum(m))[ends]).astype(np.int32) for m in (whole, whole & worded))
+                for at, h, names_begin in readings:
+                    if held is not None:
+                        kept = held[h >> np.uint64(64 - int(len(held)).bit_length() + 1)]
+                        at, h = at[kept], h[kept]
+                    slot = fixed_slots | begins if names_begin else fixed_slots
+                    doc = np.searchsorted(ends, at, side="right") - 1
+                    slots = [[{"place": j - start, "begins": bool(begins[j]), "value": words[j].strip(EDGES)}
+                              for j in range(a, min(a + size, e)) if slot[j]]
+                             for a, start, e in zip(at.tolist(), ends[doc].tolist(), ends[doc + 1].tolist())]
+                    yield pa.record_batch([
+                        ids.take(pa.array(doc)), pa.array((at - ends[doc]).astype(np.int32)),
+                        pa.array(n_windows[doc]), pa.array(n_worded[doc]), pa.array(worded[at]), pa.array(h.view(np.int64)),
+                        pa.array(np.full(len(at), names_begin)), pa.array(slots, pa.list_(SLOT))],
+                        names=["id", "place", "n_windows", "n_worded", "worded", "hash", "names_begin", "slots"])
 
     return df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")
                      ).mapInArrow(run, WINDOWS_SCHEMA)
