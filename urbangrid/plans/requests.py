@@ -9,7 +9,9 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from urbangrid.functions import geo
 from urbangrid.operators import requests as rq
+from urbangrid.operators.open_reports import count_open_reports
 from urbangrid.schemas import REQUEST_COLUMNS, REQUESTS
 from urbangrid.session import path_exists
 from urbangrid.sources import tables
@@ -108,6 +110,19 @@ def latest_request_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return rq.latest_per_key(df, order=[F.col("_src_file"), F.col("_src_row")])
 
 
+def flag_repeat_reports(spark: SparkSession, data_dir: str, radius_m: float = 50.0) -> DataFrame:
+    """Per request: how many reports of the same fault nearby were open when it came in, and the first of them.
+
+    Lets a dispatcher attach a new report to the job that is under way instead of sending a second crew.
+    """
+    state = latest_request_state(spark, data_dir)
+    placed = geo.with_utm(state, "longitude", "latitude", "utm_x", "utm_y", 34, True)
+    at = lambda c: F.when(geo.is_located(), F.col(c))
+    reports = placed.select(F.col("notification_number").alias("id"), F.col("code").alias("kind"), at("utm_x").alias("x"), at("utm_y").alias("y"),
+                            F.col("creation_timestamp").alias("opened"), F.col("completion_timestamp").alias("completed"))
+    return count_open_reports(reports, radius_m).withColumnRenamed("id", "notification_number")
+
+
 #: What decides between two versions that are both open or both closed: arrival.
 STATE_ORDER = ["_batch", "_src_file", "_src_row"]
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from urbangrid.functions.text import CHART_LABEL_REPLACEMENTS, MAP_LABEL_REPLACEMENTS, replace_all
 from urbangrid.functions.timeparts import duration_seconds, floor_hours, hours_half_even
 from urbangrid.operators.nesting import nest_ordered
+from urbangrid.operators.selection import exact_quantiles
 from urbangrid.operators.sizing import broadcast_counted
 from urbangrid.operators import summary
 from urbangrid.operators import wind as wind_ops
@@ -179,6 +180,13 @@ def approx_directorate_duration_quantiles(spark: SparkSession, data_dir: str) ->
     return g.select("directorate", "n", *[F.col("q")[i].cast("long").alias(nm) for i, nm in enumerate(names)])
 
 
+def directorate_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per directorate: exact quartiles and 99th percentile of the seconds to completion, for service-level reports."""
+    seconds = duration_seconds("creation_timestamp", "completion_timestamp")
+    rows = tables.requests(spark, data_dir).select("directorate", seconds.alias("s"))
+    return exact_quantiles(rows, "directorate", "s", {"q25": 0.25, "median": 0.5, "q75": 0.75, "q99": 0.99})
+
+
 def nest_request_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per notification number: its record count and the (creation, completion) pairs in order, the open version first."""
     return nest_ordered(tables.requests(spark, data_dir), "notification_number",
