@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -38,6 +39,18 @@ def test_open_reports_like_plain_python(spark):
     got = count_open_reports(spark.createDataFrame(rows, SCHEMA), 50.0).collect()
     assert sorted(map(tuple, got), key=lambda t: t[0]) == open_reports(rows, 50.0)
     assert count_open_reports(spark.createDataFrame([], SCHEMA), 50.0).collect() == []
+    divided = count_open_reports(spark.createDataFrame(rows, SCHEMA), 50.0, most=20).collect()  # squares divided by time
+    assert sorted(map(tuple, divided), key=lambda t: t[0]) == open_reports(rows, 50.0)
+
+
+def test_reports_are_not_copied_to_every_place_nearby(spark):
+    rows = [(str(i), "a", 200.0 + i % 20, 200.0 + i // 20, START + dt.timedelta(hours=i), None) for i in range(400)]
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    stored = lambda: sum(p.stat().st_size for p in folder.rglob("*") if p.is_file())
+    before = stored()
+    found = count_open_reports(spark.createDataFrame(rows, SCHEMA), 50.0)
+    assert {r.id: r.open_reports for r in found.collect()} == {str(i): i for i in range(400)}
+    assert stored() - before < 10 ** 6  # 160,000 pairs of places would take several times as much
 
 
 def test_every_request_is_flagged_once(spark, small_dir):
