@@ -3,13 +3,15 @@
 import datetime as dt
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from urbangrid.operators.anonymity import with_classes
+from urbangrid.operators.anonymity import cut_classes, with_classes
 from urbangrid.operators.numbering import with_row_numbers
 from urbangrid.plans import cells, privacy
 from urbangrid.plans.requests import latest_request_state
@@ -116,3 +118,11 @@ def test_indexed_exports_and_shared_out_requests(spark, data_root, folder):
     for c, (located, unlocated) in total.items():
         assert got[c].located == located and got[c].unlocated == pytest.approx(unlocated)
         assert got[c].requests == pytest.approx(located + unlocated)
+
+
+def test_many_classes_are_cut_together():
+    n = 100_000
+    values = np.stack([np.arange(n) // 100, np.arange(n) % 100, np.zeros(n, int)], axis=1)
+    began = time.process_time()
+    assert len(np.unique(cut_classes(values, np.full(n, 5), 5))) == n
+    assert time.process_time() - began < 20

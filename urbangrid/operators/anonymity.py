@@ -24,27 +24,49 @@ NOWHERE = -(10 ** 12)
 DIMENSIONS = ["time", "easting", "northing"]
 
 
-def cut_classes(values: np.ndarray, weights: np.ndarray, k: int) -> list[np.ndarray]:
-    """Rows of each final class. ``values`` has a column for each dimension; ``weights`` counts each row.
+def cut_classes(values: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """Number of each row's final class. ``values`` has a column for each dimension; ``weights`` counts each row.
 
-    A class is cut where its relative extent is largest, as near its middle row as possible.
+    A class is cut where its relative extent is largest, as near its middle row as possible. All
+    classes are cut at once, round by round, so the time hardly depends on their number.
     """
+    label = np.zeros(len(values), np.int64)
     extent = np.maximum(np.ptp(values, axis=0), 1) if len(values) else 1
-    todo, done = [np.arange(len(values))], []
-    while todo:
-        rows = todo.pop()
+    rows, group, done = np.arange(len(values)), np.zeros(len(values), np.int64), 0
+    while len(rows):
+        n = group[-1] + 1  # rows lie group by group
+        starts = np.searchsorted(group, np.arange(n))
+        total = np.add.reduceat(weights[rows], starts)
         mine = values[rows]
-        for d in np.argsort(-np.ptp(mine, axis=0) / extent, kind="stable"):
-            order = np.argsort(mine[:, d], kind="stable")
-            v, below = mine[order, d], np.cumsum(weights[rows[order]])
-            able = np.flatnonzero((v[1:] != v[:-1]) & (below[:-1] >= k) & (below[-1] - below[:-1] >= k))
-            if len(able):
-                at = able[np.abs(2 * below[able] - below[-1]).argmin()] + 1
-                todo += [rows[order[:at]], rows[order[at:]]]
-                break
-        else:
-            done.append(rows)
-    return done
+        order_of = np.argsort(-(np.maximum.reduceat(mine, starts) - np.minimum.reduceat(mine, starts)) / extent, axis=1, kind="stable")
+        place = np.full(n, mine.shape[1])  # of the dimension that is cut in the group's order of dimensions
+        upper = np.zeros(len(rows), bool)
+        for d in range(mine.shape[1]):
+            order = np.lexsort([mine[:, d], group])
+            v, w = mine[order, d], np.cumsum(weights[rows[order]])
+            below = w - (w[starts] - weights[rows[order[starts]]])[group]
+            able = np.append((v[1:] != v[:-1]) & (group[1:] == group[:-1]), False) & (below >= k) & (total[group] - below >= k)
+            off = np.where(able, np.abs(2 * below - total[group]), np.iinfo(np.int64).max)
+            least = np.minimum.reduceat(off, starts)
+            best = np.flatnonzero(able & (off == least[group]))
+            cut, first = np.unique(group[best], return_index=True)
+            mine_first = np.argmax(order_of[cut] == d, axis=1)
+            better = mine_first < place[cut]
+            cut, at = cut[better], v[best[first[better]]]
+            place[cut] = mine_first[better]
+            bound = np.full(n, np.iinfo(np.int64).max)
+            bound[cut] = at
+            chosen = np.isin(group, cut)
+            upper[chosen] = mine[chosen, d] > bound[group[chosen]]
+        final = place[group] == mine.shape[1]
+        if final.any():
+            ended, numbers = np.unique(group[final], return_inverse=True)
+            label[rows[final]] = done + numbers
+            done += len(ended)
+        rows, halves = rows[~final], (2 * group + upper)[~final]
+        order = np.argsort(halves, kind="stable")
+        rows, group = rows[order], np.unique(halves[order], return_inverse=True)[1]
+    return label
 
 
 def _numbered(cells: DataFrame, keys: list[str]) -> DataFrame:
@@ -98,14 +120,15 @@ def with_classes(rows: DataFrame, k: int, most: int = COMBINATIONS_PER_TASK) ->
         near = values.copy()
         if placed.any():
             near[~placed, 1:] = values[placed, 1:].min(0) - 1
-        out = []
-        for at in cut_classes(near, table["weight"].to_numpy(), k):
-            part = pd.DataFrame({"uid": table["uid"].to_numpy()[at], "class_id": table["uid"].to_numpy()[at].min()})
-            for d, low, high in zip(DIMENSIONS, values[at].min(0), values[at].max(0)):
-                whole = d == "time" or placed[at].all()
-                part[f"{d}_from"], part[f"{d}_to"] = (pd.array([x if whole else None] * len(at), "Int64") for x in (low, high))
-            out.append(part)
-        return pd.concat(out)
+        classes = pd.Series(cut_classes(near, table["weight"].to_numpy(), k), table.index)
+        by_class = table.groupby(classes)
+        out = pd.DataFrame({"uid": table["uid"], "class_id": by_class["uid"].transform("min")})
+        whole = pd.Series(placed, table.index).groupby(classes).transform("all")
+        for d in DIMENSIONS:
+            for end, least in (("from", "min"), ("to", "max")):
+                bound = by_class[d].transform(least).astype("Int64")
+                out[f"{d}_{end}"] = bound if d == "time" else bound.where(whole)
+        return out
 
     bounds = [f"{d}_{end}" for d in DIMENSIONS for end in ("from", "to")]
     classes = groups.groupBy("group").applyInPandas(cut, ", ".join(f"{c} long" for c in ("uid", "class_id", *bounds)))
