@@ -204,3 +204,10 @@ def test_one_large_collection_is_read_by_many_tasks(spark, tmp_path, opening):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert [(r.feature_id, r["index"], r.geometry[0][0][0]) for r in rows] == [(i, odd[i % 7], i + 0.5) for i in range(4000)]
+
+
+def test_csv_exports_are_divided_into_files(spark, small_dir, tmp_path):
+    rows = tables.requests(spark, small_dir)
+    write_requests_csv(rows.coalesce(1), str(tmp_path / "csv"), rows_per_file=500)
+    assert len(list((tmp_path / "csv").glob("*.gz"))) == -(-rows.count() // 500)
+    assert read_requests_csv(spark, str(tmp_path / "csv")).count() == rows.count()

@@ -48,8 +48,11 @@ def read_requests_csv(spark: SparkSession, path: str, with_counter: bool = True)
 
 
 def write_requests_csv(df: DataFrame, path: str, null_token: str = "NA", with_counter: bool = True,
-                       compression: str = "gzip", mode: str = "append") -> None:
-    """Write requests as CSV exports: header, optional unnamed counter, chosen null token."""
+                       compression: str = "gzip", mode: str = "append", rows_per_file: int = 200_000) -> None:
+    """Write requests as CSV exports: header, optional unnamed counter, chosen null token.
+
+    No file gets more than ``rows_per_file`` rows, as one task has to read each gzipped file.
+    """
     cols = []
     if with_counter:
         cols.append(F.monotonically_increasing_id().cast("string").alias(""))
@@ -59,5 +62,5 @@ def write_requests_csv(df: DataFrame, path: str, null_token: str = "NA", with_co
             c = F.date_format(F.to_utc_timestamp(c, F.current_timezone()), TIMESTAMP_FORMAT)
         cols.append(c.cast("string").alias(f.name))
     (df.select(*cols).write.mode(mode).option("header", True).option("nullValue", null_token)
-     .option("quoteAll", True).option("escape", '"').option("emptyValue", "").option("compression", compression)
+     .option("quoteAll", True).option("escape", '"').option("emptyValue", "").option("compression", compression).option("maxRecordsPerFile", rows_per_file)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
