@@ -16,6 +16,7 @@ from urbangrid.operators.paths import bounded_travel_times
 from urbangrid.operators.polygons import clean_region, self_crossing_rings
 from urbangrid.operators.summary import box_stats, count_bin, dominant
 from urbangrid.operators.wind import clean_readings, coverage, six_hour_means, circular_six_hour_means
+from urbangrid.plans.requests import latest_request_state
 
 
 def _inside(px, py, ring):
@@ -315,3 +316,13 @@ def test_nearly_equal_tables_are_compared_by_range(spark):
     got = {str(r) for r in differing_rows(a, b, ranges=50).collect()}
     assert got == {str(r) for r in row_differences(a, b).collect()} and {r.i for r in differing_rows(a, b, ranges=1).collect()} == {4, 8, 9, 77, 400}
     assert differing_rows(a, a).collect() == []
+
+
+def _gathers_after_dealing_out(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    exchange = plan.index("Exchange ")
+    return plan.count("Exchange ") == 1 and "Aggregate" in plan[:exchange] and "Aggregate" not in plan[exchange:]
+
+
+def test_versions_are_dealt_out_by_number_before_they_are_compared(spark, small_dir):
+    assert _gathers_after_dealing_out(latest_request_state(spark, small_dir))

@@ -42,14 +42,14 @@ def latest_per_key(df: DataFrame, key: str = "notification_number",
     """One row per key: closed beats open, then the later completion, then the later stored row.
 
     ``df`` carries the stored order in the columns of ``order`` (ascending = earlier).
-    A single hash aggregation with ``max_by`` keeps the winner; partial aggregation runs
-    map-side, so a key's copies are reduced before the shuffle.
+    Rows are dealt out by key first and then compared: whole rows are too wide to be held and
+    sorted once more in the tasks that read the table, where few of them share a key.
     """
     order = order or []
     rank = F.struct(F.col("completion_timestamp").isNotNull().alias("closed"),
                     F.col("completion_timestamp").alias("done"), *[o for o in order])
     best = F.max_by(F.struct(*[F.col(c) for c in REQUEST_COLUMNS]), rank)
-    return df.groupBy(key).agg(best.alias("__r")).select("__r.*")
+    return df.repartition(key).groupBy(key).agg(best.alias("__r")).select("__r.*")
 
 
 def merge_latest(target: DataFrame, batch: DataFrame, order: list[str]) -> DataFrame:
@@ -59,7 +59,7 @@ def merge_latest(target: DataFrame, batch: DataFrame, order: list[str]) -> DataF
     rank = F.struct(F.col("completion_timestamp").isNotNull().alias("closed"),
                     F.col("completion_timestamp").alias("done"), *[F.col(o) for o in order])
     best = F.max_by(F.struct(*[F.col(c) for c in cols]), rank)
-    return both.groupBy("notification_number").agg(best.alias("__r")).select("__r.*")
+    return both.repartition("notification_number").groupBy("notification_number").agg(best.alias("__r")).select("__r.*")
 
 
 def duplicate_report(df: DataFrame, key: str = "notification_number") -> DataFrame:
