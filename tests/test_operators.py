@@ -16,7 +16,7 @@ from urbangrid.operators.paths import bounded_travel_times
 from urbangrid.operators.polygons import clean_region, self_crossing_rings
 from urbangrid.operators.summary import box_stats, count_bin, dominant
 from urbangrid.operators.wind import clean_readings, coverage, six_hour_means, circular_six_hour_means
-from urbangrid.plans.requests import latest_request_state
+from urbangrid.plans.requests import dedupe_request_rows, latest_request_state
 
 
 def _inside(px, py, ring):
@@ -326,3 +326,7 @@ def _gathers_after_dealing_out(rows):
 
 def test_versions_are_dealt_out_by_number_before_they_are_compared(spark, small_dir):
     assert _gathers_after_dealing_out(latest_request_state(spark, small_dir))
+
+
+def test_rows_are_dealt_out_before_copies_are_dropped(spark, small_dir):
+    assert _gathers_after_dealing_out(dedupe_request_rows(spark, small_dir))

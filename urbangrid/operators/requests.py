@@ -62,6 +62,11 @@ def merge_latest(target: DataFrame, batch: DataFrame, order: list[str]) -> DataF
     return both.repartition("notification_number").groupBy("notification_number").agg(best.alias("__r")).select("__r.*")
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Each full row once. Rows are dealt out by all columns first, so no task holds all rows of its part of the input."""
+    return df.repartition(*df.columns).distinct()
+
+
 def duplicate_report(df: DataFrame, key: str = "notification_number") -> DataFrame:
     """Keys on two or more rows: copies, distinct full-row versions, open and closed flags."""
     versions = df.groupBy(*REQUEST_COLUMNS).agg(F.count("*").alias("c"))

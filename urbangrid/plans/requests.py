@@ -102,7 +102,7 @@ def run_ingest(spark: SparkSession, input_path: str, output_path: str, quarantin
 
 
 def dedupe_request_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.requests(spark, data_dir).distinct()
+    return rq.distinct_rows(tables.requests(spark, data_dir))
 
 
 def latest_request_state(spark: SparkSession, data_dir: str) -> DataFrame:
