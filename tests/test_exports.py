@@ -5,6 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from urbangrid.operators import requests
 from urbangrid.operators import wind as wind_ops
 from urbangrid.operators.privacy import suppress_rare
 from urbangrid.operators.relational import snake_case_names
@@ -106,3 +107,17 @@ def test_requests_in_a_region_with_a_hole(spark):
     reqs = _requests(spark, [{"notification_number": k, "latitude": v, "longitude": v} for k, v in spots.items()])
     assert {r.notification_number for r in catchment.requests_in_region(reqs, region).collect()} == {"in", "second"}
     assert catchment.requests_in_region(reqs, region.limit(0)).isEmpty()
+
+
+def test_only_changed_requests_are_compared_by_column(spark, small_dir, monkeypatch):
+    later = latest_request_state(spark, small_dir)
+    number = F.col("notification_number")
+    earlier = later.where(~number.endswith("1")).withColumn("code", F.when(number.endswith("22"), "other").otherwise(F.col("code")))
+    sent = []
+    real = requests.broadcast_counted
+    monkeypatch.setattr(requests, "broadcast_counted", lambda df, **k: sent.append(df.count()) or real(df, **k))
+    got = {r.notification_number: (r.change, r.changed_columns) for r in requests.export_changes(earlier, later).collect()}
+    numbers = [r[0] for r in later.select(number).collect()]
+    changed = {n: ("changed", ["code"]) for n in numbers if n.endswith("22")}
+    assert got == changed | {n: ("added", []) for n in numbers if n.endswith("1")}
+    assert sent == [len(changed)] and changed

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from urbangrid.functions.geo import coord_missing
 from urbangrid.operators.sizing import broadcast_counted
 from urbangrid.schemas import REQUEST_COLUMNS
+from urbangrid.session import ensure_local_checkpoint_dir
 
 
 def key_is_valid(col: str = "notification_number") -> Column:
@@ -127,19 +128,26 @@ def export_changes(earlier: DataFrame, later: DataFrame, key: str = "notificatio
     """Requests added, removed or changed between two exports that hold each number once.
 
     Returns the key, ``change`` and ``changed_columns`` (in table order, empty unless changed).
-    Nulls equal nulls and NaN equals NaN; equal requests are left out.
+    Nulls equal nulls and NaN equals NaN; equal requests are left out. Most requests are equal in
+    successive exports, so numbers are first matched with a digest of their rows, and only the
+    rows of changed requests are compared column by column.
     """
+    ensure_local_checkpoint_dir(earlier.sparkSession)
     columns = [c for c in REQUEST_COLUMNS if c != key]
-    a = earlier.select(F.col(key).alias("_a"), F.struct(*columns).alias("old"))
-    b = later.select(F.col(key).alias("_b"), F.struct(*columns).alias("new"))
-    both = a.join(b, F.col("_a").eqNullSafe(F.col("_b")), "full")
-    differing = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in columns]))
+    a = earlier.select(F.col(key).alias("_a"), F.struct(*row_digests(columns)).alias("old"))
+    b = later.select(F.col(key).alias("_b"), F.struct(*row_digests(columns)).alias("new"))
     added, removed = F.col("old").isNull(), F.col("new").isNull()
-    out = both.select(
+    differ = a.join(b, F.col("_a").eqNullSafe(F.col("_b")), "full").where(~F.col("old").eqNullSafe(F.col("new"))).select(
         F.when(added, F.col("_b")).otherwise(F.col("_a")).alias(key),
-        F.when(added, "added").when(removed, "removed").otherwise("changed").alias("change"),
-        F.when(added | removed, F.array().cast("array<string>")).otherwise(differing).alias("changed_columns"))
-    return out.where((F.col("change") != "changed") | (F.size("changed_columns") > 0))
+        F.when(added, "added").when(removed, "removed").otherwise("changed").alias("change")).checkpoint()
+    changed = broadcast_counted(differ.where(F.col("change") == "changed").select(F.col(key).alias("_key")).distinct(), row_bytes=100)
+    old, new = (df.join(changed, F.col(key).eqNullSafe(F.col("_key")), "left_semi").select(F.col(key).alias(name), F.struct(*columns).alias(side))
+                for df, name, side in ((earlier, "_a", "old"), (later, "_b", "new")))
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in columns]))
+    compared = old.join(new, F.col("_a").eqNullSafe(F.col("_b"))).select(
+        F.col("_a").alias(key), F.lit("changed").alias("change"), differing.alias("changed_columns"))
+    return differ.where(F.col("change") != "changed").withColumn("changed_columns", F.array().cast("array<string>")).unionByName(
+        compared.where(F.size("changed_columns") > 0))
 
 
 def shard_of(key: str = "notification_number", shards: int = 10) -> Column:
@@ -151,6 +159,12 @@ def shard_of(key: str = "notification_number", shards: int = 10) -> Column:
     return F.when(digits, F.pmod(c.cast("decimal(38,0)"), F.lit(shards)).cast("int"))
 
 
+def row_digests(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes of a row, in which nulls count too."""
+    nulls = F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in columns))  # a hash skips nulls
+    return [F.xxhash64(*columns, nulls).alias("first"), F.xxhash64(nulls, *columns).alias("second")]
+
+
 def row_differences(actual: DataFrame, expected: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Whole-row, null-safe, multiset comparison of two tables over shared columns.
 
