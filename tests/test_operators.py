@@ -318,6 +318,18 @@ def test_nearly_equal_tables_are_compared_by_range(spark):
     assert differing_rows(a, a).collect() == []
 
 
+def test_only_rows_that_differ_are_compared(spark, monkeypatch):
+    from urbangrid.operators import requests
+
+    a = spark.range(5000).selectExpr("id i", "cast(id % 7 as string) t")
+    b = a.withColumn("t", F.when(F.col("i") % 100 == 0, "other").otherwise(F.col("t")))
+    compared = []
+    real = requests.row_differences
+    monkeypatch.setattr(requests, "row_differences", lambda x, y, c: compared.extend([x.count(), y.count()]) or real(x, y, c))
+    assert requests.differing_rows(a, b).count() == 100
+    assert compared == [50, 50]
+
+
 def _gathers_after_dealing_out(rows):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     exchange = plan.index("Exchange ")

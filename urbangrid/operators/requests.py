@@ -189,28 +189,20 @@ def row_differences(actual: DataFrame, expected: DataFrame, columns: list[str] |
     return j.where(n_a != n_e).select(*both, n_a.alias("actual_rows"), n_e.alias("expected_rows"), side.alias("side"))
 
 
-def differing_rows(actual: DataFrame, expected: DataFrame, columns: list[str] | None = None, ranges: int | None = None,
-                   rows_in_range: int = 100_000) -> DataFrame:
+def differing_rows(actual: DataFrame, expected: DataFrame, columns: list[str] | None = None, ranges: int | None = None) -> DataFrame:
     """:func:`row_differences` of two large stored tables that are nearly equal.
 
-    Rows are dealt into ranges by a hash of all columns. Only a count and two sums of hashes
-    per range are compared at first; then the rows of the ranges that differ, row by row. Both
-    tables are read twice, but hardly anything is shuffled.
+    Only digests of the rows are matched at first; then the rows whose digest is not found equally
+    often on both sides are compared themselves. Both tables are read twice, but few whole rows are
+    shuffled, wherever in the tables they lie. With ``ranges``, digests are looked up by their
+    remainder, which keeps the list of differing ones short when very many rows differ.
     """
+    ensure_local_checkpoint_dir(actual.sparkSession)
     cols = columns or [c for c in actual.columns if c in expected.columns]
-    ranges = ranges or max(1, actual.count() // rows_in_range)
-    nulls = F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in cols))  # a hash skips nulls
-    first, second = F.xxhash64(*cols, nulls), F.xxhash64(nulls, *cols)
-
-    def dealt(df: DataFrame) -> DataFrame:
-        return df.select(*cols, F.pmod(first, F.lit(ranges)).alias("__range"))
-
-    def digests(df: DataFrame) -> DataFrame:
-        sums = [F.sum(h.cast("decimal(38,0)")).alias(name) for name, h in (("a", first), ("b", second))]
-        return df.groupBy(F.pmod(first, F.lit(ranges)).alias("__range")).agg(F.count("*").alias("n"), *sums)
-
-    one, other = digests(actual), digests(expected)
-    both = one.unionByName(other).groupBy("__range", "n", "a", "b").count().where(F.col("count") == 1)
-    differ = broadcast_counted(both.select("__range").distinct().checkpoint())
-    kept = [dealt(df).join(differ, "__range", "left_semi").drop("__range") for df in (actual, expected)]
+    looked_up = lambda digest: F.pmod(digest, F.lit(ranges)) if ranges else digest
+    one, other = (df.select(*row_digests(cols), F.lit(n).alias("n")) for df, n in ((actual, 1), (expected, -1)))
+    differ = one.unionByName(other).groupBy("first", "second").agg(F.sum("n").alias("n")).where(F.col("n") != 0)
+    differ = broadcast_counted(differ.select(looked_up(F.col("first")).alias("__digest")).distinct().checkpoint(), row_bytes=60)
+    kept = [df.select(*cols, looked_up(row_digests(cols)[0]).alias("__digest")).join(differ, "__digest", "left_semi").drop("__digest")
+            for df in (actual, expected)]
     return row_differences(*kept, cols)
