@@ -102,3 +102,9 @@ def test_groups_of_equal_strings():
     strings = [circle[i:i + 30] for i in order]
     assert strings == sorted(strings)
     assert begins.tolist() == [i for i in range(len(text)) if i == 0 or strings[i] != strings[i - 1]]
+
+
+def test_share_of_common_grams_does_not_grow_with_the_corpus():
+    assert suffix_dedup.common_from(10 ** 6) == suffix_dedup.COMMON
+    assert suffix_dedup.common_from(4 << 30) == 4 * suffix_dedup.common_from(1 << 30)
+    assert suffix_dedup.common_from(1 << 50) == 65536  # what one bucket can hold

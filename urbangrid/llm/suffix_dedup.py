@@ -1,10 +1,9 @@
 """Remove passages of a minimum byte length that an earlier document already holds.
 
-Method: breadth-first backward extension on a Burrows-Wheeler transform. Starting from the
-interval of all suffixes, every interval of suffixes with a common prefix is extended by
-one character to the left; the step in which a boundary between two neighbouring suffixes
-first appears is the length of their common prefix. The extension stops at the minimum
-length, and the intervals left are the groups of equal strings of that length.
+Method: breadth-first backward extension on a Burrows-Wheeler transform. Sorting the suffixes
+leaves intervals of suffixes with a common prefix. Every interval is extended by one character
+to the left, which splits it where the longer prefixes differ. The extension stops at the
+minimum length, and the intervals left are the groups of equal strings of that length.
 
 One transform of a whole corpus would be one huge index, so the strings are dealt out:
 
@@ -32,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from urbangrid.llm import blocks as B
 
 GRAM = 16
-#: Snippets of a gram that occurs more often than this are spread string by string.
+#: Snippets of a gram that occurs more often than this are spread string by string, at least in a small corpus.
 COMMON = 4096
 BUCKET_BYTES = 2 << 20
 STARTS_AT_ONCE = 1 << 17
@@ -46,6 +45,20 @@ RESULT_SCHEMA = ("doc_id long, n_bytes long, n_removed long, n_spans long, kept_
 PLACE = np.dtype([("snippet", "<i4"), ("start", "<i8"), ("first", "?")])
 
 
+def common_from(total_bytes: int) -> int:
+    """How often a gram may occur before its snippets are spread string by string.
+
+    Spreading multiplies the text to compare, so the limit rises with the corpus: else an ever larger
+    share of all grams would be spread. At its highest, one gram adds about 5 MB to a bucket.
+    """
+    return max(min(total_bytes >> 17, 65536), COMMON)
+
+
+def bucket_bytes(total_bytes: int) -> int:
+    """Text for one bucket: twice as much in a large corpus, where each block meets thousands of buckets."""
+    return BUCKET_BYTES * (2 if total_bytes > 2 << 30 else 1)
+
+
 def _gram_runs(data: np.ndarray, ends: np.ndarray, length: int):
     """Runs of string starts that share their smallest gram: key, first start, one past the last."""
     n = len(data) - length + 1
@@ -77,8 +90,9 @@ def equal_strings(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     order = np.argsort(key)
     key = key[order]
     begins = np.append(True, key[1:] != key[:-1])
-    reach = 8
+    reach, common = 8, 1
     while reach <= length:
+        known, common = begins.copy(), reach
         first = np.flatnonzero(begins)
         rank = np.empty(n, np.uint64)
         rank[order] = np.repeat(first, np.diff(np.append(first, n)))
@@ -93,10 +107,11 @@ def equal_strings(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     before = text[order - 1]  # the transform: the byte before each suffix, cyclic
     by_byte = np.argsort(before, kind="stable")
     before = before[by_byte]
-    begins = np.append(True, before[1:] != before[:-1])  # groups by the first byte
+    # Sorting has found the groups of a shorter prefix already, so the extension begins there.
+    begins = known if common > 1 else np.append(True, before[1:] != before[:-1])
     open_ = np.flatnonzero(~begins)
     here, left = by_byte[open_], by_byte[open_ - 1]
-    for _ in range(1, length):
+    for _ in range(common, length):
         group = np.cumsum(begins, dtype=np.int32)
         # A group extended by one byte to the left begins where that byte first occurs in it.
         split = group[here] != group[left]
@@ -114,7 +129,7 @@ def _emit_grams(length: int, buckets: int):
     return run
 
 
-def _emit_snippets(length: int, buckets: int):
+def _emit_snippets(length: int, buckets: int, common_over: int):
     """Distinct snippets with a repeated gram, each with the block's smallest document that holds it."""
 
     def run(key: tuple[pa.Scalar, ...], docs: pa.Table, found: pa.Table) -> pa.Table:
@@ -125,7 +140,7 @@ def _emit_snippets(length: int, buckets: int):
         totals = B.look_up(keys, *B.found_keys(found))
         keep = totals > 1
         keys, first, last, totals = keys[keep], first[keep], last[keep], totals[keep]
-        common = totals > COMMON
+        common = totals > common_over
         bucket = B.by_bucket(keys, buckets)
         if common.any():
             sizes = (last - first)[common]
@@ -247,7 +262,7 @@ def remove_repeated_strings(docs: DataFrame, min_length: int = 50, id_col: str =
         _emit_grams(min_length, B.power_of_two(total / (32 << 20))), B.KEYS_SCHEMA)
     found = B.repeated_keys(grams)
     snippets = parts.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
-        _emit_snippets(min_length, B.power_of_two(total / BUCKET_BYTES)), SNIPPETS_SCHEMA)
+        _emit_snippets(min_length, B.power_of_two(total / bucket_bytes(total)), common_from(total)), SNIPPETS_SCHEMA)
     answers = snippets.groupBy("bucket").applyInArrow(_mark_later(min_length), ANSWERS_SCHEMA)
     return parts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_cut(min_length), RESULT_SCHEMA)
 
